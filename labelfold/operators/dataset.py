@@ -128,3 +128,26 @@ def assign_batches(train: DataFrame, size: int = 64) -> DataFrame:
     return ranked.select(
         "item_id", "label", (F.floor((F.col("_n") - 1) / F.lit(size)) + 1).cast("int").alias("batch_no")
     )
+
+
+def split_thresholds(split: DataFrame, seed: int = 42) -> DataFrame:
+    """Per class, the order key of its last training item (at most K rows).
+
+    An item is in train exactly when ``(md5 key, item_id)`` is at most its class's threshold,
+    so the split can be applied to wide rows (image bytes) with a broadcast of K rows instead
+    of a shuffle of the bytes.
+    """
+    last_train = split.filter(F.col("split") == "train").groupBy("label").agg(
+        F.max(F.struct(seeded_order_key(seed, F.col("item_id")).alias("key"), F.col("item_id").alias("id"))).alias(
+            "threshold"
+        )
+    )
+    return last_train
+
+
+def apply_split(items: DataFrame, thresholds: DataFrame, seed: int = 42) -> DataFrame:
+    """Add ``split`` to items of the split's classes using the per-class thresholds."""
+    key = F.struct(seeded_order_key(seed, F.col("item_id")).alias("key"), F.col("item_id").alias("id"))
+    joined = items.join(broadcast_if_small(thresholds), "label", "left")
+    is_train = F.col("threshold").isNotNull() & (key <= F.col("threshold"))
+    return joined.withColumn("split", F.when(is_train, "train").otherwise("test")).drop("threshold")

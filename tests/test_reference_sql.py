@@ -1,0 +1,52 @@
+"""Each report equals its reference SQL, run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from labelfold.plans import evaluation, preparation
+from labelfold.plans import reference_sql as ref
+from tests.compare import assert_same_rows, duckdb_rows
+
+CASES = {
+    "scan_labeled_files": (preparation.scan_labeled_files, ref.SCAN_LABELED_FILES_SQL),
+    "select_classes": (preparation.select_classes, ref.SELECT_CLASSES_SQL),
+    "missing_classes": (preparation.missing_classes, ref.MISSING_CLASSES_SQL),
+    "class_index": (preparation.class_index, ref.CLASS_INDEX_SQL),
+    "seeded_shuffle": (preparation.seeded_shuffle, ref.SEEDED_SHUFFLE_SQL),
+    "stratified_split": (preparation.stratified_split, ref.STRATIFIED_SPLIT_SQL),
+    "split_summary": (preparation.split_summary, ref.SPLIT_SUMMARY_SQL),
+    "assign_batches": (preparation.assign_batches, ref.ASSIGN_BATCHES_SQL),
+    "flag_duplicates": (preparation.flag_duplicates, ref.FLAG_DUPLICATES_SQL),
+    "duplicate_content_groups": (preparation.duplicate_content_groups, ref.DUPLICATE_CONTENT_GROUPS_SQL),
+    "cross_split_leakage": (preparation.cross_split_leakage, ref.CROSS_SPLIT_LEAKAGE_SQL),
+    "upload_status_summary": (preparation.upload_status_summary, ref.UPLOAD_STATUS_SUMMARY_SQL),
+    "upload_batch_report": (preparation.upload_batch_report, ref.UPLOAD_BATCH_REPORT_SQL),
+    "upload_reconciliation": (preparation.upload_reconciliation, ref.UPLOAD_RECONCILIATION_SQL),
+    "scoring_coverage": (evaluation.scoring_coverage, ref.SCORING_COVERAGE_SQL),
+    "failed_scoring_report": (evaluation.failed_scoring_report, ref.FAILED_SCORING_REPORT_SQL),
+    "accuracy": (evaluation.accuracy, ref.ACCURACY_SQL),
+    "misclassified": (evaluation.misclassified, ref.MISCLASSIFIED_SQL),
+    "error_rate": (evaluation.error_rate, ref.ERROR_RATE_SQL),
+    "confusion_matrix": (evaluation.confusion_matrix, ref.CONFUSION_MATRIX_SQL),
+    "class_report": (evaluation.class_report, ref.CLASS_REPORT_SQL),
+    "report_averages": (evaluation.report_averages, ref.REPORT_AVERAGES_SQL),
+    "top_confusions": (evaluation.top_confusions, ref.TOP_CONFUSIONS_SQL),
+    "class_error_rates": (evaluation.class_error_rates, ref.CLASS_ERROR_RATES_SQL),
+    "compare_class_metrics": (evaluation.compare_class_metrics, ref.COMPARE_CLASS_METRICS_SQL),
+    "compare_accuracy": (evaluation.compare_accuracy, ref.COMPARE_ACCURACY_SQL),
+    "compare_with_base_models": (evaluation.compare_with_base_models, ref.COMPARE_WITH_BASE_MODELS_SQL),
+    "prediction_flips": (evaluation.prediction_flips, ref.PREDICTION_FLIPS_SQL),
+    "one_vs_rest": (evaluation.one_vs_rest, ref.ONE_VS_REST_SQL),
+    "roc_auc": (evaluation.roc_auc, ref.ROC_AUC_SQL),
+    "macro_auc": (evaluation.macro_auc, ref.MACRO_AUC_SQL),
+    "average_precision": (evaluation.average_precision, ref.AVERAGE_PRECISION_SQL),
+    "roc_curve": (evaluation.roc_curve, ref.ROC_CURVE_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_reference_sql(spark, tables, name):
+    run, sql = CASES[name]
+    got = run(spark, tables).collect()
+    assert_same_rows(got, duckdb_rows(tables, sql), name)
