@@ -36,40 +36,53 @@ def invalid_reason(predictions: Column) -> Column:
     )
 
 
-def clean_scorer_responses(responses: DataFrame, root: str) -> DataFrame:
-    """One outcome per (model, path): status ``valid``, ``invalid`` or ``failed``, with reason.
+def choose_calls(responses: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Per (model, path): the latest successful call, the latest call and the distinct attempts.
 
-    ``root`` is the listing root stripped from ``path`` to form ``item_id``. ``attempts`` counts
-    distinct calls; ``scores`` maps each tag exactly as sent (trailing spaces kept) to its
-    probability, for valid outcomes only.
+    Plain aggregates (``max_by``, ``count``) so the same step runs on a batch or, after a
+    ``dropDuplicates`` on ``response_id`` (``deduplicated``), as a streaming aggregation.
     """
     ok = F.col("error").isNull()
     call = F.struct("response_id", "predictions", "error")
-    success_key = F.struct("requested_at", "response_id")
-    chosen = responses.groupBy("model", "path").agg(
-        F.max_by(F.when(ok, call), F.when(ok, success_key)).alias("_success"),
-        F.max_by(call, success_key).alias("_latest"),
-        F.count_distinct("response_id").alias("attempts"),
+    key = F.struct("requested_at", "response_id")
+    return responses.groupBy("model", "path").agg(
+        F.max_by(F.when(ok, call), F.when(ok, key)).alias("_success"),
+        F.max_by(call, key).alias("_latest"),
+        (F.count(F.lit(1)) if deduplicated else F.count_distinct("response_id")).alias("attempts"),
     )
+
+
+def outcome(chosen: DataFrame, root: str) -> DataFrame:
+    """Status, reason and score map of the used call of each (model, path) from ``choose_calls``."""
     used = F.coalesce(F.col("_success"), F.col("_latest"))
     reason = invalid_reason(used["predictions"])
-    status = F.when(F.col("_success").isNull(), F.lit(FAILED)).when(reason.isNotNull(), F.lit(INVALID)).otherwise(F.lit(VALID))
-    out = chosen.select(
+    failed = F.col("_success").isNull()
+    status = F.when(failed, F.lit(FAILED)).when(reason.isNotNull(), F.lit(INVALID)).otherwise(F.lit(VALID))
+    return chosen.select(
         "model",
         "path",
         strip_prefix(F.col("path"), root).alias("item_id"),
         used["response_id"].alias("response_id"),
-        "attempts",
+        F.col("attempts").cast("long").alias("attempts"),
         status.alias("status"),
-        F.when(F.col("_success").isNull(), used["error"]).otherwise(reason).alias("error"),
+        F.when(failed, used["error"]).otherwise(reason).alias("error"),
         F.when(
-            F.col("_success").isNotNull() & reason.isNull(),
+            ~failed & reason.isNull(),
             F.map_from_entries(
                 F.transform(used["predictions"], lambda p: F.struct(p["tag_name"], p["probability"]))
             ),
         ).alias("scores"),
     )
-    return out
+
+
+def clean_scorer_responses(responses: DataFrame, root: str) -> DataFrame:
+    """One outcome per (model, path): status ``valid``, ``invalid`` or ``failed``, with reason.
+
+    ``root`` is the listing root stripped from ``path`` to form ``item_id``. ``attempts`` counts
+    distinct calls; ``scores`` maps each tag exactly as sent (trailing spaces kept) to its
+    probability, for valid outcomes only.
+    """
+    return outcome(choose_calls(responses), root)
 
 
 def with_top_prediction(df: DataFrame, scores_col: str = "scores") -> DataFrame:
