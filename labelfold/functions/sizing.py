@@ -1,20 +1,33 @@
-"""Broadcast hints that are backed by a measured size."""
+"""Broadcast hints that are backed by a size bound."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (class lists, catalogs, model parameters) that is shipped to every task.
-BROADCAST_ROW_LIMIT = 200_000
+# Largest side (class lists, catalogs, per-class thresholds) shipped whole to every task.
+BROADCAST_BYTES_LIMIT = 64 * 1024 * 1024
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Hint a broadcast join only after checking that ``df`` has at most ``max_rows`` rows.
+def size_upper_bound(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` in bytes, computed from the plan without running it.
 
-    The check reads at most ``max_rows + 1`` rows. A larger side keeps the ordinary shuffle join
-    (and adaptive execution may still broadcast it at run time if it turns out small).
+    Without cost-based statistics the estimate never undercounts: a scan reports its file
+    size, and filters, projections and aggregates report at most their input's size.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES_LIMIT) -> DataFrame:
+    """Hint a broadcast join only when the plan proves ``df`` is at most ``max_bytes``.
+
+    Otherwise the join keeps Spark's own choice, and adaptive execution may still broadcast
+    it once the real size is known at run time.
+    """
+    size = size_upper_bound(df)
+    if size is not None and size <= max_bytes:
         return F.broadcast(df)
     return df

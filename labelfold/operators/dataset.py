@@ -29,7 +29,7 @@ def select_classes(items: DataFrame, catalog: DataFrame, min_count: int = 1) ->
     kept = items.join(wanted, "label", "left_semi")
     counts = kept.groupBy("label").agg(F.count(F.lit(1)).alias("n_class_items"))
     counts = counts.filter(F.col("n_class_items") >= min_count)
-    return kept.join(broadcast_if_small(counts), "label")
+    return kept.join(counts, "label")
 
 
 def missing_classes(items: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -70,7 +70,9 @@ def seeded_shuffle(selected: DataFrame, seed: int = 42) -> DataFrame:
     Ties (equal digests) fall back to ``item_id``. Independent of partitioning and input order.
     """
     keyed = selected.withColumn("_order_key", seeded_order_key(seed, F.col("item_id")))
-    ranked = rank_within(keyed, ["label"], ["_order_key", "item_id"], rank_col="rank")
+    # The first three hex digits of the digest cut every class into 4096 even, ordered pieces.
+    piece = F.conv(F.substring("_order_key", 1, 3), 16, 10).cast("int")
+    ranked = rank_within(keyed, ["label"], ["_order_key", "item_id"], rank_col="rank", piece=piece)
     return ranked.drop("_order_key")
 
 

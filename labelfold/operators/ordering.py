@@ -40,9 +40,14 @@ def running_totals(
     next_cols: Sequence[str] = (),
     position_col: str = "position",
     pieces: int | None = None,
+    piece: Column | None = None,
 ) -> DataFrame:
     """Add, per group and in the given order, a 1-based ``position_col``.
 
+    ``piece`` may give a deterministic piece number that never decreases along the order
+    within a group (for instance a prefix of a hash-like key); then no range sampling and no
+    checkpoint are needed. Without it, pieces come from checkpointed range partitioning.
+
     For each name ``c`` in ``sum_cols`` adds ``cum_c``, the inclusive running sum; for each name
     in ``next_cols`` adds ``next_c``, the value in the following row of the group (null on the
     group's last row), and ``is_last`` marks that last row. The order must be total within a
@@ -52,12 +57,15 @@ def running_totals(
     order = _as_columns(order_cols)
     n = pieces or piece_count(df.sparkSession)
 
-    shared_root(df.sparkSession)
-    ranged = (
-        df.repartitionByRange(n, *[F.col(g) for g in group], *order)
-        .withColumn(_PIECE, F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
+    if piece is not None:
+        ranged = df.withColumn(_PIECE, piece)
+    else:
+        shared_root(df.sparkSession)
+        ranged = (
+            df.repartitionByRange(n, *[F.col(g) for g in group], *order)
+            .withColumn(_PIECE, F.spark_partition_id())
+            .checkpoint(eager=True)
+        )
     in_piece = Window.partitionBy(*group, _PIECE).orderBy(*order)
     local = ranged.withColumn(_LOCAL_POS, F.row_number().over(in_piece))
     for c in sum_cols:
@@ -108,6 +116,7 @@ def rank_within(
     order_cols: Sequence[str | Column],
     rank_col: str = "rank",
     pieces: int | None = None,
+    piece: Column | None = None,
 ) -> DataFrame:
     """1-based row number within each group under a total order, balanced across tasks."""
-    return running_totals(df, group_cols, order_cols, position_col=rank_col, pieces=pieces)
+    return running_totals(df, group_cols, order_cols, position_col=rank_col, pieces=pieces, piece=piece)
