@@ -128,7 +128,7 @@ def score_model(model: PipelineModel, rows: DataFrame, features_col: str = "feat
 
 def search_logistic_regression(train: DataFrame, reg_params: Sequence[float], folds: int = 3,
                                features_col: str = "features", seed_col: str = "item_id",
-                               max_iter: int = 200):
+                               max_iter: int = 100):
     """Choose ``regParam`` by cross-validated accuracy on folds of the training rows only.
 
     Folds come from a hash of ``seed_col``, so they are reproducible and independent of

@@ -11,7 +11,7 @@ from labelfold.settings import run_folder
 from labelfold.sources.tables import read_table
 
 # Regularisation strengths compared by the bounded search of a retraining run.
-RETRAIN_GRID = (0.0, 0.001, 0.01, 0.1)
+RETRAIN_GRID = (0.0, 0.01, 0.1)
 # Letters read per document by the quick (v1) and the longer (v2) language model.
 LANGUAGE_VERSIONS = (("v1", 4), ("v2", 12))
 
