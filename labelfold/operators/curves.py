@@ -51,7 +51,7 @@ def class_totals(ovr: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_counts(ovr: DataFrame) -> DataFrame:
+def cumulative_counts(ovr: DataFrame, keep_piece: str | None = None) -> DataFrame:
     """Per distinct score, descending: ``tp``, ``fp`` counted at score >= s, plus the next step."""
     counts = score_counts(ovr)
     run = running_totals(
@@ -61,6 +61,7 @@ def cumulative_counts(ovr: DataFrame) -> DataFrame:
         sum_cols=("pos", "neg"),
         next_cols=("pos", "neg"),
         position_col="step",
+        keep_piece=keep_piece,
     )
     return run.withColumnsRenamed({"cum_pos": "tp", "cum_neg": "fp"})
 
@@ -71,11 +72,11 @@ def roc_curve(ovr: DataFrame) -> DataFrame:
     An interior point is dropped when the second differences of both ``fp`` and ``tp`` are zero,
     that is when its own step equals the next step. The origin is added with a null threshold.
     """
-    steps = cumulative_counts(ovr)
+    steps = cumulative_counts(ovr, keep_piece="_piece")
     interior = (F.col("step") > 1) & ~F.col("is_last")
     collinear = (F.col("next_pos") == F.col("pos")) & (F.col("next_neg") == F.col("neg"))
-    kept = steps.filter(~(interior & collinear)).select(*KEYS, "score", "tp", "fp")
-    numbered = rank_within(kept, list(KEYS), [F.col("score").desc()], rank_col="point")
+    kept = steps.filter(~(interior & collinear)).select(*KEYS, "score", "tp", "fp", "_piece")
+    numbered = rank_within(kept, list(KEYS), [F.col("score").desc()], rank_col="point", piece=F.col("_piece"))
     totals = class_totals(ovr)
     origin = totals.select(*KEYS, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
                            F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("tp"))
@@ -92,7 +93,7 @@ def roc_curve(ovr: DataFrame) -> DataFrame:
     )
 
 
-def roc_auc(ovr: DataFrame, classes: DataFrame | None = None) -> DataFrame:
+def roc_auc(ovr: DataFrame) -> DataFrame:
     """Trapezoidal AUC per (model, label): the share of (positive, negative) pairs ranked right.
 
     At each distinct score ``s`` the ``neg(s)`` negatives beat the ``tp(s) - pos(s)`` positives
@@ -140,7 +141,8 @@ def approx_roc_auc(ovr: DataFrame, bins: int = 4096, max_error: float = 0.005) -
     Scores are cut into ``bins`` equal bins (no sort, map-side aggregated). Pairs inside one bin
     are counted as ties, so the error is at most ``0.5 * sum(pos_b * neg_b) / (P * N)``; that
     bound is computed per class, and any class whose bound exceeds ``max_error`` is recomputed
-    exactly. The result always differs from the exact AUC by at most ``max_error``.
+    exactly (the exact pass runs only when such a class exists). The result always differs
+    from the exact AUC by at most ``max_error``.
     """
     binned = ovr.withColumn(
         "_bin", F.least(F.greatest(F.floor(F.col("score") * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
@@ -168,6 +170,8 @@ def approx_roc_auc(ovr: DataFrame, bins: int = 4096, max_error: float = 0.005) -
         F.col("n_neg").cast("long"),
     )
     loose = est.filter(F.col("error_bound") > max_error).select(*KEYS)
+    if loose.isEmpty():
+        return est.select(*KEYS, F.col("auc_binned").alias("auc_approx"), "n_pos", "n_neg")
     exact = roc_auc(ovr.join(loose, list(KEYS), "left_semi")).select(*KEYS, F.col("auc").alias("_exact"))
     return est.join(exact, list(KEYS), "left").select(
         *KEYS,

@@ -41,9 +41,13 @@ def running_totals(
     position_col: str = "position",
     pieces: int | None = None,
     piece: Column | None = None,
+    keep_piece: str | None = None,
 ) -> DataFrame:
     """Add, per group and in the given order, a 1-based ``position_col``.
 
+    ``keep_piece`` names an output column holding the piece number, so a later pass over a
+    subset of these rows in the same order can reuse the pieces instead of sampling again.
+
     ``piece`` may give a deterministic piece number that never decreases along the order
     within a group (for instance a prefix of a hash-like key); then no range sampling and no
     checkpoint are needed. Without it, pieces come from checkpointed range partitioning.
@@ -107,6 +111,9 @@ def running_totals(
     keep = [c for c in df.columns] + [position_col]
     keep += [f"cum_{c}" for c in sum_cols] + [f"next_{c}" for c in next_cols]
     keep += ["is_last"] if next_cols else []
+    if keep_piece:
+        out = out.withColumn(keep_piece, F.col(_PIECE))
+        keep.append(keep_piece)
     return out.select(*keep)
 
 
