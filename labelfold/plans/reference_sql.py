@@ -393,3 +393,176 @@ points AS (
 SELECT x.model, x.label, x.point::INTEGER AS point, x.threshold, x.fp::BIGINT AS fp, x.tp::BIGINT AS tp,
        CASE WHEN t.n > 0 THEN x.fp::DOUBLE / t.n END AS fpr, CASE WHEN t.p > 0 THEN x.tp::DOUBLE / t.p END AS tpr
 FROM points x JOIN totals t USING (model, label)"""
+
+SCAN_REJECTS_SQL = """
+WITH parsed AS (
+  SELECT path, length, substr(path, 21) AS rel FROM image_files
+),
+parts AS (
+  SELECT *, CASE WHEN strpos(rel, '/') > 1 THEN split_part(rel, '/', 1) END AS folder,
+         CASE WHEN strpos(rel, '/') > 1 THEN substr(rel, strpos(rel, '/') + 1) END AS name
+  FROM parsed
+),
+reasons AS (
+  SELECT path, folder, length,
+         CASE WHEN folder IS NULL OR NOT starts_with(path, 'file:/mnt/poses/raw/') THEN 'root_file'
+              WHEN strpos(name, '/') > 0 THEN 'nested'
+              WHEN starts_with(name, '_') OR starts_with(name, '.') THEN 'hidden_name'
+              WHEN NOT (lower(name) LIKE '%.jpg' OR lower(name) LIKE '%.jpeg' OR lower(name) LIKE '%.png'
+                        OR lower(name) LIKE '%.bmp') THEN 'wrong_extension'
+              WHEN length <= 0 THEN 'empty' END AS reason
+  FROM parts
+)
+SELECT path, CASE WHEN reason <> 'root_file' THEN folder END AS label, reason, length
+FROM reasons WHERE reason IS NOT NULL"""
+
+UPLOAD_TRAINING_SET_SQL = "WITH " + ITEMS_CTE.strip() + """,
+train AS (SELECT item_id, label, sha256(content) AS h FROM split WHERE split = 'train')
+SELECT item_id, label,
+       ((row_number() OVER (PARTITION BY label ORDER BY item_id) - 1) // 64 + 1)::INTEGER AS batch_no,
+       CASE WHEN item_id = min(item_id) OVER (PARTITION BY h) THEN 'OK' ELSE 'OKDuplicate' END AS status,
+       min(item_id) OVER (PARTITION BY h) AS kept_item_id
+FROM train"""
+
+INGEST_SUMMARY_SQL = "WITH " + ITEMS_CTE.strip() + """,
+train AS (SELECT item_id, label, sha256(content) AS h FROM split WHERE split = 'train'),
+flagged AS (
+  SELECT label,
+         ((row_number() OVER (PARTITION BY label ORDER BY item_id) - 1) // 64 + 1)::INTEGER AS batch_no,
+         item_id = min(item_id) OVER (PARTITION BY h) AS ok
+  FROM train
+)
+SELECT label, batch_no, count(*) FILTER (WHERE ok) AS n_ok, count(*) FILTER (WHERE NOT ok) AS n_duplicate
+FROM flagged GROUP BY 1, 2
+UNION ALL
+SELECT NULL, NULL, count(*) FILTER (WHERE ok), count(*) FILTER (WHERE NOT ok) FROM flagged"""
+
+PREPARE_DATASET_SQL = "WITH " + ITEMS_CTE.strip() + """
+SELECT item_id, label, split, length, content FROM split"""
+
+MODEL_LEADERBOARD_SQL = PRELUDE + CLASS_REPORT_CTE + OVR_CTE + """,
+acc AS (
+  SELECT model, count(*) AS n, (count(*) FILTER (WHERE predicted_label = true_label))::DOUBLE / count(*) AS accuracy
+  FROM test GROUP BY model
+),
+macro_f1 AS (SELECT model, avg(f1) AS macro_f1 FROM report GROUP BY model),
+totals AS (
+  SELECT model, label, count(*) FILTER (WHERE is_positive) AS n_pos, count(*) FILTER (WHERE NOT is_positive) AS n_neg
+  FROM ovr GROUP BY 1, 2
+),
+pairs AS (
+  SELECT p.model, p.label,
+         sum(CASE WHEN p.score > n.score THEN 1.0 WHEN p.score = n.score THEN 0.5 ELSE 0.0 END) AS wins
+  FROM ovr p JOIN ovr n ON p.model = n.model AND p.label = n.label AND p.is_positive AND NOT n.is_positive
+  GROUP BY 1, 2
+),
+aucs AS (
+  SELECT t.model, CASE WHEN t.n_pos > 0 AND t.n_neg > 0 THEN p.wins / (t.n_pos * t.n_neg) END AS auc
+  FROM totals t LEFT JOIN pairs p USING (model, label)
+),
+macro_auc AS (SELECT model, CASE WHEN count(auc) = count(*) THEN avg(auc) END AS macro_auc FROM aucs GROUP BY model)
+SELECT v.model, v.training_type, coalesce(a.n, 0) AS n, a.accuracy,
+       CASE WHEN a.accuracy IS NOT NULL THEN f.macro_f1 END AS macro_f1,
+       CASE WHEN a.accuracy IS NOT NULL THEN m.macro_auc END AS macro_auc,
+       CASE WHEN a.accuracy IS NOT NULL
+            THEN (row_number() OVER (PARTITION BY a.accuracy IS NOT NULL ORDER BY a.accuracy DESC, v.model))::INTEGER END AS rank
+FROM model_versions v LEFT JOIN acc a USING (model) LEFT JOIN macro_f1 f USING (model) LEFT JOIN macro_auc m USING (model)"""
+
+VALIDATION_METRICS_SQL = PRELUDE + """,
+train_preds AS (SELECT * FROM top WHERE split = 'train'),
+ovr AS (
+  SELECT t.model, t.item_id, c.label, t.true_label = c.label AS is_positive,
+         coalesce(list_filter(t.predictions, lambda p: p.tag_name = c.label)[1].probability, 0.0) AS score
+  FROM train_preds t, classes c
+),
+counts AS (
+  SELECT model, label,
+         count(*) FILTER (WHERE score >= 0.5 AND is_positive) AS tp,
+         count(*) FILTER (WHERE score >= 0.5 AND NOT is_positive) AS fp,
+         count(*) FILTER (WHERE score < 0.5 AND is_positive) AS fn
+  FROM ovr GROUP BY 1, 2
+)""" + STEPS_CTE + """,
+ap AS (
+  SELECT model, label, CASE WHEN sum(pos) > 0 THEN sum(pos * tp / (tp + fp)) / sum(pos) END AS average_precision
+  FROM steps GROUP BY 1, 2
+),
+per_class AS (SELECT * FROM counts JOIN ap USING (model, label))
+SELECT model, label,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fp) END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fn) END AS recall,
+       average_precision
+FROM per_class
+UNION ALL
+SELECT model, NULL,
+       CASE WHEN sum(tp) + sum(fp) = 0 THEN 0.0 ELSE sum(tp)::DOUBLE / (sum(tp) + sum(fp)) END,
+       CASE WHEN sum(tp) + sum(fn) = 0 THEN 0.0 ELSE sum(tp)::DOUBLE / (sum(tp) + sum(fn)) END,
+       CASE WHEN count(average_precision) = count(*) THEN avg(average_precision) END
+FROM per_class GROUP BY model"""
+
+LANGUAGE_CLASSIFIER_REPORT_SQL = """
+WITH docs AS (
+  SELECT doc_id, lang, coalesce(text, '') AS text FROM documents WHERE lang IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY lang ORDER BY md5('42:' || doc_id::VARCHAR), doc_id) AS rank,
+         count(*) OVER (PARTITION BY lang) AS n
+  FROM docs
+),
+split AS (
+  SELECT doc_id, lang, text, CASE WHEN rank <= floor(n::DOUBLE * 0.8::DOUBLE) THEN 'train' ELSE 'test' END AS split
+  FROM ranked
+),
+versions AS (SELECT * FROM (VALUES ('v1', 4), ('v2', 12)) v(version, chars)),
+letters AS (SELECT chr((97 + i)::INTEGER) AS letter, i FROM range(26) t(i)),
+counted AS (
+  SELECT s.doc_id, s.lang, s.split, v.version, l.letter,
+         (length(lower(substr(s.text, 1, v.chars))) - length(replace(lower(substr(s.text, 1, v.chars)), l.letter, '')))::DOUBLE AS c
+  FROM split s, versions v, letters l
+),
+class_letters AS (
+  SELECT version, lang, letter, sum(c) AS s FROM counted WHERE split = 'train' GROUP BY 1, 2, 3
+),
+class_docs AS (
+  SELECT version, lang, count(DISTINCT doc_id) AS n_c FROM counted WHERE split = 'train' GROUP BY 1, 2
+),
+totals AS (SELECT version, sum(n_c) AS n, count(*) AS k FROM class_docs GROUP BY 1),
+theta AS (
+  SELECT l.version, l.lang, l.letter,
+         ln((l.s + 1) / (sum(l.s) OVER (PARTITION BY l.version, l.lang) + 26)) AS log_theta
+  FROM class_letters l
+),
+prior AS (
+  SELECT d.version, d.lang, ln((d.n_c + 1.0) / (t.n + t.k)) AS log_prior FROM class_docs d JOIN totals t USING (version)
+),
+joint AS (
+  SELECT c.version, c.doc_id, c.lang AS true_lang, p.lang, p.log_prior + sum(c.c * th.log_theta) AS lj
+  FROM counted c JOIN theta th ON th.version = c.version AND th.letter = c.letter
+  JOIN prior p ON p.version = th.version AND p.lang = th.lang
+  WHERE c.split = 'test'
+  GROUP BY c.version, c.doc_id, c.lang, p.lang, p.log_prior
+),
+shifted AS (
+  SELECT *, exp(lj - max(lj) OVER (PARTITION BY version, doc_id)) AS e FROM joint
+),
+scored AS (
+  SELECT *, round(e / sum(e) OVER (PARTITION BY version, doc_id), 6) AS score FROM shifted
+),
+preds AS (
+  SELECT version, doc_id, true_lang, arg_min(lang, (-score, lang)) AS predicted
+  FROM scored GROUP BY 1, 2, 3
+),
+classes AS (SELECT DISTINCT version, lang FROM class_docs),
+counts AS (
+  SELECT c.version, c.lang,
+         count(*) FILTER (WHERE p.true_lang = c.lang AND p.predicted = c.lang) AS tp,
+         count(*) FILTER (WHERE p.true_lang <> c.lang AND p.predicted = c.lang) AS fp,
+         count(*) FILTER (WHERE p.true_lang = c.lang AND p.predicted <> c.lang) AS fn
+  FROM classes c JOIN preds p ON p.version = c.version GROUP BY 1, 2
+),
+acc AS (SELECT version, avg((predicted = true_lang)::INTEGER::DOUBLE) AS accuracy FROM preds GROUP BY 1)
+SELECT c.version, c.lang,
+       CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fp) END AS precision,
+       CASE WHEN tp + fn = 0 THEN 0.0 ELSE tp::DOUBLE / (tp + fn) END AS recall,
+       CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1,
+       tp + fn AS support, a.accuracy
+FROM counts c JOIN acc a USING (version)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from labelfold.plans import evaluation, preparation
+from labelfold.plans import evaluation, preparation, training
 from labelfold.plans import reference_sql as ref
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -42,6 +42,13 @@ CASES = {
     "macro_auc": (evaluation.macro_auc, ref.MACRO_AUC_SQL),
     "average_precision": (evaluation.average_precision, ref.AVERAGE_PRECISION_SQL),
     "roc_curve": (evaluation.roc_curve, ref.ROC_CURVE_SQL),
+    "scan_rejects": (preparation.scan_rejects, ref.SCAN_REJECTS_SQL),
+    "upload_training_set": (preparation.upload_training_set, ref.UPLOAD_TRAINING_SET_SQL),
+    "ingest_summary": (preparation.ingest_summary, ref.INGEST_SUMMARY_SQL),
+    "prepare_dataset": (preparation.prepare_dataset, ref.PREPARE_DATASET_SQL),
+    "model_leaderboard": (evaluation.model_leaderboard, ref.MODEL_LEADERBOARD_SQL),
+    "validation_metrics": (evaluation.validation_metrics, ref.VALIDATION_METRICS_SQL),
+    "language_classifier_report": (training.language_classifier_report, ref.LANGUAGE_CLASSIFIER_REPORT_SQL),
 }
 
 
