@@ -76,6 +76,8 @@ def read_binary_tree(spark: SparkSession, root: str) -> DataFrame:
     """List a real image tree with Spark's ``binaryFile`` source, two levels deep.
 
     The glob keeps the listing to ``<root>/<label>/<name>`` so nested folders are not read.
-    Spark itself skips empty files and names starting with ``_`` or ``.``.
+    Spark itself skips empty files and names starting with ``_`` or ``.``. The source's
+    ``modificationTime`` column is renamed to ``modification_time``, as in stored listings.
     """
-    return spark.read.format("binaryFile").load(root.rstrip("/") + "/*/*")
+    listing = spark.read.format("binaryFile").load(root.rstrip("/") + "/*/*")
+    return listing.withColumnRenamed("modificationTime", "modification_time")
