@@ -7,11 +7,11 @@ rows is still spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelfold.functions.columns import display_or_label, seeded_order_key
-from labelfold.functions.sizing import broadcast_if_small
+from labelfold.functions.sizing import BROADCAST_BYTES_LIMIT, broadcast_if_small, size_upper_bound
 from labelfold.operators.ordering import rank_within
 
 
@@ -20,16 +20,30 @@ def requested_labels(catalog: DataFrame) -> DataFrame:
     return catalog.filter(F.col("in_scope")).select("label").distinct()
 
 
+def _provably_small(df: DataFrame) -> bool:
+    size = size_upper_bound(df)
+    return size is not None and size <= BROADCAST_BYTES_LIMIT
+
+
+def requested_items(items: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Items whose label equals a requested label byte for byte (case, spaces, accents matter)."""
+    requested = requested_labels(catalog)
+    return items.join(F.broadcast(requested) if _provably_small(requested) else requested, "label", "left_semi")
+
+
 def select_classes(items: DataFrame, catalog: DataFrame, min_count: int = 1) -> DataFrame:
     """Items whose label equals a requested label byte for byte, in classes of >= ``min_count``.
 
     Adds ``n_class_items``, the label's item count.
     """
-    wanted = broadcast_if_small(requested_labels(catalog))
-    kept = items.join(wanted, "label", "left_semi")
+    small = _provably_small(requested_labels(catalog))
+    kept = requested_items(items, catalog)
     counts = kept.groupBy("label").agg(F.count(F.lit(1)).alias("n_class_items"))
     counts = counts.filter(F.col("n_class_items") >= min_count)
-    return kept.join(counts, "label")
+    # The counts have at most one row per requested label, so when the requested labels are
+    # provably small the counts are too; broadcasting them keeps a label that holds most of
+    # the items from landing in a single join task.
+    return kept.join(F.broadcast(counts) if small else counts, "label")
 
 
 def missing_classes(items: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -44,13 +58,17 @@ def missing_classes(items: DataFrame, catalog: DataFrame) -> DataFrame:
 def class_index(selected: DataFrame, catalog: DataFrame) -> DataFrame:
     """The class list: distinct labels of the selected items numbered in binary order from 0.
 
-    The window runs over the K class rows only, never over items.
+    The K labels are gathered into one sorted array and numbered by ``posexplode``; no window
+    and no item-level sort is involved.
     """
     labels = selected.select("label").distinct()
-    names = catalog.select("label", "display_name")
-    return labels.join(names, "label", "left").select(
+    numbered = labels.agg(F.array_sort(F.collect_list("label")).alias("_labels")).select(
+        F.posexplode("_labels").alias("label_idx", "label")
+    )
+    names = broadcast_if_small(catalog.select("label", "display_name"))
+    return numbered.join(names, "label", "left").select(
         "label",
-        (F.row_number().over(Window.orderBy("label")) - 1).cast("int").alias("label_idx"),
+        F.col("label_idx").cast("int").alias("label_idx"),
         display_or_label(F.col("display_name"), F.col("label")).alias("display_name"),
     )
 
@@ -64,15 +82,17 @@ def class_array(classes: DataFrame):
     return classes.agg(F.array_sort(F.collect_list("label"))).scalar()
 
 
-def seeded_shuffle(selected: DataFrame, seed: int = 42) -> DataFrame:
+def seeded_shuffle(selected: DataFrame, seed: int = 42, size_col: str | None = None) -> DataFrame:
     """Reproducible permutation within each class: ``rank`` by MD5 of ``'<seed>:<item_id>'``.
 
     Ties (equal digests) fall back to ``item_id``. Independent of partitioning and input order.
+    ``size_col`` optionally adds the class size, which the ranking knows anyway.
     """
     keyed = selected.withColumn("_order_key", seeded_order_key(seed, F.col("item_id")))
     # The first three hex digits of the digest cut every class into 4096 even, ordered pieces.
     piece = F.conv(F.substring("_order_key", 1, 3), 16, 10).cast("int")
-    ranked = rank_within(keyed, ["label"], ["_order_key", "item_id"], rank_col="rank", piece=piece)
+    ranked = rank_within(keyed, ["label"], ["_order_key", "item_id"], rank_col="rank", piece=piece,
+                         group_size_col=size_col)
     return ranked.drop("_order_key")
 
 
@@ -82,12 +102,10 @@ def stratified_split(
     """Exact split: the first ``floor(n * ratio)`` ranked items of each class go to ``train``.
 
     The cut is computed in double precision (``floor(90 * 0.7)`` is 62). ``count_col`` holds the
-    class size; it is computed when absent.
+    class size; when absent it comes from the ranking's piece summary, without another pass.
     """
-    ranked = seeded_shuffle(selected, seed)
-    if count_col not in ranked.columns:
-        counts = ranked.groupBy("label").agg(F.count(F.lit(1)).alias(count_col))
-        ranked = ranked.join(broadcast_if_small(counts), "label")
+    present = count_col in selected.columns
+    ranked = seeded_shuffle(selected, seed, size_col=None if present else count_col)
     cut = F.floor(F.col(count_col).cast("double") * F.lit(float(ratio)))
     return ranked.withColumn("split", F.when(F.col("rank") <= cut, "train").otherwise("test"))
 

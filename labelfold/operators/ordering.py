@@ -42,9 +42,13 @@ def running_totals(
     pieces: int | None = None,
     piece: Column | None = None,
     keep_piece: str | None = None,
+    group_size_col: str | None = None,
 ) -> DataFrame:
     """Add, per group and in the given order, a 1-based ``position_col``.
 
+    ``group_size_col`` names an output column with the group's row count, taken from the
+    piece summary at no extra cost.
+
     ``keep_piece`` names an output column holding the piece number, so a later pass over a
     subset of these rows in the same order can reuse the pieces instead of sampling again.
 
@@ -95,6 +99,7 @@ def running_totals(
         *[F.coalesce(F.sum(f"_piece_sum_{c}").over(earlier), F.lit(0)).alias(f"_offset_{c}") for c in sum_cols],
         *[F.lead(f"_piece_first_{c}").over(across).alias(f"_following_first_{c}") for c in next_cols],
         (F.lead(_PIECE).over(across).isNull()).alias("_last_piece"),
+        F.sum(_PIECE_ROWS).over(Window.partitionBy(*group)).alias("_group_rows"),
     )
 
     out = local.join(offsets, [*group, _PIECE])
@@ -114,6 +119,9 @@ def running_totals(
     if keep_piece:
         out = out.withColumn(keep_piece, F.col(_PIECE))
         keep.append(keep_piece)
+    if group_size_col:
+        out = out.withColumn(group_size_col, F.col("_group_rows"))
+        keep.append(group_size_col)
     return out.select(*keep)
 
 
@@ -124,6 +132,8 @@ def rank_within(
     rank_col: str = "rank",
     pieces: int | None = None,
     piece: Column | None = None,
+    group_size_col: str | None = None,
 ) -> DataFrame:
     """1-based row number within each group under a total order, balanced across tasks."""
-    return running_totals(df, group_cols, order_cols, position_col=rank_col, pieces=pieces, piece=piece)
+    return running_totals(df, group_cols, order_cols, position_col=rank_col, pieces=pieces, piece=piece,
+                          group_size_col=group_size_col)

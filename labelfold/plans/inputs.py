@@ -51,7 +51,7 @@ def selected(spark: SparkSession, tables: str, min_count: int = 1) -> DataFrame:
 
 def split(spark: SparkSession, tables: str, seed: int = SEED, ratio: float = RATIO) -> DataFrame:
     """Selected items with ``rank`` and ``split`` (no content: only ids travel through shuffles)."""
-    chosen = selected(spark, tables).select("item_id", "label", "path", "n_class_items")
+    chosen = dataset.requested_items(items(spark, tables), catalog(spark, tables)).select("item_id", "label", "path")
     return dataset.stratified_split(chosen, ratio, seed)
 
 
