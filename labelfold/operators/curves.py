@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from labelfold.functions.columns import ratio_or_null, ratio_or_zero, score_or_zero
 from labelfold.operators.dataset import class_array
 from labelfold.operators.ordering import rank_within, running_totals
+from labelfold.settings import shared_root
 
 KEYS = ("model", "label")
 
@@ -169,6 +170,9 @@ def approx_roc_auc(ovr: DataFrame, bins: int = 4096, max_error: float = 0.005) -
         F.col("n_pos").cast("long"),
         F.col("n_neg").cast("long"),
     )
+    # One row per class: checkpoint it so the check below and the result share one histogram pass.
+    shared_root(ovr.sparkSession)
+    est = est.checkpoint(eager=True)
     loose = est.filter(F.col("error_bound") > max_error).select(*KEYS)
     if loose.isEmpty():
         return est.select(*KEYS, F.col("auc_binned").alias("auc_approx"), "n_pos", "n_neg")
