@@ -46,6 +46,22 @@ def select_classes(items: DataFrame, catalog: DataFrame, min_count: int = 1) ->
     return kept.join(F.broadcast(counts) if small else counts, "label")
 
 
+def with_display_names(df: DataFrame, catalog: DataFrame, cols: dict[str, str]) -> DataFrame:
+    """Add display names for label columns: ``cols`` maps a label column to its new name column.
+
+    The catalog's display name is used, or the label itself when the label is not in the
+    catalog or its display name is null. The catalog is joined by broadcast when provably small.
+    """
+    names = broadcast_if_small(catalog.select("label", "display_name"))
+    out = df
+    for label_col, display_col in cols.items():
+        side = names.select(F.col("label").alias("_dn_label"), F.col("display_name").alias("_dn_name"))
+        out = out.join(side, out[label_col].eqNullSafe(side["_dn_label"]), "left").withColumn(
+            display_col, display_or_label(F.col("_dn_name"), F.col(label_col))
+        ).drop("_dn_label", "_dn_name")
+    return out
+
+
 def missing_classes(items: DataFrame, catalog: DataFrame) -> DataFrame:
     """Requested classes with no item of exactly that label; the run goes on without them."""
     present = items.select("label").distinct()

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from labelfold.functions.columns import display_or_label
-from labelfold.functions.sizing import broadcast_if_small
+from labelfold.operators.dataset import with_display_names
 
 
 def misclassified(predictions: DataFrame) -> DataFrame:
@@ -23,10 +22,6 @@ def error_rate(predictions: DataFrame) -> DataFrame:
     return agg.withColumn("error_rate", F.col("n_errors").cast("double") / F.col("n"))
 
 
-def _display_names(catalog: DataFrame) -> DataFrame:
-    return broadcast_if_small(catalog.select("label", "display_name"))
-
-
 def top_confusions(predictions: DataFrame, catalog: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most frequent directed error pairs per model, with display names for both sides.
 
@@ -38,19 +33,8 @@ def top_confusions(predictions: DataFrame, catalog: DataFrame, k: int = 10) -> D
     )
     order = Window.partitionBy("model").orderBy(F.col("n").desc(), "true_label", "predicted_label")
     top = pairs.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
-    names = _display_names(catalog)
-    true_names = names.select(F.col("label").alias("true_label"), F.col("display_name").alias("_td"))
-    pred_names = names.select(F.col("label").alias("predicted_label"), F.col("display_name").alias("_pd"))
-    joined = top.join(true_names, "true_label", "left").join(pred_names, "predicted_label", "left")
-    return joined.select(
-        "model",
-        "rank",
-        "true_label",
-        "predicted_label",
-        "n",
-        display_or_label(F.col("_td"), F.col("true_label")).alias("true_display"),
-        display_or_label(F.col("_pd"), F.col("predicted_label")).alias("predicted_display"),
-    )
+    named = with_display_names(top, catalog, {"true_label": "true_display", "predicted_label": "predicted_display"})
+    return named.select("model", "rank", "true_label", "predicted_label", "n", "true_display", "predicted_display")
 
 
 def class_error_rates(predictions: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -63,12 +47,12 @@ def class_error_rates(predictions: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
     ).filter(F.col("n_errors") > 0)
     order = Window.partitionBy("model").orderBy(F.col("n_errors").desc(), "true_label")
-    names = _display_names(catalog).select(F.col("label").alias("true_label"), "display_name")
-    return per_class.join(names, "true_label", "left").select(
+    named = with_display_names(per_class, catalog, {"true_label": "display_name"})
+    return named.select(
         "model",
         F.row_number().over(order).cast("int").alias("rank"),
         "true_label",
-        display_or_label(F.col("display_name"), F.col("true_label")).alias("display_name"),
+        "display_name",
         "n_errors",
         "n",
         (F.col("n_errors").cast("double") / F.col("n")).alias("error_rate"),

@@ -56,6 +56,20 @@ def confusion_matrix(predictions: DataFrame, classes: DataFrame) -> DataFrame:
     )
 
 
+def confusion_matrix_wide(matrix: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Wide view of a dense matrix: one row per (model, true label), one column per predicted label.
+
+    ``labels`` is the class list in class order (small metadata); passing the pivot values
+    avoids a pass to discover them.
+    """
+    return (
+        matrix.groupBy("model", "true_idx", "true_label")
+        .pivot("predicted_label", list(labels))
+        .agg(F.sum("n"))
+        .orderBy("model", "true_idx")
+    )
+
+
 def class_report(predictions: DataFrame, classes: DataFrame) -> DataFrame:
     """Per model and class of the list: precision, recall, F1, support, tp, fp, fn.
 

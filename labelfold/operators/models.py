@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -18,6 +20,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from labelfold.functions.columns import top_entry
 from labelfold.functions.sizing import broadcast_if_small
@@ -88,6 +91,30 @@ def score_naive_bayes(rows: DataFrame, model: DataFrame, features_col: str = "fe
     return scored.withColumn("scores", F.map_from_entries(entries)).drop("_classes", "_joint", "_max", "_den")
 
 
+def score_with_predictor(rows: DataFrame, predict, labels: Sequence[str], features_col: str = "features") -> DataFrame:
+    """Score rows with a caller's own model, in Arrow batches inside the tasks.
+
+    ``predict`` takes a 2-D NumPy array of features (one row per item) and returns a 2-D array
+    of class probabilities in the order of ``labels``. Adds a ``scores`` map, the arg-max
+    ``predicted_label`` and ``confidence``.
+    """
+    schema = T.StructType(
+        [f for f in rows.schema.fields] + [T.StructField("_probs", T.ArrayType(T.DoubleType()))]
+    )
+
+    def run(batches):
+        for batch in batches:
+            matrix = np.array([np.asarray(v, dtype=float) for v in batch[features_col]]).reshape(len(batch), -1)
+            probs = np.asarray(predict(matrix), dtype=float) if len(batch) else np.zeros((0, len(labels)))
+            out = batch.copy()
+            out["_probs"] = pd.Series([list(p) for p in probs], index=batch.index, dtype=object)
+            yield out
+
+    scored = rows.mapInPandas(run, schema)
+    keys = F.array(*[F.lit(x) for x in labels])
+    return with_argmax(scored.withColumn("scores", F.map_from_arrays(keys, F.col("_probs"))).drop("_probs"))
+
+
 def with_argmax(df: DataFrame, scores_col: str = "scores") -> DataFrame:
     """Add ``predicted_label`` and ``confidence`` from a score map (ties to the smallest label)."""
     best = top_entry(F.col(scores_col))

@@ -26,6 +26,15 @@ def _has_image_extension(name: Column) -> Column:
     return test
 
 
+def filter_extensions(items: DataFrame, extensions=IMAGE_EXTENSIONS, name_col: str = "name") -> DataFrame:
+    """Keep rows whose file name ends in one of ``extensions``, ignoring case; bytes are not checked."""
+    lowered = F.lower(F.col(name_col))
+    test = F.lit(False)
+    for ext in extensions:
+        test = test | lowered.endswith(ext.lower())
+    return items.filter(test)
+
+
 def classify_files(files: DataFrame, root: str) -> DataFrame:
     """Add ``label``, ``name`` and ``reason`` (null for an item) to every listed file.
 

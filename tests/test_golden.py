@@ -132,3 +132,31 @@ def test_rank_does_not_depend_on_partitioning(spark):
     many = dataset.seeded_shuffle(spark.createDataFrame(rows, "item_id string, label string").repartition(7))
     assert sorted(one.collect()) == sorted(many.collect())
     assert sorted(r["rank"] for r in one.collect()) == list(range(1, 501))
+
+
+def test_wide_matrix_and_display_names(spark, six, classes):
+    from labelfold.operators import dataset as ds
+
+    wide = metrics.confusion_matrix_wide(metrics.confusion_matrix(six, classes), ["a", "b", "c"]).collect()
+    assert [(r["true_label"], r["a"], r["b"], r["c"]) for r in wide] == [("a", 2, 1, 0), ("b", 1, 1, 0), ("c", 0, 1, 0)]
+    catalog = spark.createDataFrame([("a", "Alfa", True), ("b", None, True)], "label string, display_name string, in_scope boolean")
+    named = ds.with_display_names(six.select("item_id", "true_label", "predicted_label"), catalog,
+                                  {"true_label": "true_display", "predicted_label": "predicted_display"})
+    got = {r["item_id"]: (r["true_display"], r["predicted_display"]) for r in named.collect()}
+    assert got["1"] == ("Alfa", "Alfa") and got["4"] == ("b", "b") and got["6"] == ("c", "b")
+
+
+def test_caller_predictor_scores_in_tasks(spark):
+    import numpy as np
+
+    from labelfold.operators.models import score_with_predictor
+
+    rows = spark.createDataFrame([("x", [1.0, 0.0]), ("y", [0.0, 2.0])], "item_id string, features array<double>")
+
+    def predict(matrix):
+        e = np.exp(matrix)
+        return e / e.sum(axis=1, keepdims=True)
+
+    got = {r["item_id"]: r for r in score_with_predictor(rows, predict, ["p", "q"]).collect()}
+    assert got["x"]["predicted_label"] == "p" and got["y"]["predicted_label"] == "q"
+    assert abs(got["y"]["confidence"] - np.exp(2) / (1 + np.exp(2))) < 1e-12
