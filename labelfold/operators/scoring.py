@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelfold.functions.columns import score_or_zero, strip_prefix, top_entry
+from labelfold.functions.sizing import broadcast_if_small
 
 # Status values of a cleaned scoring outcome.
 VALID, INVALID, FAILED = "valid", "invalid", "failed"
@@ -148,6 +149,40 @@ def failed_scoring_report(responses: DataFrame) -> DataFrame:
     )
 
 
+def stale_scoring_calls(responses: DataFrame, versions: DataFrame) -> DataFrame:
+    """Per model: calls, and calls requested before that version finished training.
+
+    A call made before ``trained_at`` cannot have been answered by that version, so its scores
+    should not count for it. Models missing from ``versions`` are reported with
+    ``known_version`` false. Copies of a call count once. The version table is joined by
+    broadcast when provably small.
+    """
+    trained = broadcast_if_small(versions.select("model", "trained_at"))
+    calls = responses.select("response_id", "model", "path", "requested_at").join(trained, "model", "left")
+    early = F.col("requested_at") < F.col("trained_at")
+    per_path = calls.groupBy("model", "trained_at", "path").agg(
+        F.count_distinct("response_id").alias("_calls"),
+        F.count_distinct(F.when(early, F.col("response_id"))).alias("_early"),
+        F.min("requested_at").alias("_first"),
+    )
+    known = versions.select("model").withColumn("_known", F.lit(True))
+    out = per_path.groupBy("model", "trained_at").agg(
+        F.sum("_calls").cast("long").alias("n_calls"),
+        F.sum("_early").cast("long").alias("n_before_training"),
+        F.count_if(F.col("_early") > 0).alias("n_paths_before_training"),
+        F.min("_first").alias("first_requested_at"),
+    )
+    return out.join(broadcast_if_small(known), "model", "left").select(
+        "model",
+        F.coalesce(F.col("_known"), F.lit(False)).alias("known_version"),
+        "trained_at",
+        "n_calls",
+        "n_before_training",
+        "n_paths_before_training",
+        "first_requested_at",
+    )
+
+
 def densify_scores(predictions: DataFrame, labels: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Wide layout: the ``keep`` columns, then one ``prob_<label>`` column per class (0.0 if absent).
 

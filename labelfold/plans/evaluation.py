@@ -32,6 +32,11 @@ def failed_scoring_report(spark: SparkSession, tables: str) -> DataFrame:
     return scoring.failed_scoring_report(inputs.responses(spark, tables))
 
 
+def stale_scoring_calls(spark: SparkSession, tables: str) -> DataFrame:
+    """Scoring calls made before their model version finished training, per model."""
+    return scoring.stale_scoring_calls(inputs.responses(spark, tables), inputs.versions(spark, tables))
+
+
 def accuracy(spark: SparkSession, tables: str) -> DataFrame:
     """Test accuracy per model version."""
     return metrics.accuracy(inputs.test_predictions(spark, tables))

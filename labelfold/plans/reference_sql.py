@@ -499,7 +499,7 @@ SELECT model, NULL,
        CASE WHEN count(average_precision) = count(*) THEN avg(average_precision) END
 FROM per_class GROUP BY model"""
 
-LANGUAGE_CLASSIFIER_REPORT_SQL = """
+LANGUAGE_PREDICTIONS_CTE = """
 WITH docs AS (
   SELECT doc_id, lang, coalesce(text, '') AS text FROM documents WHERE lang IS NOT NULL
 ),
@@ -550,7 +550,9 @@ scored AS (
 preds AS (
   SELECT version, doc_id, true_lang, arg_min(lang, (-score, lang)) AS predicted
   FROM scored GROUP BY 1, 2, 3
-),
+)"""
+
+LANGUAGE_CLASSIFIER_REPORT_SQL = LANGUAGE_PREDICTIONS_CTE + """,
 classes AS (SELECT DISTINCT version, lang FROM class_docs),
 counts AS (
   SELECT c.version, c.lang,
@@ -566,3 +568,21 @@ SELECT c.version, c.lang,
        CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END AS f1,
        tp + fn AS support, a.accuracy
 FROM counts c JOIN acc a USING (version)"""
+
+LANGUAGE_CONFUSIONS_SQL = LANGUAGE_PREDICTIONS_CTE + """,
+pairs AS (
+  SELECT version, true_lang, predicted AS predicted_lang, count(*) AS n
+  FROM preds WHERE predicted <> true_lang GROUP BY 1, 2, 3
+)
+SELECT version, (row_number() OVER (PARTITION BY version ORDER BY n DESC, true_lang, predicted_lang))::INTEGER AS rank,
+       true_lang, predicted_lang, n
+FROM pairs"""
+
+STALE_SCORING_CALLS_SQL = """
+WITH calls AS (SELECT DISTINCT ON (response_id) * FROM scorer_responses)
+SELECT c.model, v.model IS NOT NULL AS known_version, v.trained_at, count(*) AS n_calls,
+       count(*) FILTER (WHERE c.requested_at < v.trained_at) AS n_before_training,
+       count(DISTINCT c.path) FILTER (WHERE c.requested_at < v.trained_at) AS n_paths_before_training,
+       min(c.requested_at) AS first_requested_at
+FROM calls c LEFT JOIN model_versions v USING (model)
+GROUP BY c.model, v.model, v.trained_at"""

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelfold.operators import dataset, features, metrics, models, text
+from labelfold.operators import dataset, errors, features, metrics, models, text
 from labelfold.plans import inputs
 from labelfold.settings import run_folder
 from labelfold.sources.tables import read_table
@@ -102,11 +102,12 @@ def batch_score_items(spark: SparkSession, tables: str, output: str | None = Non
     return scored.select("item_id", "label", "split", "scores", "predicted_label", "confidence")
 
 
-def language_classifier_report(spark: SparkSession, tables: str) -> DataFrame:
-    """Split documents by language, fit letter-count naive Bayes, report held-out metrics.
+def language_predictions(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """Held-out predictions of the two letter-count naive Bayes versions, and the class list.
 
-    Two versions read the first 4 and 12 letters. Scores are rounded to six decimals before the
-    arg-max, so predictions are stable across engines.
+    Documents are split per language (MD5 order of ``'42:<doc_id>'``, 80% train). The versions
+    read the first 4 and 12 letters. Scores are rounded to six decimals before the arg-max, so
+    predictions are stable across engines. Documents without a language take no part.
     """
     docs = read_table(spark, tables, "documents").filter(F.col("lang").isNotNull()).select(
         F.col("doc_id").cast("string").alias("item_id"), F.col("lang").alias("label"), "text"
@@ -128,10 +129,34 @@ def language_classifier_report(spark: SparkSession, tables: str) -> DataFrame:
     scored = models.with_argmax(models.score_naive_bayes(test, model, by=["version"], decimals=6))
     preds = scored.select(F.col("version").alias("model"), "item_id", F.col("label").alias("true_label"),
                           "predicted_label")
-    classes = train.select("label").distinct()
+    return preds, train.select("label").distinct()
+
+
+def language_classifier_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Split documents by language, fit letter-count naive Bayes, report held-out metrics."""
+    preds, classes = language_predictions(spark, tables)
     report = metrics.class_report(preds, classes)
     acc = metrics.accuracy(preds).select("model", "accuracy")
     return report.join(acc, "model").select(
         F.col("model").alias("version"), F.col("label").alias("lang"), "precision", "recall", "f1", "support",
         "accuracy",
     )
+
+
+def language_confusions(spark: SparkSession, tables: str) -> DataFrame:
+    """Every directed (true, predicted) language error pair per version, ranked by count.
+
+    Shows which languages the short-prefix model confuses and which the longer one resolves.
+    """
+    preds, _ = language_predictions(spark, tables)
+    pairs = errors.misclassified(preds).groupBy("model", "true_label", "predicted_label").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    order = Window.partitionBy("model").orderBy(F.col("n").desc(), "true_label", "predicted_label")
+    return pairs.select(
+        F.col("model").alias("version"),
+        F.row_number().over(order).cast("int").alias("rank"),
+        F.col("true_label").alias("true_lang"),
+        F.col("predicted_label").alias("predicted_lang"),
+        "n",
+    )

@@ -49,6 +49,8 @@ CASES = {
     "model_leaderboard": (evaluation.model_leaderboard, ref.MODEL_LEADERBOARD_SQL),
     "validation_metrics": (evaluation.validation_metrics, ref.VALIDATION_METRICS_SQL),
     "language_classifier_report": (training.language_classifier_report, ref.LANGUAGE_CLASSIFIER_REPORT_SQL),
+    "language_confusions": (training.language_confusions, ref.LANGUAGE_CONFUSIONS_SQL),
+    "stale_scoring_calls": (evaluation.stale_scoring_calls, ref.STALE_SCORING_CALLS_SQL),
 }
 
 
