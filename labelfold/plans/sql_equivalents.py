@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, written independently of the Spark plans.
+"""Equivalent SQL (DuckDB dialect) for the reports, written independently of the Spark plans.
 
 Each constant is a complete query over views named after the input tables. The SQL takes the
 straightforward single-machine route (whole-class windows, pairwise AUC) that the Spark plans

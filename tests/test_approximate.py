@@ -7,7 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from labelfold.plans import evaluation, inputs, preparation
-from labelfold.plans.reference_sql import ITEMS_CTE
+from labelfold.plans.sql_equivalents import ITEMS_CTE
 from tests.compare import duckdb_rows
 
 

@@ -1,11 +1,11 @@
-"""Each report equals its reference SQL, run by DuckDB over the same tables."""
+"""Each report equals its equivalent SQL, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from labelfold.plans import evaluation, preparation, training
-from labelfold.plans import reference_sql as ref
+from labelfold.plans import sql_equivalents as ref
 from tests.compare import assert_same_rows, duckdb_rows
 
 CASES = {
@@ -55,7 +55,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, tables, name):
+def test_matches_equivalent_sql(spark, tables, name):
     run, sql = CASES[name]
     got = run(spark, tables).collect()
     assert_same_rows(got, duckdb_rows(tables, sql), name)
