@@ -104,9 +104,10 @@ def roc_auc(ovr: DataFrame) -> DataFrame:
     steps = cumulative_counts(ovr)
     area = steps.groupBy(*KEYS).agg(
         F.sum(F.col("neg") * (F.col("tp") - F.col("pos") / 2.0)).alias("_area"),
+        F.sum("pos").alias("n_pos"),
+        F.sum("neg").alias("n_neg"),
     )
-    totals = class_totals(ovr)
-    return totals.join(area, list(KEYS), "left").select(
+    return area.select(
         *KEYS,
         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0),
                F.col("_area") / (F.col("n_pos").cast("double") * F.col("n_neg"))).alias("auc"),

@@ -16,8 +16,8 @@ from labelfold.operators.ordering import rank_within
 
 
 def requested_labels(catalog: DataFrame) -> DataFrame:
-    """Labels the catalog asks for (``in_scope`` true)."""
-    return catalog.filter(F.col("in_scope")).select("label").distinct()
+    """Labels the catalog asks for (``in_scope`` true), for semi joins (repeats do no harm)."""
+    return catalog.filter(F.col("in_scope")).select("label")
 
 
 def _provably_small(df: DataFrame) -> bool:

@@ -30,29 +30,30 @@ def pair_counts(predictions: DataFrame) -> DataFrame:
     return predictions.groupBy("model", "true_label", "predicted_label").agg(F.count(F.lit(1)).alias("n"))
 
 
-def _model_class_grid(models: DataFrame, classes: DataFrame, label_col: str = "label") -> DataFrame:
-    """Every (model, class) with the class position, expanded from the class array."""
-    return models.select("model", F.posexplode(class_array(classes)).alias("label_idx", label_col))
-
-
 def confusion_matrix(predictions: DataFrame, classes: DataFrame) -> DataFrame:
     """Dense K x K counts per model over the class list, zero cells included.
 
-    Predictions whose predicted label is outside the class list fall in no cell.
+    Pair counts are gathered into one map per model (bounded by K x K' cells) and the grid is
+    expanded from the class array, so the plan is a single chain without joins. Predictions
+    whose predicted label is outside the class list fall in no cell.
     """
-    pairs = pair_counts(predictions)
-    models = pairs.select("model").distinct()
+    cells = pair_counts(predictions).groupBy("model").agg(
+        F.map_from_entries(
+            F.collect_list(F.struct(F.struct("true_label", "predicted_label"), F.col("n")))
+        ).alias("_cells")
+    )
     arr = class_array(classes)
-    grid = models.select("model", F.posexplode(arr).alias("true_idx", "true_label")).select(
+    grid = cells.select("model", "_cells", F.posexplode(arr).alias("true_idx", "true_label")).select(
         "*", F.posexplode(arr).alias("predicted_idx", "predicted_label")
     )
-    return grid.join(pairs, ["model", "true_label", "predicted_label"], "left").select(
+    cell = F.try_element_at(F.col("_cells"), F.struct(F.col("true_label"), F.col("predicted_label")))
+    return grid.select(
         "model",
         "true_label",
         "predicted_label",
         F.col("true_idx").cast("int"),
         F.col("predicted_idx").cast("int"),
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        F.coalesce(cell, F.lit(0)).cast("long").alias("n"),
     )
 
 
@@ -74,20 +75,37 @@ def class_report(predictions: DataFrame, classes: DataFrame) -> DataFrame:
     """Per model and class of the list: precision, recall, F1, support, tp, fp, fn.
 
     Built from the unfiltered pair counts, so a prediction outside the class list still counts
-    as a miss of its true class. Undefined ratios are 0.0.
+    as a miss of its true class. Each pair adds its count to its true label's row sum and its
+    predicted label's column sum; the per-label sums are gathered into one map per model and
+    read for every class of the list. Undefined ratios are 0.0.
     """
     pairs = pair_counts(predictions)
-    rows = pairs.groupBy("model", F.col("true_label").alias("label")).agg(
-        F.sum("n").alias("_row"),
-        F.sum(F.when(F.col("true_label") == F.col("predicted_label"), F.col("n"))).alias("_diag"),
-    )
-    cols = pairs.groupBy("model", F.col("predicted_label").alias("label")).agg(F.sum("n").alias("_col"))
-    grid = _model_class_grid(pairs.select("model").distinct(), classes)
-    joined = grid.join(rows, ["model", "label"], "left").join(cols, ["model", "label"], "left")
-    tp = F.coalesce(F.col("_diag"), F.lit(0)).cast("long")
-    fn = (F.coalesce(F.col("_row"), F.lit(0)) - tp).cast("long")
-    fp = (F.coalesce(F.col("_col"), F.lit(0)) - tp).cast("long")
-    out = joined.select("model", "label", "label_idx", tp.alias("tp"), fp.alias("fp"), fn.alias("fn"))
+    roles = F.array(
+        F.struct(
+            F.col("true_label").alias("label"),
+            F.col("n").alias("row"),
+            F.lit(0).cast("long").alias("col"),
+            F.when(F.col("true_label") == F.col("predicted_label"), F.col("n")).otherwise(F.lit(0)).cast("long").alias("diag"),
+        ),
+        F.struct(
+            F.col("predicted_label").alias("label"),
+            F.lit(0).cast("long").alias("row"),
+            F.col("n").alias("col"),
+            F.lit(0).cast("long").alias("diag"),
+        ),
+    )
+    per_label = pairs.select("model", F.explode(roles).alias("e")).groupBy("model", F.col("e.label").alias("label")).agg(
+        F.sum("e.row").alias("row"), F.sum("e.col").alias("col"), F.sum("e.diag").alias("diag")
+    )
+    per_model = per_label.groupBy("model").agg(
+        F.map_from_entries(F.collect_list(F.struct("label", F.struct("row", "col", "diag")))).alias("_sums")
+    )
+    grid = per_model.select("model", "_sums", F.explode(class_array(classes)).alias("label"))
+    sums = F.try_element_at(F.col("_sums"), F.col("label"))
+    tp = F.coalesce(sums["diag"], F.lit(0)).cast("long")
+    fn = (F.coalesce(sums["row"], F.lit(0)) - tp).cast("long")
+    fp = (F.coalesce(sums["col"], F.lit(0)) - tp).cast("long")
+    out = grid.select("model", "label", tp.alias("tp"), fp.alias("fp"), fn.alias("fn"))
     return out.select(
         "model",
         "label",
