@@ -78,7 +78,7 @@ def roc_curve(ovr: DataFrame) -> DataFrame:
     collinear = (F.col("next_pos") == F.col("pos")) & (F.col("next_neg") == F.col("neg"))
     kept = steps.filter(~(interior & collinear)).select(*KEYS, "score", "tp", "fp", "_piece")
     numbered = rank_within(kept, list(KEYS), [F.col("score").desc()], rank_col="point", piece=F.col("_piece"))
-    totals = class_totals(ovr)
+    totals = steps.groupBy(*KEYS).agg(F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"))
     origin = totals.select(*KEYS, F.lit(0).alias("point"), F.lit(None).cast("double").alias("threshold"),
                            F.lit(0).cast("long").alias("fp"), F.lit(0).cast("long").alias("tp"))
     points = numbered.select(*KEYS, "point", F.col("score").alias("threshold"), "fp", "tp")

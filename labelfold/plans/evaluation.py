@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from labelfold.operators import compare, curves, errors, metrics, scoring
 from labelfold.plans import inputs
+from labelfold.settings import materialize
 
 BASE_MODEL = "quick-01"
 NEW_MODEL = "advanced-02"
@@ -94,8 +95,8 @@ def approx_confidence_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def evaluation_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Nested per-model summary: accuracy, macro AUC and per-class metrics."""
-    preds = inputs.test_predictions(spark, tables)
-    cls = inputs.classes(spark, tables)
+    preds = materialize(inputs.test_predictions(spark, tables))
+    cls = materialize(inputs.classes(spark, tables))
     aucs = curves.roc_auc(curves.one_vs_rest(preds, cls))
     return metrics.evaluation_summary(
         metrics.accuracy(preds), metrics.class_report(preds, cls), aucs, curves.macro_auc(aucs)
@@ -104,8 +105,8 @@ def evaluation_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, tables: str) -> DataFrame:
     """Every model version with accuracy, macro F1 and macro AUC, ranked by accuracy."""
-    preds = inputs.test_predictions(spark, tables)
-    cls = inputs.classes(spark, tables)
+    preds = materialize(inputs.test_predictions(spark, tables))
+    cls = materialize(inputs.classes(spark, tables))
     return metrics.model_leaderboard(
         inputs.versions(spark, tables),
         metrics.accuracy(preds),

@@ -31,3 +31,13 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared root for one run of a job's written outputs."""
     return f"{shared_root(spark)}/labelfold/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Compute ``df`` once into a reliable checkpoint in the shared folder and return it.
+
+    For small intermediate results read by several branches of one plan: each branch then
+    reads the checkpoint instead of recomputing the chain, and a lost executor re-reads it.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
