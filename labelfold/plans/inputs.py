@@ -56,9 +56,10 @@ def split(spark: SparkSession, tables: str, seed: int = SEED, ratio: float = RAT
 
 
 def classes(spark: SparkSession, tables: str) -> DataFrame:
-    """The class list C with ``label_idx`` and display names."""
-    chosen = selected(spark, tables).select("label")
-    return dataset.class_index(chosen, catalog(spark, tables))
+    """The class list C with ``label_idx`` and display names (labels of the selected items)."""
+    cat = catalog(spark, tables)
+    chosen = dataset.requested_items(items(spark, tables).select("label"), cat)
+    return dataset.class_index(chosen, cat)
 
 
 def clean(spark: SparkSession, tables: str) -> DataFrame:
