@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from labelfold.operators import dataset, errors, features, metrics, models, text
 from labelfold.plans import inputs
-from labelfold.settings import run_folder
+from labelfold.settings import materialize, run_folder
 from labelfold.sources.tables import read_table
 
 # Regularisation strengths compared by the bounded search of a retraining run.
@@ -123,6 +123,9 @@ def language_predictions(spark: SparkSession, tables: str) -> tuple[DataFrame, D
         F.when(F.col("chars") == LANGUAGE_VERSIONS[0][1], text.letter_counts(F.col("text"), LANGUAGE_VERSIONS[0][1]))
         .otherwise(text.letter_counts(F.col("text"), LANGUAGE_VERSIONS[1][1])),
     ).drop("text")
+    # Ids, labels and 26 counts per document and version: small, and read by the fit and the
+    # scoring branch, so it is computed once.
+    counted = materialize(counted)
     train = counted.filter(F.col("split") == "train")
     model = models.fit_naive_bayes(train, len(text.LETTERS), by=["version"])
     test = counted.filter(F.col("split") == "test")
