@@ -44,14 +44,6 @@ def score_counts(ovr: DataFrame) -> DataFrame:
     )
 
 
-def class_totals(ovr: DataFrame) -> DataFrame:
-    """Positive and negative counts per (model, label): P and N."""
-    return ovr.groupBy("model", "label").agg(
-        F.count_if(F.col("is_positive")).alias("n_pos"),
-        F.count_if(~F.col("is_positive")).alias("n_neg"),
-    )
-
-
 def cumulative_counts(ovr: DataFrame, keep_piece: str | None = None) -> DataFrame:
     """Per distinct score, descending: ``tp``, ``fp`` counted at score >= s, plus the next step."""
     counts = score_counts(ovr)

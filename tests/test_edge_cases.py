@@ -8,9 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from labelfold.operators.scoring import clean_scorer_responses
+from labelfold.operators.scoring import INVALID_REASONS, clean_scorer_responses
 from labelfold.plans import evaluation, preparation, training
-from labelfold.sources.files import scan_labeled_files, scan_rejects
+from labelfold.sources.files import REJECT_REASONS, filter_extensions, scan_labeled_files, scan_rejects
 
 ROOT = "file:/mnt/poses/raw/"
 
@@ -28,6 +28,10 @@ def test_scan_rules(spark):
     items = {r["item_id"] for r in scan_labeled_files(df, ROOT).collect()}
     assert items == {"a b/x.JPG", "v.st ii/x.JPG", "A B/x.jpeg"}
     reasons = {r["path"][len(ROOT):]: (r["reason"], r["label"]) for r in scan_rejects(df, ROOT).collect()}
+    assert {reason for reason, _ in reasons.values()} == set(REJECT_REASONS)
+    names = df.withColumn("name", F.substring_index("path", "/", -1))
+    kept = {r["name"] for r in filter_extensions(names).collect()}
+    assert kept == {"x.JPG", "z.jpg", "root.jpg", "_u.jpg", ".h.jpg", "e.png", "x.jpeg"}
     assert reasons == {
         "a b/notes.txt": ("wrong_extension", "a b"),
         "a b/sub/z.jpg": ("nested", "a b"),
@@ -64,6 +68,7 @@ def test_invalid_and_failed_calls(spark):
     assert (got["a/2.jpg"]["status"], got["a/2.jpg"]["error"]) == ("invalid", "bad_probability")
     assert (got["a/3.jpg"]["status"], got["a/3.jpg"]["error"]) == ("invalid", "repeated_tag")
     assert (got["a/4.jpg"]["status"], got["a/4.jpg"]["error"]) == ("invalid", "empty")
+    assert {r["error"] for r in got.values() if r["status"] == "invalid"} == set(INVALID_REASONS)
     assert (got["a/5.jpg"]["status"], got["a/5.jpg"]["error"]) == ("failed", "429 Too Many Requests")
 
 
