@@ -78,3 +78,30 @@ def approx_distinct_contents(items: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("content", rsd).alias("_est"),
     )
     return agg.select("label", "n_items", F.least(F.col("_est"), F.col("n_items")).alias("approx_distinct"))
+
+
+def leakage_effect(predictions: DataFrame, leaked: DataFrame) -> DataFrame:
+    """Per model: test accuracy overall, on leaked items and on the clean remainder.
+
+    ``leaked`` lists test ``item_id``s whose bytes also occur among training items (from
+    :func:`cross_split_leakage`). A gap between the two accuracies shows how much duplicated
+    bytes inflate the test metrics. Accuracies are null for an empty part.
+    """
+    flagged = predictions.join(leaked.select("item_id").withColumn("_leaked", F.lit(True)), "item_id", "left")
+    is_leaked = F.coalesce(F.col("_leaked"), F.lit(False))
+    right = F.col("predicted_label") == F.col("true_label")
+    agg = flagged.groupBy("model").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(right).alias("_right"),
+        F.count_if(is_leaked).alias("n_leaked"),
+        F.count_if(is_leaked & right).alias("_leaked_right"),
+    )
+    n_clean = F.col("n") - F.col("n_leaked")
+    return agg.select(
+        "model",
+        "n",
+        (F.col("_right") / F.col("n")).alias("accuracy"),
+        "n_leaked",
+        F.try_divide(F.col("_leaked_right").cast("double"), F.col("n_leaked")).alias("accuracy_leaked"),
+        F.try_divide((F.col("_right") - F.col("_leaked_right")).cast("double"), n_clean).alias("accuracy_clean"),
+    )

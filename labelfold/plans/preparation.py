@@ -87,6 +87,11 @@ def cross_split_leakage(spark: SparkSession, tables: str) -> DataFrame:
     return dedup.cross_split_leakage(split.join(hashed, "path"))
 
 
+def leakage_effect(spark: SparkSession, tables: str) -> DataFrame:
+    """Per model, test accuracy on items leaked from training bytes versus the clean rest."""
+    return dedup.leakage_effect(inputs.test_predictions(spark, tables), cross_split_leakage(spark, tables))
+
+
 def approx_distinct_contents(spark: SparkSession, tables: str) -> DataFrame:
     """Estimated distinct images per class folder."""
     return dedup.approx_distinct_contents(inputs.items(spark, tables).select("label", "content"))

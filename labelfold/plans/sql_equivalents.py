@@ -586,3 +586,18 @@ SELECT c.model, v.model IS NOT NULL AS known_version, v.trained_at, count(*) AS
        min(c.requested_at) AS first_requested_at
 FROM calls c LEFT JOIN model_versions v USING (model)
 GROUP BY c.model, v.model, v.trained_at"""
+
+LEAKAGE_EFFECT_SQL = PRELUDE + """,
+hashed AS (SELECT item_id, split, sha256(content) AS h FROM split),
+leaked AS (
+  SELECT DISTINCT t.item_id FROM hashed t JOIN hashed tr ON t.h = tr.h
+  WHERE t.split = 'test' AND tr.split = 'train'
+),
+flagged AS (
+  SELECT x.*, x.item_id IN (SELECT item_id FROM leaked) AS is_leaked, x.predicted_label = x.true_label AS ok
+  FROM test x
+)
+SELECT model, count(*) AS n, avg(ok::INTEGER::DOUBLE) AS accuracy, count(*) FILTER (WHERE is_leaked) AS n_leaked,
+       avg(ok::INTEGER::DOUBLE) FILTER (WHERE is_leaked) AS accuracy_leaked,
+       avg(ok::INTEGER::DOUBLE) FILTER (WHERE NOT is_leaked) AS accuracy_clean
+FROM flagged GROUP BY model"""

@@ -51,6 +51,7 @@ CASES = {
     "language_classifier_report": (training.language_classifier_report, ref.LANGUAGE_CLASSIFIER_REPORT_SQL),
     "language_confusions": (training.language_confusions, ref.LANGUAGE_CONFUSIONS_SQL),
     "stale_scoring_calls": (evaluation.stale_scoring_calls, ref.STALE_SCORING_CALLS_SQL),
+    "leakage_effect": (preparation.leakage_effect, ref.LEAKAGE_EFFECT_SQL),
 }
 
 
