@@ -7,15 +7,22 @@ from pyspark.sql import functions as F
 
 from labelfold.operators import compare, curves, errors, metrics, scoring
 from labelfold.plans import inputs
-from labelfold.settings import materialize
+from labelfold.settings import materialize, run_folder
 
 BASE_MODEL = "quick-01"
 NEW_MODEL = "advanced-02"
 
 
-def clean_scorer_responses(spark: SparkSession, tables: str) -> DataFrame:
-    """One outcome per model and image, failed and malformed calls set aside with a reason."""
-    return inputs.clean(spark, tables)
+def clean_scorer_responses(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """One outcome per model and image, failed and malformed calls set aside with a reason.
+
+    Outcomes that are not valid are also written to ``<output>/quarantine`` with their status
+    and reason; the outcomes are computed once for both.
+    """
+    out = output or run_folder(spark, "clean_scorer_responses")
+    clean = materialize(inputs.clean(spark, tables))
+    clean.filter(F.col("status") != scoring.VALID).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return clean
 
 
 def top_prediction(spark: SparkSession, tables: str) -> DataFrame:

@@ -28,10 +28,17 @@ def decoded_features(spark: SparkSession, tables: str) -> DataFrame:
     return features.decode_features(_split_items_with_content(spark, tables))
 
 
-def image_features(spark: SparkSession, tables: str) -> DataFrame:
-    """2 x 2 pooled colour features of each decodable selected item, with its split."""
-    feats = features.image_features(_split_items_with_content(spark, tables))
-    return feats.select("item_id", "label", "split", "height", "width", "features")
+def image_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """2 x 2 pooled colour features of each decodable selected item, with its split.
+
+    Images are decoded once (the result is checkpointed); items whose bytes do not decode are
+    counted per class and written to ``<output>/decode_failures``.
+    """
+    out = output or run_folder(spark, "image_features")
+    decoded = materialize(features.decode_features(_split_items_with_content(spark, tables)))
+    failed = decoded.filter(~F.col("decoded")).groupBy("label").agg(F.count(F.lit(1)).alias("n_failed"))
+    failed.write.mode("overwrite").parquet(f"{out}/decode_failures")
+    return decoded.filter(F.col("decoded")).select("item_id", "label", "split", "height", "width", "features")
 
 
 def decode_failure_report(spark: SparkSession, tables: str) -> DataFrame:
