@@ -187,3 +187,28 @@ def apply_split(items: DataFrame, thresholds: DataFrame, seed: int = 42) -> Data
     joined = items.join(broadcast_if_small(thresholds), "label", "left")
     is_train = F.col("threshold").isNotNull() & (key <= F.col("threshold"))
     return joined.withColumn("split", F.when(is_train, "train").otherwise("test")).drop("threshold")
+
+
+def split_drift(selected: DataFrame, seed: int = 42, ratio: float = 0.8, other_seed: int = 7,
+                other_ratio: float = 0.7) -> DataFrame:
+    """Per class: items whose split changes under another seed, and under another ratio.
+
+    Shows how much a published split depends on its seed and ratio. Both alternative splits
+    are exact per-class cuts of their own seeded orders; items are compared by ``item_id``.
+    """
+    base = stratified_split(selected.select("item_id", "label"), ratio, seed).select(
+        "item_id", "label", F.col("split").alias("_base"), "rank", "n_class_items"
+    )
+    by_seed = stratified_split(selected.select("item_id", "label"), ratio, other_seed).select(
+        "item_id", F.col("split").alias("_other_seed")
+    )
+    other_cut = F.floor(F.col("n_class_items").cast("double") * F.lit(float(other_ratio)))
+    joined = base.join(by_seed, "item_id").withColumn(
+        "_other_ratio", F.when(F.col("rank") <= other_cut, "train").otherwise("test")
+    )
+    return joined.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.count_if(F.col("_base") == "train").alias("n_train"),
+        F.count_if(F.col("_base") != F.col("_other_seed")).alias("n_moved_by_seed"),
+        F.count_if(F.col("_base") != F.col("_other_ratio")).alias("n_moved_by_ratio"),
+    )

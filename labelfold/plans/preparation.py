@@ -50,6 +50,12 @@ def stratified_split(spark: SparkSession, tables: str) -> DataFrame:
     return inputs.split(spark, tables).select("item_id", "label", "path", "split")
 
 
+def split_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Per class, items that change split under seed 7 or under ratio 0.7 instead of 42 and 0.8."""
+    chosen = dataset.requested_items(inputs.items(spark, tables), inputs.catalog(spark, tables))
+    return dataset.split_drift(chosen.select("item_id", "label"), inputs.SEED, inputs.RATIO)
+
+
 def split_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per-class split totals with a grand-total row."""
     return dataset.split_summary(inputs.split(spark, tables), inputs.catalog(spark, tables))

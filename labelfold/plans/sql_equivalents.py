@@ -601,3 +601,17 @@ SELECT model, count(*) AS n, avg(ok::INTEGER::DOUBLE) AS accuracy, count(*) FILT
        avg(ok::INTEGER::DOUBLE) FILTER (WHERE is_leaked) AS accuracy_leaked,
        avg(ok::INTEGER::DOUBLE) FILTER (WHERE NOT is_leaked) AS accuracy_clean
 FROM flagged GROUP BY model"""
+
+SPLIT_DRIFT_SQL = "WITH " + ITEMS_CTE.strip() + """,
+other AS (
+  SELECT item_id,
+         CASE WHEN row_number() OVER (PARTITION BY label ORDER BY md5('7:' || item_id), item_id)
+                   <= floor(n_class_items::DOUBLE * 0.8::DOUBLE) THEN 'train' ELSE 'test' END AS other_seed
+  FROM selected
+)
+SELECT s.label, count(*) AS n_items, count(*) FILTER (WHERE s.split = 'train') AS n_train,
+       count(*) FILTER (WHERE s.split <> o.other_seed) AS n_moved_by_seed,
+       count(*) FILTER (WHERE s.split <> CASE WHEN s.rank <= floor(s.n_class_items::DOUBLE * 0.7::DOUBLE)
+                                              THEN 'train' ELSE 'test' END) AS n_moved_by_ratio
+FROM split s JOIN other o USING (item_id)
+GROUP BY s.label"""

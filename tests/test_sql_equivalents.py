@@ -52,6 +52,7 @@ CASES = {
     "language_confusions": (training.language_confusions, ref.LANGUAGE_CONFUSIONS_SQL),
     "stale_scoring_calls": (evaluation.stale_scoring_calls, ref.STALE_SCORING_CALLS_SQL),
     "leakage_effect": (preparation.leakage_effect, ref.LEAKAGE_EFFECT_SQL),
+    "split_drift": (preparation.split_drift, ref.SPLIT_DRIFT_SQL),
 }
 
 
