@@ -71,3 +71,33 @@ def confidence_quantiles(predictions: DataFrame, accuracy: int = 10_000) -> Data
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("confidence", [0.5, 0.9], accuracy).alias("_q"),
     ).select("model", "true_label", "correct", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
+
+
+def calibration_report(predictions: DataFrame, bins: int = 10) -> DataFrame:
+    """Reliability of confidences per model: accuracy and mean confidence per confidence bin.
+
+    Bin ``b`` holds confidences in ``[b/bins, (b+1)/bins)``, the last bin including 1.0. ``ece``
+    (expected calibration error, repeated on each of a model's rows) is the share-weighted mean
+    of ``|accuracy - mean_confidence|`` over the model's bins. Both aggregations are map-side.
+    """
+    binned = predictions.withColumn(
+        "bin", F.least(F.floor(F.col("confidence") * bins), F.lit(bins - 1)).cast("int")
+    )
+    per_bin = binned.groupBy("model", "bin").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg((F.col("predicted_label") == F.col("true_label")).cast("double")).alias("accuracy"),
+        F.avg("confidence").alias("mean_confidence"),
+    )
+    per_model = per_bin.groupBy("model").agg(
+        (F.sum(F.col("n") * F.abs(F.col("accuracy") - F.col("mean_confidence"))) / F.sum("n")).alias("ece")
+    )
+    return per_bin.join(per_model, "model").select(
+        "model",
+        "bin",
+        (F.col("bin") / F.lit(float(bins))).alias("lower"),
+        ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"),
+        "n",
+        "accuracy",
+        "mean_confidence",
+        "ece",
+    )

@@ -100,6 +100,11 @@ def approx_confidence_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return errors.confidence_quantiles(inputs.test_predictions(spark, tables))
 
 
+def calibration_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Accuracy against mean confidence per confidence bin, and the calibration error, per model."""
+    return errors.calibration_report(inputs.test_predictions(spark, tables))
+
+
 def evaluation_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Nested per-model summary: accuracy, macro AUC and per-class metrics."""
     preds = materialize(inputs.test_predictions(spark, tables))

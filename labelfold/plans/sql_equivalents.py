@@ -615,3 +615,18 @@ SELECT s.label, count(*) AS n_items, count(*) FILTER (WHERE s.split = 'train') A
                                               THEN 'train' ELSE 'test' END) AS n_moved_by_ratio
 FROM split s JOIN other o USING (item_id)
 GROUP BY s.label"""
+
+CALIBRATION_REPORT_SQL = PRELUDE + """,
+binned AS (
+  SELECT model, least(floor(confidence * 10), 9)::INTEGER AS bin, confidence,
+         (predicted_label = true_label)::INTEGER::DOUBLE AS ok
+  FROM test
+),
+per_bin AS (
+  SELECT model, bin, count(*) AS n, avg(ok) AS accuracy, avg(confidence) AS mean_confidence FROM binned GROUP BY 1, 2
+),
+per_model AS (
+  SELECT model, sum(n * abs(accuracy - mean_confidence)) / sum(n) AS ece FROM per_bin GROUP BY 1
+)
+SELECT b.model, b.bin, b.bin / 10.0 AS lower, (b.bin + 1) / 10.0 AS upper, b.n, b.accuracy, b.mean_confidence, m.ece
+FROM per_bin b JOIN per_model m USING (model)"""

@@ -53,6 +53,7 @@ CASES = {
     "stale_scoring_calls": (evaluation.stale_scoring_calls, ref.STALE_SCORING_CALLS_SQL),
     "leakage_effect": (preparation.leakage_effect, ref.LEAKAGE_EFFECT_SQL),
     "split_drift": (preparation.split_drift, ref.SPLIT_DRIFT_SQL),
+    "calibration_report": (evaluation.calibration_report, ref.CALIBRATION_REPORT_SQL),
 }
 
 
