@@ -88,3 +88,26 @@ def prediction_flips(predictions: DataFrame, base: str, new: str) -> DataFrame:
         "item_id", "true_label", "predicted_base", "predicted_new", "confidence_base", "confidence_new",
         kind.alias("kind"),
     )
+
+
+def confusion_drift(versions: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per retrained version and directed error pair: errors of its base, of itself, and the change.
+
+    Pairs come from both sides (full outer match), so confusions the retraining fixed and ones
+    it introduced both appear; a missing side counts 0. Error pairs are aggregated per model
+    first (at most K x K' rows each), so only small tables are joined.
+    """
+    errors = predictions.filter(F.col("predicted_label") != F.col("true_label"))
+    pairs = errors.groupBy("model", "true_label", "predicted_label").agg(F.count(F.lit(1)).alias("n"))
+    links = versions.filter(F.col("base_model").isNotNull()).select("model", "base_model")
+    new_side = links.join(pairs.withColumnRenamed("n", "n_new"), "model")
+    base_side = links.join(
+        pairs.withColumnRenamed("model", "base_model").withColumnRenamed("n", "n_base"), "base_model"
+    )
+    joined = new_side.join(base_side, ["model", "base_model", "true_label", "predicted_label"], "full")
+    n_base = F.coalesce(F.col("n_base"), F.lit(0)).cast("long")
+    n_new = F.coalesce(F.col("n_new"), F.lit(0)).cast("long")
+    return joined.select(
+        "model", "base_model", "true_label", "predicted_label",
+        n_base.alias("n_base"), n_new.alias("n_new"), (n_new - n_base).alias("delta"),
+    )

@@ -171,6 +171,11 @@ def compare_with_base_models(spark: SparkSession, tables: str) -> DataFrame:
     return compare.compare_with_base_models(inputs.versions(spark, tables), class_report(spark, tables))
 
 
+def confusion_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Per retrained version, how each directed error pair's count changed from its base version."""
+    return compare.confusion_drift(inputs.versions(spark, tables), inputs.test_predictions(spark, tables))
+
+
 def prediction_flips(spark: SparkSession, tables: str) -> DataFrame:
     """Test items fixed, broken or changed by the new version."""
     return compare.prediction_flips(inputs.test_predictions(spark, tables), BASE_MODEL, NEW_MODEL)

@@ -630,3 +630,17 @@ per_model AS (
 )
 SELECT b.model, b.bin, b.bin / 10.0 AS lower, (b.bin + 1) / 10.0 AS upper, b.n, b.accuracy, b.mean_confidence, m.ece
 FROM per_bin b JOIN per_model m USING (model)"""
+
+CONFUSION_DRIFT_SQL = PRELUDE + """,
+pairs AS (
+  SELECT model, true_label, predicted_label, count(*) AS n FROM test
+  WHERE predicted_label <> true_label GROUP BY 1, 2, 3
+),
+links AS (SELECT model, base_model FROM model_versions WHERE base_model IS NOT NULL),
+new_side AS (SELECT l.model, l.base_model, p.true_label, p.predicted_label, p.n FROM links l JOIN pairs p ON p.model = l.model),
+base_side AS (SELECT l.model, l.base_model, p.true_label, p.predicted_label, p.n FROM links l JOIN pairs p ON p.model = l.base_model)
+SELECT coalesce(n.model, b.model) AS model, coalesce(n.base_model, b.base_model) AS base_model,
+       coalesce(n.true_label, b.true_label) AS true_label, coalesce(n.predicted_label, b.predicted_label) AS predicted_label,
+       coalesce(b.n, 0) AS n_base, coalesce(n.n, 0) AS n_new, coalesce(n.n, 0) - coalesce(b.n, 0) AS delta
+FROM new_side n FULL OUTER JOIN base_side b
+  ON n.model = b.model AND n.true_label = b.true_label AND n.predicted_label = b.predicted_label"""

@@ -54,6 +54,7 @@ CASES = {
     "leakage_effect": (preparation.leakage_effect, ref.LEAKAGE_EFFECT_SQL),
     "split_drift": (preparation.split_drift, ref.SPLIT_DRIFT_SQL),
     "calibration_report": (evaluation.calibration_report, ref.CALIBRATION_REPORT_SQL),
+    "confusion_drift": (evaluation.confusion_drift, ref.CONFUSION_DRIFT_SQL),
 }
 
 
