@@ -16,15 +16,20 @@ def piece_count(spark: SparkSession) -> int:
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The folder that driver and executors share for intermediate tables and checkpoints.
 
-    On a cluster the setting points at shared storage. Only when it is unset (a local session,
-    as in tests) does this create a private folder and register it as the checkpoint folder.
+    It is the folder named by ``spark.checkpoint.dir``, else the one set on the Spark context. A
+    local session without either gets a temporary folder of its own. On a cluster there is no
+    such fallback, since executors would not see each other's files.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="labelfold-")
-        spark.sparkContext.setCheckpointDir(root)
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
