@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelfold.llm.storage import saved
+from labelfold.llm.text_arrays import text_slices
 from labelfold.llm.tokens import text_encoder
 from labelfold.operators.ordering import running_totals
 
@@ -29,7 +30,6 @@ SEQUENCE_TOKENS = 2048
 # Lengths are rounded up to a multiple of this to keep the linear program small.
 LENGTH_STEP = 8
 RANKING_PIECES = 1 << 8
-_ENCODE_CHARACTERS = 4 << 20
 _MAX_COLUMNS = 5000
 
 Pattern = tuple[tuple[int, int], ...]  # (length class, how many), longest first
@@ -137,24 +137,28 @@ def token_pieces(
     def cut(batches):
         encoder, number = text_encoder(vocabulary), TaskContext.get().partitionId() << 36
         for batch in batches:
-            ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            first = 0
-            while first < len(texts):
-                last, held = first, 0
-                while last < len(texts) and held < _ENCODE_CHARACTERS:
-                    held += len(texts[last] or "")
-                    last += 1
-                rows = []
-                for doc_id, tokens in zip(ids[first:last], encoder.encode(texts[first:last], end_id)):
-                    for start in range(0, len(tokens), capacity):
-                        part = tokens[start : start + capacity]
-                        row = (number, doc_id, start, len(part), len(tokens), zlib.crc32(part.tobytes()))
-                        rows.append((*row, part.astype(np.int32)) if with_ids else row)
-                        number += 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(values, type=field.type) for values, field in zip(zip(*rows), schema)], schema=schema
-                )
-                first = last
+            for part in text_slices(batch.column(1)):
+                tokens, begins = encoder.encode(part, end_id)
+                counts = np.diff(begins)
+                pieces = -(-counts // capacity)
+                owner = np.repeat(np.arange(part.rows), pieces)
+                start = (np.arange(len(owner)) - (np.cumsum(pieces) - pieces)[owner]) * capacity if len(owner) else owner
+                length = np.minimum(counts[owner] - start, capacity)
+                first = begins[owner] + start
+                checksums = [zlib.crc32(tokens[a:b]) for a, b in zip(first.tolist(), (first + length).tolist())]
+                columns = [
+                    pa.array(number + np.arange(len(owner))),
+                    batch.column(0).take(pa.array(owner + part.first)),
+                    pa.array(start),
+                    pa.array(length),
+                    pa.array(counts[owner]),
+                    pa.array(checksums, pa.int64()),
+                ]
+                if with_ids:  # the pieces lie one after another in the slice's ids
+                    offsets = pa.array(np.append(first, len(tokens)).astype(np.int32))
+                    columns.append(pa.ListArray.from_arrays(offsets, pa.array(tokens.astype(np.int32))))
+                number += len(owner)
+                yield pa.RecordBatch.from_arrays(columns, schema=schema)
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     fields = "piece_id long, doc_id long, start long, length long, doc_tokens long, ids_crc32 long"

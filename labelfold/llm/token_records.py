@@ -28,6 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labelfold.llm.text_arrays import text_slices
 from labelfold.llm.tokens import text_encoder
 from labelfold.settings import piece_count
 
@@ -35,7 +36,8 @@ MANIFEST_SCHEMA = "position int, file string, n_records long, n_ids long"
 _HEAD = struct.Struct("<QI")
 _CHECK = struct.Struct("<I")
 _PAYLOAD = struct.Struct("<BqB")
-_ENCODE_CHARACTERS = 4 << 20
+# Records are handed on in batches of about this many ids.
+_BATCH_IDS = 4 << 20
 
 
 class CorruptRecord(ValueError):
@@ -88,22 +90,6 @@ def read_records_at(file: str, numbers: Sequence[int]) -> Iterator[tuple[int | N
             yield read_record(stream)
 
 
-def _text_groups(batches, slice_characters: int = _ENCODE_CHARACTERS):
-    """Document ids and texts in lists of bounded total length."""
-    for batch in batches:
-        ids, texts, held = [], [], 0
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            text = text.as_py()
-            ids.append(doc_id)
-            texts.append(text)
-            held += len(text or "")
-            if held >= slice_characters:
-                yield ids, texts
-                ids, texts, held = [], [], 0
-        if ids:
-            yield ids, texts
-
-
 def write_token_records(
     docs: DataFrame,
     folder: str,
@@ -127,12 +113,15 @@ def write_token_records(
         system.create_dir(path.rpartition("/")[0], recursive=True)
         encoder, offsets, at, n_ids = text_encoder(vocabulary), [], 0, 0
         with system.open_output_stream(path) as out:
-            for doc_ids, texts in _text_groups(batches):
-                for doc_id, ids in zip(doc_ids, encoder.encode(texts, end_id)):
-                    record = framed(doc_id, ids)
-                    out.write(record)
-                    offsets.append(at)
-                    at += len(record)
+            for batch in batches:
+                for part in text_slices(batch.column(1)):
+                    doc_ids = batch.column(0).slice(part.first, part.rows).to_pylist()
+                    ids, begins = encoder.encode(part, end_id)
+                    for doc_id, begin, end in zip(doc_ids, begins[:-1].tolist(), begins[1:].tolist()):
+                        record = framed(doc_id, ids[begin:end])
+                        out.write(record)
+                        offsets.append(at)
+                        at += len(record)
                     n_ids += len(ids)
         with system.open_output_stream(path + ".index") as out:
             out.write(np.array(offsets, dtype="<u8").tobytes())
@@ -170,7 +159,7 @@ def _over_records(manifest: DataFrame, columns: dict[str, pa.DataType], schema:
                     rows.append(row(record[0], start, record[1]))
                     start += len(record[1])
                     held += len(record[1])
-                    if held >= _ENCODE_CHARACTERS:
+                    if held >= _BATCH_IDS:
                         yield pa.RecordBatch.from_pylist(rows, schema=arrow)
                         rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema=arrow)

@@ -1,30 +1,47 @@
 """Fast exact encoding of whole texts with a ``tokenizers`` vocabulary file.
 
 The supported vocabularies (byte-level BPE and BPE with word ends) never merge across the start of
-a word, that is a run of non-space characters with the one space before it, nor across the end of
-a run of letters. So the ids of a text are the ids of these chunks in order. Corpora repeat their
-words: each worker keeps the ids of the chunks it has met, and only new ones are encoded.
+a word with the one space before it, across a single line feed, or between a letter and a full stop
+or comma. Texts are cut there, on their bytes, and the ids of a text are the ids of its chunks in
+order. Corpora repeat their words: only the distinct chunks of a slice of texts are looked up, and
+each worker keeps the ids of those it has met, so that only new ones go through the tokenizer.
 """
 
 from __future__ import annotations
 
 import functools
-import re
-from collections.abc import Sequence
-from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 
-# Unicode white space, as the tokenizers' own split patterns understand it.
-_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_CHUNK = re.compile(
-    f" ?[A-Za-zÀ-ÖØ-öø-ɏ]+(?=[{_SPACE}.,]|\\Z)"  # Latin letters up to a plain end
-    f"| ?[^{_SPACE}]+"  # any other word
-    f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"  # space, short of the one that belongs to a word
-)
+from labelfold.llm.text_arrays import IS_SPACE, TextSlice
 
 # The remembered chunks are dropped beyond this count, which bounds a worker's memory.
-MAX_REMEMBERED_CHUNKS = 1_000_000
+MAX_REMEMBERED_CHUNKS = 900_000
+
+_IS_LETTER = np.zeros(256, dtype=bool)
+_IS_LETTER[65:91] = _IS_LETTER[97:123] = True
+# First bytes of characters that may be white space beyond ASCII: U+0085, U+00A0, U+1680, U+2000 and up, U+3000.
+_MAYBE_SPACE = np.zeros(256, dtype=bool)
+_MAYBE_SPACE[[0xC2, 0xE1, 0xE2, 0xE3]] = True
+
+
+def chunk_starts(part: TextSlice) -> np.ndarray:
+    """Byte offsets in a slice at which a chunk begins, the starts of its non-empty texts included."""
+    data = np.concatenate([np.full(3, 10, np.uint8), part.data, np.full(1, 10, np.uint8)])
+    here, before, after = data[3:-1], data[2:-2], data[4:]
+    space = IS_SPACE[data]
+    # A single space character between two characters that are certainly none.
+    alone = (
+        space[3:-1] & ~space[2:-2] & ~space[4:] & ~_MAYBE_SPACE[after] & (data[1:-3] != 0xC2) & ~_MAYBE_SPACE[data[:-4]]
+    )
+    accented = (data[1:-3] == 0xC3) & (before != 0x97) & (before != 0xB7)  # letters from U+00C0 to U+00FF
+    stop = ((here == 44) | (here == 46)) & (_IS_LETTER[before] | accented)
+    starts = alone | stop
+    starts[1:] |= (alone & (here != 32))[:-1]
+    inner = part.ends[:-1]
+    starts[inner[inner < len(starts)]] = True
+    return np.flatnonzero(starts)
 
 
 class TextEncoder:
@@ -37,19 +54,40 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True  # their strings are ordinary text here
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._ids: dict[str, bytes] = {}
+        self._ids: dict[bytes, bytes] = {}
 
-    def encode(self, texts: Sequence[str | None], end_id: int | None = None) -> list[np.ndarray]:
-        """Ids of each text as unsigned 32-bit integers, with ``end_id`` appended when given."""
-        end = b"" if end_id is None else int(end_id).to_bytes(4, "little")
-        chunks = [_CHUNK.findall(text) if text else [] for text in texts]
+    def _encoded(self, chunks: list[bytes]) -> list[bytes]:
+        """The ids of each distinct chunk as little-endian 32-bit integers."""
         known = self._ids
         if len(known) > MAX_REMEMBERED_CHUNKS:
             known.clear()
-        new = [c for c in set(chain.from_iterable(chunks)) if c not in known]
-        for chunk, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+        new = [chunk for chunk in chunks if chunk not in known]
+        texts = [chunk.decode() for chunk in new]
+        for chunk, encoding in zip(new, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             known[chunk] = b"".join([i.to_bytes(4, "little") for i in encoding.ids])
-        return [np.frombuffer(b"".join([known[c] for c in text]) + end, dtype="<u4") for text in chunks]
+        return [known[chunk] for chunk in chunks]
+
+    def encode(self, part: TextSlice, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts of a slice (unsigned 32-bit), and where each text's begin (rows + 1).
+
+        ``end_id`` is appended to each text when given.
+        """
+        starts = chunk_starts(part)
+        offsets = np.append(starts, len(part.data)).astype(np.int32)
+        column = pa.Array.from_buffers(
+            pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(part.data))]
+        ).dictionary_encode()
+        encoded = self._encoded(column.dictionary.to_pylist())
+        lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) // 4
+        ids, firsts = np.frombuffer(b"".join(encoded), dtype="<u4"), np.cumsum(lengths) - lengths
+        which = column.indices.to_numpy()
+        counts = lengths[which]
+        before = np.concatenate([[0], np.cumsum(counts)])
+        flat = ids[np.arange(before[-1]) + np.repeat(firsts[which] - before[:-1], counts)]
+        bounds = before[np.searchsorted(starts, part.ends)]
+        if end_id is None:
+            return flat, bounds
+        return np.insert(flat, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
 @functools.lru_cache(maxsize=4)
