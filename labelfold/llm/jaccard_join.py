@@ -4,16 +4,21 @@ A document is the set of its word shingles, and two documents are linked when th
 at most ``1 - 0.75``. Equal sets are joined first and count as one from there on. Then:
 
 1. *Regions.* Nearly all pairs of documents are at distance 1, so distances to a few pivots could not
-   tell them apart. Regions are therefore seeded by MinHash keys: documents within the threshold share
-   one of the 64 keys except with a chance of about 3 in 10^11 at the threshold itself.
-2. *Pivots.* One member of each region is its pivot. Every document goes to the nearest pivot among its
-   regions, as estimated from a one-bit sketch, and their distance is computed exactly. Documents within
-   the threshold of a pivot are in one group with it, and need no comparison among themselves.
-3. *Boundaries.* Regions that still span several groups are joined again, now between groups only. The
-   triangle inequality rules out pairs whose distances to a common pivot differ by more than the
-   threshold, the sketches rule out clearly distant pairs, and the rest is compared exactly.
-
-Large groups of copies thus cost one comparison per member. Links are never collected on the driver.
+   tell them apart. Pivots are therefore found through MinHash keys: documents within the threshold share
+   one of the 64 keys except with a chance of about 3 in 10^11 at the threshold itself. The member of
+   each key with the smallest set id is a pivot, and documents near a common pivot, as estimated from
+   one-bit sketches, make up a region.
+2. *Pivots.* Each document is compared exactly with the nearest of its pivots and with the region's first
+   one. Documents within the threshold of a pivot are in one group with it and need no comparison among
+   themselves. In most regions nothing is left to do.
+3. *Windows.* A region that still has several groups is cut into shells by the distance to its first
+   pivot. By the triangle inequality linked documents lie in the same or in adjoining shells, so each
+   document joins the window of its own shell and of the next one, and windows are compared in blocks,
+   between different groups only.
+4. Documents of different regions that share a key are compared by their sketches, then exactly.
+
+A large group of copies thus costs one or two comparisons per member. Links are never collected on the
+driver.
 """
 
 from __future__ import annotations
@@ -34,6 +39,10 @@ ROWS_PER_KEY = 4
 _HASHES = KEYS * ROWS_PER_KEY
 # Sketches of documents at the threshold differ in 32 of 256 bits, give or take 5.3; this is 8 deviations more.
 MAX_SKETCH_DIFFERENCE = 75
+# Wide enough that linked documents are in the same or in adjoining shells, rounding included.
+SHELL_WIDTH = 1 - MIN_SIMILARITY_PERCENT / 100 + 1e-9
+BLOCK_SETS = 64
+_COLUMNS_AT_ONCE = 1 << 14
 _RANDOM = np.random.default_rng(77)
 _FACTORS = _RANDOM.integers(0, 2**31, _HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 _KEY_FACTORS = _RANDOM.integers(0, 2**63, (KEYS, ROWS_PER_KEY), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -96,10 +105,10 @@ def _difference(left: str, right: str) -> Column:
     return sum((F.bit_count(F.col(f"{left}.{s}").bitwiseXOR(F.col(f"{right}.{s}"))) for s in _SKETCH), F.lit(0))
 
 
-def _distances(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Add to the saved ``pairs`` of set ids (``a``, ``b``) the exact ``shared`` and ``total`` shingle counts."""
-    wanted = pairs.select(F.col("a").alias("set_id")).unionAll(pairs.select("b")).distinct()
-    wanted = saved(nodes.select("set_id", "doc_id").join(small_side(saved(wanted, "compared-sets")), "set_id"), "compared-sets")
+def _shingles_of(wanted: DataFrame, nodes: DataFrame, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The sorted ``shingles`` of every ``set_id`` in ``wanted``, made anew from one of its texts."""
+    wanted = small_side(saved(wanted.distinct(), "compared-sets"))
+    wanted = saved(nodes.select("set_id", "doc_id").join(wanted, "set_id"), "compared-sets")
 
     def rebuild(batches):
         for batch in batches:
@@ -113,12 +122,17 @@ def _distances(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, id_col: str,
                 # A repeated id brings other texts along; only the one that was asked for counts.
                 right = own == batch.column(0).slice(part.first, part.rows).to_numpy()
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(own[right]), pa.array([v for v, r in zip(values, right) if r], pa.binary())], names=["set_id", "shingles"]
+                    [pa.array(own[right]), pa.array([v for v, r in zip(values, right) if r], pa.binary())],
+                    names=["set_id", "shingles"],
                 )
 
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    sets = rows.join(small_side(wanted), "doc_id").select("set_id", "text").mapInArrow(rebuild, "set_id long, shingles binary")
-    sets = saved(sets, "shingle-sets")
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    chosen = rows.join(small_side(wanted), F.col("id").eqNullSafe(F.col("doc_id"))).select("set_id", "text")
+    return saved(chosen.mapInArrow(rebuild, "set_id long, shingles binary"), "shingle-sets")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The exact ``shared`` and ``total`` shingle counts of pairs of set ids (``a``, ``b``)."""
 
     def compare(batches):
         for batch in batches:
@@ -141,6 +155,62 @@ def _distances(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, id_col: str,
     return joined.mapInArrow(compare, "a long, b long, shared long, total long")
 
 
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many elements each set of ``left`` shares with each set of ``right``."""
+    lengths = [len(s) for s in [*left, *right]]
+    values, number, count = np.unique(np.concatenate([*left, *right]), return_inverse=True, return_counts=True)
+    place = np.where(count > 1, np.cumsum(count > 1) - 1, -1)[number]
+    owner, common = np.repeat(np.arange(len(lengths)), lengths)[place >= 0], place[place >= 0]
+    shared = np.zeros((len(left), len(right)), dtype=np.float32)
+    for first in range(0, int((count > 1).sum()), _COLUMNS_AT_ONCE):
+        part = (common >= first) & (common < first + _COLUMNS_AT_ONCE)
+        held = np.zeros((len(lengths), _COLUMNS_AT_ONCE), dtype=np.float32)
+        held[owner[part], common[part] - first] = 1
+        shared += held[: len(left)] @ held[len(left) :].T
+    return shared.astype(np.int64)
+
+
+_ROOT_PAIRS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+
+
+def _links_in_block(rows: pa.Table) -> pa.Table:
+    """Pairs of groups with a link between the two blocks of one window."""
+    window, low, high = (rows.column(c)[0].as_py() for c in ("window", "low", "high"))
+    block, shell, root = (rows.column(c).to_numpy() for c in ("block", "shell", "root"))
+    sets = [np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in rows.column("shingles")]
+    x, y = np.flatnonzero(block == low), np.flatnonzero(block == high)
+    if not len(x) or not len(y) or len(np.unique(root)) < 2:
+        return _ROOT_PAIRS.empty_table()
+    lengths = np.array([len(s) for s in sets])
+    shared = shared_counts([sets[k] for k in x], [sets[k] for k in y])
+    total = lengths[x][:, None] + lengths[y][None, :] - shared
+    linked = (100 * shared >= MIN_SIMILARITY_PERCENT * total) & (root[x][:, None] != root[y][None, :])
+    linked &= np.maximum(shell[x][:, None], shell[y][None, :]) == window
+    i, j = np.nonzero(linked)
+    pairs = np.unique(np.stack([root[x[i]], root[y[j]]], axis=1), axis=0)
+    return pa.table([pairs[:, 0], pairs[:, 1]], schema=_ROOT_PAIRS)
+
+
+def _links_in_regions(inside: DataFrame, sets: DataFrame) -> DataFrame:
+    """Linked groups (``a``, ``b``) within regions.
+
+    ``inside`` has the members of open regions: ``set_id``, ``region``, ``root``, ``shell`` and the region's ``size``.
+    """
+    blocks = F.ceil(F.col("size") / BLOCK_SETS).cast("int")
+    block = F.pmod(F.xxhash64("set_id"), blocks).cast("int")
+    placed = (
+        inside.join(sets, "set_id")
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("window", F.explode(F.array("shell", F.col("shell") + 1)))
+        .select(
+            "region", "window", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+            "block", "shell", "root", "shingles",
+        )
+    )
+    return placed.groupBy("region", "window", "low", "high").applyInArrow(_links_in_block, "a long, b long")
+
+
 def _linked() -> Column:
     return F.lit(100) * F.col("shared") >= F.lit(MIN_SIMILARITY_PERCENT) * F.col("total")
 
@@ -165,58 +235,64 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     )
     members = saved(keyed.join(pivots, "key"), "region-members")
 
-    # The nearest pivot of every document, and the exact distance to it.
-    asked = members.where("set_id <> pivot").select("set_id", "pivot").distinct()
-    asked = asked.join(sketches.withColumnRenamed("sketch", "own"), "set_id").join(
+    near = members.where("set_id <> pivot").select("set_id", "pivot").distinct()
+    near = near.join(sketches.withColumnRenamed("sketch", "own"), "set_id").join(
         sketches.select(F.col("set_id").alias("pivot"), F.col("sketch").alias("other")), "pivot"
     )
-    asked = asked.withColumn("difference", _difference("own", "other")).where(F.col("difference") <= MAX_SKETCH_DIFFERENCE)
-    nearest = asked.groupBy("set_id").agg(F.min(F.struct("difference", "pivot")).alias("near"))
-    nearest = saved(nearest.select(F.col("set_id").alias("a"), F.col("near.pivot").alias("b")), "nearest-pivots")
-    measured = saved(_distances(nearest, nodes, docs, id_col, text_col), "pivot-distances")
+    near = near.withColumn("difference", _difference("own", "other")).where(F.col("difference") <= MAX_SKETCH_DIFFERENCE)
+    near = saved(near.select(F.col("set_id").alias("a"), F.col("pivot").alias("b"), "difference"), "near-pivots")
+    regions = connected_components(near.select("a", "b")).select("node", F.col("root").alias("region"))
+
+    # Distances to the nearest pivot and to the region's first one.
+    nearest = near.groupBy("a").agg(F.min(F.struct("difference", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
+    asked = saved(nearest.unionAll(regions.select(F.col("node").alias("a"), F.col("region").alias("b"))).distinct(), "pivot-pairs")
+    sets = _shingles_of(asked.select(F.col("a").alias("set_id")).unionAll(asked.select("b")), nodes, docs, id_col, text_col)
+    measured = saved(_compared(asked, sets), "pivot-distances")
     groups = connected_components(measured.where(_linked()).select("a", "b"))
 
-    # Regions that span several groups.
-    placed = (
-        members.join(small_side(groups), F.col("set_id") == F.col("node"), "left")
-        .select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
-    )
-    open_keys = placed.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    homes = measured.select(
-        F.col("a").alias("of"), F.col("b").alias("home"), (1 - F.col("shared") / F.col("total")).alias("distance")
+    # Regions that still have several groups.
+    firsts = regions.select(F.col("region").alias("node"), "region").distinct()
+    distances = measured.select(F.col("a").alias("node"), F.col("b").alias("region"), (1 - F.col("shared") / F.col("total")).alias("distance"))
+    inside = (
+        regions.unionAll(firsts)
+        .join(distances, ["node", "region"], "left")
+        .join(small_side(groups), "node", "left")
+        .select(
+            F.col("node").alias("set_id"), "region", F.coalesce("root", "node").alias("root"),
+            F.floor(F.coalesce("distance", F.lit(0.0)) / SHELL_WIDTH).cast("int").alias("shell"),
+        )
     )
-    rest = saved(
-        placed.join(saved(open_keys.select("key"), "open-regions"), "key")
-        .join(sketches, "set_id")
-        .join(small_side(homes), F.col("set_id") == F.col("of"), "left")
-        .select("key", "set_id", "root", "sketch", "home", "distance"),
-        "boundary-members",
+    inside = saved(inside, "region-sets")
+    still_open = inside.groupBy("region").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
+    still_open = small_side(saved(still_open.where("low <> high").select("region", "size"), "open-regions"))
+    within = _links_in_regions(inside.join(still_open, "region"), sets)
+
+    # Documents of different regions that share a key.
+    placed = members.join(small_side(inside), "set_id", "left").select(
+        "key", "set_id", F.coalesce("region", "set_id").alias("region"), F.coalesce("root", "set_id").alias("root")
     )
+    crossed = placed.groupBy("key").agg(F.min("region").alias("low"), F.max("region").alias("high")).where("low <> high")
+    rest = placed.join(saved(crossed.select("key"), "crossed-keys"), "key").join(sketches, "set_id")
+    rest = saved(rest, "crossed-members")
     x, y = rest.alias("x"), rest.alias("y")
-    reach = 1 - MIN_SIMILARITY_PERCENT / 100 + 1e-9
-    near_pairs = x.join(
+    across = x.join(
         y,
         (F.col("x.key") == F.col("y.key"))
-        & (F.col("x.root") < F.col("y.root"))
-        & (_difference("x.sketch", "y.sketch") <= MAX_SKETCH_DIFFERENCE)
-        & ~F.coalesce(
-            (F.col("x.home") == F.col("y.home")) & (F.abs(F.col("x.distance") - F.col("y.distance")) > reach), F.lit(False)
-        ),
-    ).select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b"))
-    near_pairs = saved(near_pairs.distinct(), "boundary-pairs")
-    if near_pairs.isEmpty():
-        roots = groups
-    else:
-        crossing = _distances(near_pairs.select("a", "b"), nodes, docs, id_col, text_col).where(_linked())
-        merged = connected_components(
-            crossing.select("a", "b").join(near_pairs, ["a", "b"]).select(F.col("root_a").alias("a"), F.col("root_b").alias("b"))
-        ).select(F.col("node").alias("old"), F.col("root").alias("new"))
-        merged = saved(merged, "merged-groups")
-        moved = groups.join(small_side(merged), F.col("root") == F.col("old"), "left").select(
-            "node", F.coalesce("new", "root").alias("root")
-        )
-        # Former roots that now hang on another one are nodes as well.
-        roots = saved(moved.unionAll(merged), "group-roots")
+        & (F.col("x.region") < F.col("y.region"))
+        & (_difference("x.sketch", "y.sketch") <= MAX_SKETCH_DIFFERENCE),
+    ).select(
+        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b")
+    )
+    across = saved(across.distinct(), "crossing-pairs")
+    if not across.isEmpty():
+        wanted = across.select(F.col("a").alias("set_id")).unionAll(across.select("b"))
+        compared = _compared(across.select("a", "b"), _shingles_of(wanted, nodes, docs, id_col, text_col)).where(_linked())
+        within = within.unionAll(compared.join(across, ["a", "b"]).select("root_a", "root_b"))
+
+    merged = connected_components(within).select(F.col("node").alias("old"), F.col("root").alias("new"))
+    moved = groups.join(small_side(merged), F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root"))
+    # Former roots that now hang on another one are nodes as well.
+    roots = saved(moved.unionAll(merged), "group-roots")
 
     named = nodes.select("set_id", "doc_id").join(small_side(roots), F.col("set_id") == F.col("node"), "left")
     named = named.select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
@@ -231,4 +307,4 @@ def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """The rows of ``docs`` without those that are near-duplicates of a row with a smaller id."""
     groups = near_duplicate_groups(docs, id_col, text_col)
     extra = saved(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct(), "near-duplicates")
-    return docs.join(small_side(extra), docs[id_col] == F.col("_id"), "left_anti")
+    return docs.join(small_side(extra), docs[id_col] == extra["_id"], "left_anti")

@@ -28,8 +28,10 @@ from labelfold.operators.ordering import running_totals
 
 SEQUENCE_TOKENS = 2048
 # Lengths are rounded up to a multiple of this to keep the linear program small.
-LENGTH_STEP = 8
+LENGTH_STEP = 16
 RANKING_PIECES = 1 << 8
+# The linear program ends within this share of its optimum.
+TOLERANCE = 1e-3
 _MAX_COLUMNS = 5000
 
 Pattern = tuple[tuple[int, int], ...]  # (length class, how many), longest first
@@ -63,7 +65,7 @@ def _fractional_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -
     amounts = demand / np.diag(columns)
     for _ in range(_MAX_COLUMNS):
         value, pattern = _best_pattern(inverse.sum(axis=0), sizes, capacity)
-        if value <= 1 + 1e-7:
+        if value <= 1 + TOLERANCE:
             break
         change = inverse @ pattern
         rising = change > 1e-9

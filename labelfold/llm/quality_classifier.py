@@ -105,7 +105,8 @@ def fit_quality_model(
         .orderBy(F.xxhash64("_id"), "_id")
         .limit(max_documents)
     )
-    labelled = docs.join(F.broadcast(chosen), docs[id_col] == F.col("_id")).select(F.col(text_col).alias("text"), "_good")
+    texts = docs.select(F.col(id_col).alias("_doc"), F.col(text_col).alias("text"))
+    labelled = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("text", "_good")
 
     def count(batches):
         counts = np.zeros((2, N_FEATURES), dtype=np.int64)
@@ -149,7 +150,7 @@ def text_evidence(docs: DataFrame, model: QualityModel, text_col: str = "text",
                 owner, feature = _features(part)
                 telling = weights.value[feature] != 0
                 owner, feature = _distinct(owner[telling], feature[telling])
-                odds = np.bincount(owner, weights=weights.value[feature], minlength=part.rows)
+                odds = np.bincount(owner, weights=weights.value[feature], minlength=part.rows).astype(float)
                 columns = [batch.column(k).slice(part.first, part.rows) for k in range(len(keep))]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(odds)], names=[*keep, "evidence"])
 
@@ -231,10 +232,11 @@ def classify_quality(
 
 def keep_good(docs: DataFrame, model: QualityModel, text_col: str = "text", host_col: str = "source",
               path_col: str = "lang", id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that the classifier keeps, unchanged."""
+    """The rows of ``docs`` that the classifier keeps, unchanged.
+
+    Rows that repeat an id stay or go together: they stay when one of them is good.
+    """
     judged = classify_quality(docs, model, id_col, text_col, host_col, path_col)
-    rejected = saved(
-        judged.where(~F.col("kept")).select(F.col(id_col).alias("_id"), "evidence"), "quality-rejected"
-    )
-    ids = small_side(rejected.groupBy("_id").agg(F.lit(True).alias("_rejected")))
-    return docs.join(ids, docs[id_col].eqNullSafe(F.col("_id")), "left_anti")
+    rejected = judged.groupBy(F.col(id_col).alias("_id")).agg(F.max("kept").alias("kept")).where(~F.col("kept"))
+    ids = small_side(saved(rejected.select("_id"), "quality-rejected"))
+    return docs.join(ids, docs[id_col].eqNullSafe(ids["_id"]), "left_anti")

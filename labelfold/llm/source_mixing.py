@@ -238,16 +238,21 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([_stretches(text, taken) for text, taken in zip(texts, spans)], dtype=object)
 
-    whole = (F.size("_spans") == 1) & (F.col("_spans")[0]["first_word"] == 0) & (F.col("_spans")[0]["end_word"] == F.col("size"))
-    once = docs.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"])
-    joined = once.join(spans, once["doc_id"].eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
-    parts = joined.where(~whole).withColumn("text", cut("text", "_spans"))
-    columns = [F.length("text").cast("long").alias(c) if c == "n_chars" else F.col(c) for c in docs.columns]
-    return joined.where(whole).select(*docs.columns).unionAll(parts.select(*columns))
+    first, end = F.col("_spans")[0]["first_word"], F.col("_spans")[0]["end_word"]
+    whole = (F.size("_spans") == 1) & (first == 0) & (end == F.col("size"))
+    spans = spans.select("_id", "_hash", F.when(~whole, F.col("_spans")).alias("_spans"))
+    once = docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", F.xxhash64("text").alias("_text_hash"))
+    once = once.dropDuplicates(["doc_id", "_text_hash"])
+    joined = once.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")))
+    taken = joined.select("_doc", cut("_doc.text", "_spans").alias("_text"))
+    changed = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
+    return taken.select(*[changed.get(c, F.col("_doc")[c]).alias(c) for c in docs.columns])
 
 
 def _stretches(text: str, spans) -> str:
-    """The word stretches of ``text``, adjoining ones together, joined by line feeds."""
+    """The word stretches of ``text``, adjoining ones together, joined by line feeds; all of it without ``spans``."""
+    if spans is None:
+        return text
     data = text.encode()
     starts, ends, _ = word_spans(next(text_slices(pa.array([text]))))
     merged: list[list[int]] = []

@@ -19,29 +19,29 @@ from pyspark.sql import functions as F
 from labelfold.llm.storage import saved
 from labelfold.llm.text_arrays import text_slices
 
-MIN_CHUNK_BYTES = 20
+MIN_CHUNK_BYTES = 8
 # One byte in so many ends a chunk.
-CUT_ODDS = 28
+CUT_ODDS = 36
 MAX_CHUNK_BYTES = 4096
 # Runs of repeated chunks are removed from this length on.
-MIN_PASSAGE_BYTES = 128
-_GEAR = np.random.default_rng(31).integers(0, 2**32, 256, dtype=np.uint32)
+MIN_PASSAGE_BYTES = 120
+_GEAR = np.random.default_rng(31).integers(0, 2**16, 256, dtype=np.uint16)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The rolling hash at each byte: ``h = 2 h + gear[byte]`` over the last 32 bytes, modulo 2^32.
+    """The rolling hash at each byte: ``h = 2 h + gear[byte]`` modulo 2^16, so over the last 16 bytes.
 
-    The sum over 32 bytes is built by doubling: 1, 2, 4, 8, 16 and then 32 bytes at a time.
+    The sum over 16 bytes is built by doubling: 1, 2, 4, 8 and then 16 bytes at a time.
     """
     hashes = _GEAR[data]
-    for width in (1, 2, 4, 8, 16):
-        hashes[width:] += hashes[:-width] << np.uint32(width)
+    for width in (1, 2, 4, 8):
+        hashes[width:] += hashes[:-width] << np.uint16(width)
     return hashes
 
 
 def chunk_ends(data: np.ndarray) -> list[int]:
     """Where the chunks of one text end."""
-    cuts = np.flatnonzero(gear_hashes(data) < np.uint32(2**32 // CUT_ODDS)) + 1
+    cuts = np.flatnonzero(gear_hashes(data) < np.uint16(2**16 // CUT_ODDS)) + 1
     # A cut never falls inside a character.
     inside = cuts[cuts < len(data)]
     cuts = inside[(data[inside] & 0xC0) != 0x80].tolist()
@@ -150,6 +150,6 @@ def dedupe_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             [t if c is None or t is None else without_passages(t, c) for t, c in zip(texts, chunks)], dtype=object
         )
 
-    same = docs[id_col].cast("long").eqNullSafe(F.col("_id")) & (F.xxhash64(docs[text_col]) == F.col("_hash"))
-    text = clean(F.col(text_col), F.col("_chunks"))
+    same = docs[id_col].cast("long").eqNullSafe(found["_id"]) & (F.xxhash64(docs[text_col]) == found["_hash"])
+    text = clean(docs[text_col], found["_chunks"])
     return docs.join(found, same, "left").select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])

@@ -10,14 +10,15 @@ each worker keeps the ids of those it has met, so that only new ones go through
 from __future__ import annotations
 
 import functools
+from array import array
 
 import numpy as np
 import pyarrow as pa
 
 from labelfold.llm.text_arrays import IS_SPACE, TextSlice
 
-# The remembered chunks are dropped beyond this count, which bounds a worker's memory.
-MAX_REMEMBERED_CHUNKS = 900_000
+# A worker remembers this many new chunks besides as many earlier ones, which bounds its memory.
+MAX_REMEMBERED_CHUNKS = 600_000
 
 _IS_LETTER = np.zeros(256, dtype=bool)
 _IS_LETTER[65:91] = _IS_LETTER[97:123] = True
@@ -55,16 +56,26 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._ids: dict[bytes, bytes] = {}
+        self._earlier: dict[bytes, bytes] = {}
+        normalizer, letters = self._tokenizer.normalizer, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+        self._ignores_case = normalizer is not None and normalizer.normalize_str(letters) == letters.lower()
 
     def _encoded(self, chunks: list[bytes]) -> list[bytes]:
         """The ids of each distinct chunk as little-endian 32-bit integers."""
-        known = self._ids
+        known, earlier = self._ids, self._earlier
         if len(known) > MAX_REMEMBERED_CHUNKS:
-            known.clear()
-        new = [chunk for chunk in chunks if chunk not in known]
+            self._earlier, self._ids = earlier, known = known, {}
+        new = []
+        for chunk in chunks:
+            if chunk not in known:
+                ids = earlier.get(chunk)
+                if ids is None:
+                    new.append(chunk)
+                else:
+                    known[chunk] = ids
         texts = [chunk.decode() for chunk in new]
         for chunk, encoding in zip(new, self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
-            known[chunk] = b"".join([i.to_bytes(4, "little") for i in encoding.ids])
+            known[chunk] = array("I", encoding.ids).tobytes()
         return [known[chunk] for chunk in chunks]
 
     def encode(self, part: TextSlice, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -72,10 +83,14 @@ class TextEncoder:
 
         ``end_id`` is appended to each text when given.
         """
-        starts = chunk_starts(part)
+        starts, data = chunk_starts(part), part.data
+        if self._ignores_case and len(data):
+            # Not before a combining mark (U+0300 and up), which may join one case of a letter only.
+            marked = np.append((data[1:] == 0xCC) | (data[1:] == 0xCD), False)
+            data = np.where((data >= 65) & (data <= 90) & ~marked, data + np.uint8(32), data)
         offsets = np.append(starts, len(part.data)).astype(np.int32)
         column = pa.Array.from_buffers(
-            pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(part.data))]
+            pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(data))]
         ).dictionary_encode()
         encoded = self._encoded(column.dictionary.to_pylist())
         lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) // 4

@@ -95,13 +95,13 @@ def filter_captures(
     )
     hits = saved(hits, "url-hits")
     joined = captures.join(
-        small_side(hits), (captures[url_col] == F.col("_url")) & (captures[time_col] == F.col("_time")), "left"
+        small_side(hits), (captures[url_col] == hits["_url"]) & (captures[time_col] == hits["_time"]), "left"
     )
     return joined.select(
         *[captures[c] for c in captures.columns],
-        F.col("_best").isNotNull().alias("blocked"),
-        F.col("_best.pattern").alias("matched_pattern"),
-        F.col("_best.list_name").alias("matched_list"),
-        F.col("_best.valid_from").alias("listed_since"),
-        F.coalesce(F.col("_matches"), F.lit(0)).cast("long").alias("n_matches"),
+        hits["_best"].isNotNull().alias("blocked"),
+        hits["_best"]["pattern"].alias("matched_pattern"),
+        hits["_best"]["list_name"].alias("matched_list"),
+        hits["_best"]["valid_from"].alias("listed_since"),
+        F.coalesce(hits["_matches"], F.lit(0)).cast("long").alias("n_matches"),
     )
