@@ -13,6 +13,10 @@ from pyspark.sql import functions as F
 from labelfold.functions.columns import display_or_label, seeded_order_key
 from labelfold.functions.sizing import BROADCAST_BYTES_LIMIT, broadcast_if_small, size_upper_bound
 from labelfold.operators.ordering import rank_within
+from labelfold.settings import materialize
+
+# Per-class rows are sent whole to every task up to this many classes.
+MAX_BROADCAST_CLASSES = 1_000_000
 
 
 def requested_labels(catalog: DataFrame) -> DataFrame:
@@ -129,20 +133,22 @@ def stratified_split(
 def split_summary(split: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per-class totals of a split with display names, plus a grand-total row.
 
-    Items are aggregated once to K rows; the total is a rollup over those K rows.
+    Items are aggregated once to K rows; the total, present also for an empty
+    split, is one aggregate over those K rows.
     """
     per_class = split.groupBy("label").agg(
         F.count(F.lit(1)).alias("n_total"),
         F.count_if(F.col("split") == "train").alias("n_train"),
         F.count_if(F.col("split") == "test").alias("n_test"),
     )
-    rolled = per_class.rollup("label").agg(
-        F.sum("n_total").alias("n_total"),
-        F.sum("n_train").alias("n_train"),
-        F.sum("n_test").alias("n_test"),
+    per_class = materialize(per_class)
+    total = per_class.agg(
+        F.lit(None).cast("string").alias("label"),
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n_total", "n_train", "n_test")],
         F.count(F.lit(1)).alias("n_classes"),
-        (F.grouping("label") == 1).alias("is_total"),
+        F.lit(True).alias("is_total"),
     )
+    rolled = per_class.select("*", F.lit(1).alias("n_classes"), F.lit(False).alias("is_total")).unionByName(total)
     names = catalog.select("label", "display_name")
     return rolled.join(names, "label", "left").select(
         "label",
@@ -184,7 +190,11 @@ def split_thresholds(split: DataFrame, seed: int = 42) -> DataFrame:
 def apply_split(items: DataFrame, thresholds: DataFrame, seed: int = 42) -> DataFrame:
     """Add ``split`` to items of the split's classes using the per-class thresholds."""
     key = F.struct(seeded_order_key(seed, F.col("item_id")).alias("key"), F.col("item_id").alias("id"))
-    joined = items.join(broadcast_if_small(thresholds), "label", "left")
+    # One row per class. Their number is counted, since an estimate would follow the item table.
+    thresholds = materialize(thresholds)
+    if thresholds.count() <= MAX_BROADCAST_CLASSES:
+        thresholds = F.broadcast(thresholds)
+    joined = items.join(thresholds, "label", "left")
     is_train = F.col("threshold").isNotNull() & (key <= F.col("threshold"))
     return joined.withColumn("split", F.when(is_train, "train").otherwise("test")).drop("threshold")
 

@@ -2,8 +2,8 @@
 
 Bytes are hashed (SHA-256) where they are read, so only 64-character digests and ids cross the
 network; the image payload is never shuffled. A digest shared by a large share of the items is
-a skewed key: the per-digest aggregates combine map-side, and the join back relies on adaptive
-execution's skew-join splitting.
+a skewed key: the per-digest aggregates combine map-side and are written before they are joined
+back, so that adaptive execution can split the skewed side of the join.
 """
 
 from __future__ import annotations
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelfold.settings import saved
+
 DIGEST = "content_sha256"
 
 
@@ -24,7 +26,7 @@ def flag_duplicates(items: DataFrame) -> DataFrame:
 
     ``items`` carries ``item_id``, ``label`` and ``content_sha256``; labels play no part.
     """
-    kept = items.groupBy(DIGEST).agg(F.min("item_id").alias("kept_item_id"))
+    kept = saved(items.groupBy(DIGEST).agg(F.min("item_id").alias("kept_item_id")), "kept-items")
     joined = items.join(kept, DIGEST)
     return joined.select(
         "item_id",
@@ -55,6 +57,7 @@ def cross_split_leakage(split_items: DataFrame) -> DataFrame:
         F.min(F.struct("item_id", "label")).alias("_first"),
         F.count(F.lit(1)).alias("n_train_copies"),
     )
+    train = saved(train, "train-digests")
     test = split_items.filter(F.col("split") == "test").select("item_id", "label", DIGEST)
     joined = test.join(train, DIGEST)
     return joined.select(

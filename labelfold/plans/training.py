@@ -117,7 +117,8 @@ def language_predictions(spark: SparkSession, tables: str) -> tuple[DataFrame, D
     predictions are stable across engines. Documents without a language take no part.
     """
     docs = read_table(spark, tables, "documents").filter(F.col("lang").isNotNull()).select(
-        F.col("doc_id").cast("string").alias("item_id"), F.col("lang").alias("label"), "text"
+        F.col("doc_id").cast("string").alias("item_id"), F.col("lang").alias("label"),
+        F.substring("text", 1, max(chars for _, chars in LANGUAGE_VERSIONS)).alias("text"),
     )
     split = dataset.stratified_split(docs, inputs.RATIO, inputs.SEED, count_col="n_class_items")
     versions = F.explode(F.array(*[F.struct(F.lit(v).alias("version"), F.lit(n).alias("chars"))

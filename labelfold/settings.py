@@ -38,6 +38,18 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/labelfold/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def saved(df, name: str):
+    """Write ``df`` once to the shared folder and read it back.
+
+    Later readers take the written rows instead of computing them again, also after an executor
+    is lost. Unlike a checkpoint, the copy forgets how it was partitioned, so that a join on it
+    shuffles both sides and adaptive execution can split a skewed key.
+    """
+    folder = run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def materialize(df):
     """Compute ``df`` once into a reliable checkpoint in the shared folder and return it.
 
