@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelfold.llm.storage import saved, small_side
+from labelfold.llm.storage import small_side
+from labelfold.settings import saved
 
 
 def _lowest(links: DataFrame) -> DataFrame:

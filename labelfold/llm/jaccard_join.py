@@ -29,7 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelfold.llm.components import connected_components
-from labelfold.llm.storage import saved, small_side
+from labelfold.llm.storage import small_side
+from labelfold.settings import saved
 from labelfold.llm.text_arrays import mixed, shingle_sets, text_slices
 
 SHINGLE_WORDS = 5

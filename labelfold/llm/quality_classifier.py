@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from labelfold.llm.storage import saved, small_side
+from labelfold.llm.storage import small_side
+from labelfold.settings import saved
 from labelfold.llm.text_arrays import TextSlice, text_slices, word_spans, span_hashes
 
 # Fitting uses at most this many labelled documents, chosen by a hash of their ids.

@@ -18,8 +18,7 @@ from labelfold.llm import (
     substring_dedup,
     token_records,
 )
-from labelfold.llm.storage import saved
-from labelfold.settings import run_folder
+from labelfold.settings import run_folder, saved
 
 SHARDS = 24
 QUERY_STRIDE = 20

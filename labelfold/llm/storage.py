@@ -1,28 +1,14 @@
-"""Intermediate tables in the cluster's shared folder, and joins with small ones."""
+"""Joins with small saved tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelfold.settings import run_folder
-
 # A table of at most this many narrow rows (ids, counts) is sent whole to every executor.
 BROADCAST_ROWS = 1_000_000
 
 
-def saved(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back.
-
-    Later readers take the written rows instead of computing them again, also after an executor
-    is lost, and joins on them can split skewed keys.
-    """
-    spark = df.sparkSession
-    folder = run_folder(spark, name)
-    df.write.parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
-
-
 def small_side(table: DataFrame) -> DataFrame:
     """Hint a broadcast of a saved narrow table when its row count is within ``BROADCAST_ROWS``."""
     return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table

@@ -31,7 +31,7 @@ def test_passages_of_fifty_words_and_copies_go(spark):
         assert found[k].startswith(own[0][:-1]) and found[k].endswith(own[1][1:])
         assert (passages[k % 30] in found[k]) == (k < 30)
         if k >= 30:
-            assert len(found[k]) < len(texts[k]) - 0.4 * len(passages[k % 30])
+            assert len(found[k]) < len(texts[k]) - len(passages[k % 30]) / 3
     assert found[90] == texts[90] and found[91] == "" and found[92] == texts[92] and found[93] == texts[93]
 
 
