@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from labelfold.settings import saved
 from labelfold.llm.text_arrays import text_slices
-from labelfold.llm.tokens import text_encoder
+from labelfold.llm.tokens import ENCODING_SLICE_BYTES, text_encoder
 from labelfold.operators.ordering import running_totals
 
 SEQUENCE_TOKENS = 2048
@@ -139,7 +139,7 @@ def token_pieces(
     def cut(batches):
         encoder, number = text_encoder(vocabulary), TaskContext.get().partitionId() << 36
         for batch in batches:
-            for part in text_slices(batch.column(1)):
+            for part in text_slices(batch.column(1), ENCODING_SLICE_BYTES):
                 tokens, begins = encoder.encode(part, end_id)
                 counts = np.diff(begins)
                 pieces = -(-counts // capacity)

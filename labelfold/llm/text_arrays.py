@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Texts are worked on in slices of about this many bytes, which bounds the arrays' memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _RANDOM = np.random.default_rng(20240607)
 _BYTE_CODE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelfold.llm.text_arrays import text_slices
-from labelfold.llm.tokens import text_encoder
+from labelfold.llm.tokens import ENCODING_SLICE_BYTES, text_encoder
 from labelfold.settings import piece_count
 
 MANIFEST_SCHEMA = "position int, file string, n_records long, n_ids long"
@@ -114,7 +114,7 @@ def write_token_records(
         encoder, offsets, at, n_ids = text_encoder(vocabulary), [], 0, 0
         with system.open_output_stream(path) as out:
             for batch in batches:
-                for part in text_slices(batch.column(1)):
+                for part in text_slices(batch.column(1), ENCODING_SLICE_BYTES):
                     doc_ids = batch.column(0).slice(part.first, part.rows).to_pylist()
                     ids, begins = encoder.encode(part, end_id)
                     for doc_id, begin, end in zip(doc_ids, begins[:-1].tolist(), begins[1:].tolist()):

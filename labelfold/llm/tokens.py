@@ -20,6 +20,9 @@ from labelfold.llm.text_arrays import IS_SPACE, TextSlice
 # A worker remembers this many new chunks besides as many earlier ones, which bounds its memory.
 MAX_REMEMBERED_CHUNKS = 600_000
 
+# Larger slices repeat more of their chunks, which makes encoding cheaper.
+ENCODING_SLICE_BYTES = 4 << 20
+
 _IS_LETTER = np.zeros(256, dtype=bool)
 _IS_LETTER[65:91] = _IS_LETTER[97:123] = True
 # First bytes of characters that may be white space beyond ASCII: U+0085, U+00A0, U+1680, U+2000 and up, U+3000.
