@@ -41,7 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of all documents, packed into sequences of 2048."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.pack_documents(docs, vocabulary, end_id=1)
+    # The workers also hold what earlier stages left, so they remember fewer words here.
+    return packing.pack_documents(docs, vocabulary, end_id=1, remembered=100_000)
 
 
 STAGES = [

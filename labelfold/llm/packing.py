@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from labelfold.settings import saved
 from labelfold.llm.text_arrays import text_slices
-from labelfold.llm.tokens import ENCODING_SLICE_BYTES, text_encoder
+from labelfold.llm.tokens import ENCODING_SLICE_BYTES, MAX_REMEMBERED_CHUNKS, text_encoder
 from labelfold.operators.ordering import running_totals
 
 SEQUENCE_TOKENS = 2048
@@ -125,6 +125,7 @@ def token_pieces(
     end_id: int,
     capacity: int = SEQUENCE_TOKENS,
     with_ids: bool = True,
+    remembered: int = MAX_REMEMBERED_CHUNKS,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -132,12 +133,13 @@ def token_pieces(
 
     Returns ``piece_id``, ``doc_id``, ``start``, ``length``, ``doc_tokens``, ``ids_crc32`` (of the ids as
     little-endian unsigned 32-bit integers) and, if asked for, the ``ids``. Null texts count as empty ones:
-    one piece with the end id. Save the result before use, since piece ids follow the tasks.
+    one piece with the end id. ``remembered`` bounds the chunks of text whose ids a worker keeps: fewer
+    take less memory and more time. Save the result before use, since piece ids follow the tasks.
     """
     schema = pa.schema([f for f in _PIECES if with_ids or f.name != "ids"])
 
     def cut(batches):
-        encoder, number = text_encoder(vocabulary), TaskContext.get().partitionId() << 36
+        encoder, number = text_encoder(vocabulary, remembered), TaskContext.get().partitionId() << 36
         for batch in batches:
             for part in text_slices(batch.column(1), ENCODING_SLICE_BYTES):
                 tokens, begins = encoder.encode(part, end_id)
@@ -189,8 +191,10 @@ def assign_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, step: i
     return dealt.select(*pieces.columns, F.col("sequence_id").cast("long"), offset.cast("long").alias("offset"))
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, vocabulary: str, end_id: int, capacity: int = SEQUENCE_TOKENS, remembered: int = MAX_REMEMBERED_CHUNKS
+) -> DataFrame:
     """Packed training sequences: every piece with its ``ids``, ``sequence_id`` and ``offset``."""
-    pieces = saved(token_pieces(docs, vocabulary, end_id, capacity), "token-pieces")
+    pieces = saved(token_pieces(docs, vocabulary, end_id, capacity, remembered=remembered), "token-pieces")
     places = assign_sequences(pieces.select("piece_id", "length"), capacity).drop("length")
     return pieces.join(places, "piece_id").drop("piece_id")

@@ -51,13 +51,14 @@ def chunk_starts(part: TextSlice) -> np.ndarray:
 class TextEncoder:
     """Encodes texts with the vocabulary file at ``path``; null encodes like an empty text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = MAX_REMEMBERED_CHUNKS):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their strings are ordinary text here
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._remembered = remembered
         self._ids: dict[bytes, bytes] = {}
         self._earlier: dict[bytes, bytes] = {}
         normalizer, letters = self._tokenizer.normalizer, "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -66,7 +67,7 @@ class TextEncoder:
     def _encoded(self, chunks: list[bytes]) -> list[bytes]:
         """The ids of each distinct chunk as little-endian 32-bit integers."""
         known, earlier = self._ids, self._earlier
-        if len(known) > MAX_REMEMBERED_CHUNKS:
+        if len(known) > self._remembered:
             self._earlier, self._ids = earlier, known = known, {}
         new = []
         for chunk in chunks:
@@ -109,6 +110,6 @@ class TextEncoder:
 
 
 @functools.lru_cache(maxsize=4)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, remembered: int = MAX_REMEMBERED_CHUNKS) -> TextEncoder:
     """The encoder of this worker process for ``path``, loaded once."""
-    return TextEncoder(path)
+    return TextEncoder(path, remembered)
