@@ -52,7 +52,7 @@ class TextSlice:
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[TextSlice]:
     """Cut a string column (null: empty) into slices of whole texts."""
-    texts = texts.fill_null("").cast(pa.large_string())
+    texts = (texts.fill_null("") if texts.null_count else texts).cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
     first = 0
@@ -61,6 +61,7 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[Tex
         last = min(max(last, first + 1), len(texts))
         yield TextSlice(first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first])
         first = last
+    pa.default_memory_pool().release_unused()  # workers live on between tasks
 
 
 def _powers(base: int, count: int) -> np.ndarray:
