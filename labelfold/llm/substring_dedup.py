@@ -61,13 +61,13 @@ def chunk_ends(data: np.ndarray) -> list[int]:
 
 
 _CHUNKS = pa.schema([
-    ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("place", pa.int32()), ("begin", pa.int64()), ("finish", pa.int64()),
+    ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("begin", pa.int64()), ("finish", pa.int64()),
     ("digest_a", pa.int64()), ("digest_b", pa.int64()),
 ])
 
 
 def text_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every chunk: its document (``doc_id``, ``text_hash``), ``place``, byte range and digest in two halves."""
+    """Every chunk: its document (``doc_id``, ``text_hash``), byte range and digest in two halves."""
 
     def cut(batches):
         for batch in batches:
@@ -85,35 +85,32 @@ def text_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                     ]
                 owner = np.repeat(np.arange(part.rows), counts)
                 halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
-                place = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner] if len(owner) else owner
                 at = pa.array(owner + part.first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(place.astype(np.int32)),
-                     pa.array(begins, pa.int64()), pa.array(finishes, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1])],
+                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(begins, pa.int64()),
+                     pa.array(finishes, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1])],
                     schema=_CHUNKS,
                 )
 
     rows = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")
     )
-    return rows.mapInArrow(
-        cut, "doc_id long, text_hash long, place int, begin long, finish long, digest_a long, digest_b long"
-    )
+    return rows.mapInArrow(cut, "doc_id long, text_hash long, begin long, finish long, digest_a long, digest_b long")
 
 
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Byte ranges of chunks that another place owns, as ``chunks`` per document (``doc_id``, ``text_hash``)."""
+    """Byte ranges of chunks that another place owns, as ``chunks`` per document (``doc_id``, ``text_hash``).
+
+    Most chunks occur once. They are sorted out by a count over half of their digest, which shuffles two
+    numbers a chunk; only the others are kept and compared by the whole digest.
+    """
     chunks = text_chunks(docs, id_col, text_col)
-    digest, place = ["digest_a", "digest_b"], ["doc_id", "text_hash", "place"]
-    owners = saved(
-        chunks.groupBy(*digest)
-        .agg(F.min(F.struct(*place)).alias("owner"), F.count("*").alias("n"))
-        .where("n > 1")
-        .select(*digest, "owner"),
-        "chunk-owners",
-    )
+    digest, place = ["digest_a", "digest_b"], ["doc_id", "text_hash", "begin"]
+    frequent = saved(chunks.groupBy("digest_a").count().where("count > 1").select("digest_a"), "repeated-digests")
+    repeated = saved(chunks.join(frequent, "digest_a"), "repeated-chunks")
+    owners = saved(repeated.groupBy(*digest).agg(F.min(F.struct(*place)).alias("owner")), "chunk-owners")
     return (
-        chunks.join(owners, digest)
+        repeated.join(owners, digest)
         .where(~F.struct(*place).eqNullSafe(F.col("owner")))
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set(F.struct("begin", "finish")).alias("chunks"))

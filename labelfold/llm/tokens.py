@@ -10,6 +10,7 @@ each worker keeps the ids of those it has met, so that only new ones go through
 from __future__ import annotations
 
 import functools
+import os
 from array import array
 
 import numpy as np
@@ -21,7 +22,7 @@ from labelfold.llm.text_arrays import IS_SPACE, TextSlice
 MAX_REMEMBERED_CHUNKS = 600_000
 
 # Larger slices repeat more of their chunks, which makes encoding cheaper.
-ENCODING_SLICE_BYTES = 4 << 20
+ENCODING_SLICE_BYTES = 2 << 20
 
 _IS_LETTER = np.zeros(256, dtype=bool)
 _IS_LETTER[65:91] = _IS_LETTER[97:123] = True
@@ -52,6 +53,8 @@ class TextEncoder:
     """Encodes texts with the vocabulary file at ``path``; null encodes like an empty text."""
 
     def __init__(self, path: str, remembered: int = MAX_REMEMBERED_CHUNKS):
+        # Spark runs a task per core already; more threads cost a third more CPU time, and memory each.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
