@@ -3,8 +3,9 @@
 Each stage takes ``(spark, docs, tables)``, where ``tables`` is the folder of tables that hold labels, and
 returns a DataFrame. All stages but the last return documents with the columns they came with.
 
-The stages hand documents to Python workers in batches of at most ``BATCH_DOCUMENTS``, set on the session:
-with Spark's default of 10,000, batches of long documents take much of an executor's memory.
+The stages hand documents to Python workers in batches of at most ``BATCH_DOCUMENTS`` and about
+``BATCH_BYTES``, set on the session: with Spark's defaults, batches of long documents take much of an
+executor's memory.
 """
 
 from __future__ import annotations
@@ -18,12 +19,13 @@ from labelfold.llm import jaccard_join, packing, quality_classifier, source_mixi
 from labelfold.llm.queries import fit_for_training
 from labelfold.settings import run_folder
 
-
 BATCH_DOCUMENTS = 1000
+BATCH_BYTES = 4 << 20
 
 
 def _bound_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_DOCUMENTS)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
