@@ -1,4 +1,4 @@
-"""Broadcast hints that are backed by a size bound."""
+"""Broadcast hints that are backed by a size estimate."""
 
 from __future__ import annotations
 
@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES_LIMIT = 64 * 1024 * 1024
 
 
-def size_upper_bound(df: DataFrame) -> int | None:
+def estimated_size(df: DataFrame) -> int | None:
     """Catalyst's size estimate of ``df`` in bytes, computed from the plan without running it.
 
-    Without cost-based statistics the estimate never undercounts: a scan reports its file
-    size, and filters, projections and aggregates report at most their input's size.
+    A scan reports its file size, which is compressed for Parquet, so rows may take several times
+    as much in memory. Filters and aggregates mostly report their input's size.
     """
     try:
         return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -22,12 +22,12 @@ def size_upper_bound(df: DataFrame) -> int | None:
 
 
 def broadcast_if_small(df: DataFrame, max_bytes: int = BROADCAST_BYTES_LIMIT) -> DataFrame:
-    """Hint a broadcast join only when the plan proves ``df`` is at most ``max_bytes``.
+    """Hint a broadcast join only when ``df`` is estimated at no more than ``max_bytes``.
 
     Otherwise the join keeps Spark's own choice, and adaptive execution may still broadcast
     it once the real size is known at run time.
     """
-    size = size_upper_bound(df)
+    size = estimated_size(df)
     if size is not None and size <= max_bytes:
         return F.broadcast(df)
     return df
