@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelfold.functions.columns import display_or_label, seeded_order_key
-from labelfold.functions.sizing import BROADCAST_BYTES_LIMIT, broadcast_if_small, size_upper_bound
+from labelfold.functions.sizing import BROADCAST_BYTES_LIMIT, broadcast_if_small, estimated_size
 from labelfold.operators.ordering import rank_within
 from labelfold.settings import materialize
 
@@ -25,7 +25,7 @@ def requested_labels(catalog: DataFrame) -> DataFrame:
 
 
 def _provably_small(df: DataFrame) -> bool:
-    size = size_upper_bound(df)
+    size = estimated_size(df)
     return size is not None and size <= BROADCAST_BYTES_LIMIT
 
 
