@@ -33,27 +33,27 @@ def pair_counts(predictions: DataFrame) -> DataFrame:
 def confusion_matrix(predictions: DataFrame, classes: DataFrame) -> DataFrame:
     """Dense K x K counts per model over the class list, zero cells included.
 
-    Pair counts are gathered into one map per model (bounded by K x K' cells) and the grid is
-    expanded from the class array, so the plan is a single chain without joins. Predictions
-    whose predicted label is outside the class list fall in no cell.
+    The grid is expanded from the class array for every model and joined with the pair counts, so
+    each cell costs one lookup. Predictions whose predicted label is outside the class list fall in
+    no cell.
     """
-    cells = pair_counts(predictions).groupBy("model").agg(
-        F.map_from_entries(
-            F.collect_list(F.struct(F.struct("true_label", "predicted_label"), F.col("n")))
-        ).alias("_cells")
-    )
+    pairs = pair_counts(predictions)
     arr = class_array(classes)
-    grid = cells.select("model", "_cells", F.posexplode(arr).alias("true_idx", "true_label")).select(
-        "*", F.posexplode(arr).alias("predicted_idx", "predicted_label")
-    )
-    cell = F.try_element_at(F.col("_cells"), F.struct(F.col("true_label"), F.col("predicted_label")))
-    return grid.select(
+    grid = pairs.select("model").distinct().select("model", F.posexplode(arr).alias("true_idx", "true_label"))
+    grid = grid.select("*", F.posexplode(arr).alias("predicted_idx", "predicted_label"))
+    counts = pairs.withColumnsRenamed({"model": "_model", "true_label": "_true", "predicted_label": "_predicted"})
+    cell = (
+        F.col("model").eqNullSafe(F.col("_model"))
+        & (F.col("true_label") == F.col("_true"))
+        & (F.col("predicted_label") == F.col("_predicted"))
+    )
+    return grid.join(counts, cell, "left").select(
         "model",
         "true_label",
         "predicted_label",
         F.col("true_idx").cast("int"),
         F.col("predicted_idx").cast("int"),
-        F.coalesce(cell, F.lit(0)).cast("long").alias("n"),
+        F.coalesce("n", F.lit(0)).cast("long").alias("n"),
     )
 
 
