@@ -5,14 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelfold.llm.storage import small_side
+from labelfold.llm.storage import few_partitions, saved_compactly, small_side
 from labelfold.settings import saved
 
 
-def _lowest(links: DataFrame) -> DataFrame:
+def _lowest(links: DataFrame, rows: int) -> DataFrame:
     """Smallest right end of each left end."""
     lowest = links.groupBy("a").agg(F.min("b").alias("lowest")).withColumnRenamed("a", "of")
-    return small_side(saved(lowest, "lowest-neighbours"))
+    return small_side(saved_compactly(lowest, "lowest-neighbours", rows))
+
+
+def _all_on_roots(links: DataFrame, rows: int) -> bool:
+    """Whether every left end has one link, to a node that is no left end itself."""
+    ends = F.array(
+        F.struct(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+        F.struct(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")),
+    )
+    roles = links.select(F.inline(ends)).groupBy("node").agg((F.sum("up") + F.max("down")).alias("roles"))
+    return few_partitions(roles.where("roles > 1"), rows).count() == 0
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,28 +36,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     current = saved(
         links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links"
     )
-
-    def state(table: DataFrame):
-        return table.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-
-    before = state(current)
-    while before[0]:
+    rows = current.count()
+    while not _all_on_roots(current, rows):
         both = current.unionAll(current.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = F.least("a", "lowest")
-        larger = both.join(_lowest(both), F.col("a") == F.col("of")).where("b > a").select(
+        larger = both.join(_lowest(both, rows), F.col("a") == F.col("of")).where("b > a").select(
             F.col("b").alias("a"), lowest.alias("b")
         )
-        larger = saved(larger.distinct(), "links")
-        tied = larger.join(_lowest(larger), F.col("a") == F.col("of"))
-        current = saved(
+        larger = saved_compactly(larger.distinct(), "links", rows)
+        tied = larger.join(_lowest(larger, rows), F.col("a") == F.col("of"))
+        current = saved_compactly(
             tied.select(F.col("b").alias("a"), F.col("lowest").alias("b"))
             .where("a <> b")
             .unionAll(tied.select("a", F.col("lowest").alias("b")))
             .distinct(),
             "links",
+            rows,
         )
-        after = state(current)
-        if after == before:
-            break
-        before = after
     return current.select(F.col("a").alias("node"), F.col("b").alias("root"))

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labelfold.llm.components import connected_components
-from labelfold.llm.storage import small_side
+from labelfold.llm.storage import saved_compactly, small_side
 from labelfold.settings import saved
 from labelfold.llm.text_arrays import mixed, shingle_sets, text_slices
 
@@ -224,31 +224,35 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     a group that has other ids.
     """
     signed = saved(shingle_signatures(docs, id_col, text_col), "shingle-signatures")
+    rows = signed.count()
+    keyed_rows = KEYS * rows
     kept = ["doc_id", "n_shingles", "keys", *_SKETCH]
     first = F.min(F.struct(F.col("doc_id").isNull().alias("_last"), *kept)).alias("first")
     nodes = signed.where("n_shingles > 0").groupBy("set_id").agg(first)
-    nodes = saved(nodes.select("set_id", *[F.col(f"first.{c}").alias(c) for c in kept]), "distinct-sets")
+    nodes = nodes.select("set_id", *[F.col(f"first.{c}").alias(c) for c in kept])
+    nodes = saved_compactly(nodes, "distinct-sets", keyed_rows)
     sketches = nodes.select("set_id", F.struct(*_SKETCH).alias("sketch"))
 
     keyed = nodes.select("set_id", F.explode("keys").alias("key"))
-    pivots = saved(
-        keyed.groupBy("key").agg(F.min("set_id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n"), "pivots"
-    )
-    members = saved(keyed.join(pivots, "key"), "region-members")
+    pivots = keyed.groupBy("key").agg(F.min("set_id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
+    pivots = saved_compactly(pivots, "pivots", keyed_rows)
+    members = saved_compactly(keyed.join(pivots, "key"), "region-members", keyed_rows)
 
     near = members.where("set_id <> pivot").select("set_id", "pivot").distinct()
     near = near.join(sketches.withColumnRenamed("sketch", "own"), "set_id").join(
         sketches.select(F.col("set_id").alias("pivot"), F.col("sketch").alias("other")), "pivot"
     )
     near = near.withColumn("difference", _difference("own", "other")).where(F.col("difference") <= MAX_SKETCH_DIFFERENCE)
-    near = saved(near.select(F.col("set_id").alias("a"), F.col("pivot").alias("b"), "difference"), "near-pivots")
+    near = near.select(F.col("set_id").alias("a"), F.col("pivot").alias("b"), "difference")
+    near = saved_compactly(near, "near-pivots", keyed_rows)
     regions = connected_components(near.select("a", "b")).select("node", F.col("root").alias("region"))
 
     # Distances to the nearest pivot and to the region's first one.
     nearest = near.groupBy("a").agg(F.min(F.struct("difference", "b")).alias("best")).select("a", F.col("best.b").alias("b"))
-    asked = saved(nearest.unionAll(regions.select(F.col("node").alias("a"), F.col("region").alias("b"))).distinct(), "pivot-pairs")
+    asked = nearest.unionAll(regions.select(F.col("node").alias("a"), F.col("region").alias("b"))).distinct()
+    asked = saved_compactly(asked, "pivot-pairs", rows)
     sets = _shingles_of(asked.select(F.col("a").alias("set_id")).unionAll(asked.select("b")), nodes, docs, id_col, text_col)
-    measured = saved(_compared(asked, sets), "pivot-distances")
+    measured = saved_compactly(_compared(asked, sets), "pivot-distances", keyed_rows)
     groups = connected_components(measured.where(_linked()).select("a", "b"))
 
     # Regions that still have several groups.
@@ -263,9 +267,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
             F.floor(F.coalesce("distance", F.lit(0.0)) / SHELL_WIDTH).cast("int").alias("shell"),
         )
     )
-    inside = saved(inside, "region-sets")
+    inside = saved_compactly(inside, "region-sets", rows)
     still_open = inside.groupBy("region").agg(F.count("*").alias("size"), F.min("root").alias("low"), F.max("root").alias("high"))
-    still_open = small_side(saved(still_open.where("low <> high").select("region", "size"), "open-regions"))
+    still_open = still_open.where("low <> high").select("region", "size")
+    still_open = small_side(saved_compactly(still_open, "open-regions", rows))
     within = _links_in_regions(inside.join(still_open, "region"), sets)
 
     # Documents of different regions that share a key.
@@ -273,8 +278,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         "key", "set_id", F.coalesce("region", "set_id").alias("region"), F.coalesce("root", "set_id").alias("root")
     )
     crossed = placed.groupBy("key").agg(F.min("region").alias("low"), F.max("region").alias("high")).where("low <> high")
-    rest = placed.join(saved(crossed.select("key"), "crossed-keys"), "key").join(sketches, "set_id")
-    rest = saved(rest, "crossed-members")
+    crossed = saved_compactly(crossed.select("key"), "crossed-keys", keyed_rows)
+    rest = saved_compactly(placed.join(crossed, "key").join(sketches, "set_id"), "crossed-members", keyed_rows)
     x, y = rest.alias("x"), rest.alias("y")
     across = x.join(
         y,
@@ -284,21 +289,22 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     ).select(
         F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b")
     )
-    across = saved(across.distinct(), "crossing-pairs")
+    across = saved_compactly(across.distinct(), "crossing-pairs", keyed_rows)
     if not across.isEmpty():
         wanted = across.select(F.col("a").alias("set_id")).unionAll(across.select("b"))
         compared = _compared(across.select("a", "b"), _shingles_of(wanted, nodes, docs, id_col, text_col)).where(_linked())
-        within = within.unionAll(compared.join(across, ["a", "b"]).select("root_a", "root_b"))
+        within = within.unionAll(compared.join(small_side(across), ["a", "b"]).select("root_a", "root_b"))
 
     merged = connected_components(within).select(F.col("node").alias("old"), F.col("root").alias("new"))
     moved = groups.join(small_side(merged), F.col("root") == F.col("old"), "left").select("node", F.coalesce("new", "root").alias("root"))
     # Former roots that now hang on another one are nodes as well.
-    roots = saved(moved.unionAll(merged), "group-roots")
+    roots = saved_compactly(moved.unionAll(merged), "group-roots", rows)
 
     named = nodes.select("set_id", "doc_id").join(small_side(roots), F.col("set_id") == F.col("node"), "left")
     named = named.select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
-    names = saved(named.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n")), "group-names")
-    labels = saved(named.join(names, "root").select("set_id", "component_id"), "set-groups")
+    names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n"))
+    names = saved_compactly(names, "group-names", rows)
+    labels = saved_compactly(named.join(names, "root").select("set_id", "component_id"), "set-groups", rows)
     return signed.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
