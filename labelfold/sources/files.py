@@ -90,3 +90,16 @@ def read_binary_tree(spark: SparkSession, root: str) -> DataFrame:
     """
     listing = spark.read.format("binaryFile").load(root.rstrip("/") + "/*/*")
     return listing.withColumnRenamed("modificationTime", "modification_time")
+
+
+def read_image_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Items of a real image tree, decoded by Spark's ``image`` source (JPEG, PNG, BMP, GIF).
+
+    Columns ``item_id``, ``label``, ``name`` and the source's ``image``. Files with another
+    extension are left out; an image that does not decode keeps its row, with height -1.
+    """
+    images = spark.read.format("image").load(root.rstrip("/") + "/*/*")
+    # The source gives paths as URLs, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("image.origin"), F.lit("+"), F.lit("%2B")))
+    items = images.select(F.element_at(F.split(path, "/"), -2).alias("label"), F.element_at(F.split(path, "/"), -1).alias("name"), "image")
+    return items.where(_has_image_extension(F.col("name"))).select(F.concat_ws("/", "label", "name").alias("item_id"), "*")
