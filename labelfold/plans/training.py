@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelfold.operators import dataset, errors, features, metrics, models, text
 from labelfold.plans import inputs
 from labelfold.settings import materialize, run_folder
+from labelfold.sources.files import read_image_tree
 from labelfold.sources.tables import read_table
 
 # Regularisation strengths compared by the bounded search of a retraining run.
@@ -109,6 +111,30 @@ def batch_score_items(spark: SparkSession, tables: str, output: str | None = Non
     return scored.select("item_id", "label", "split", "scores", "predicted_label", "confidence")
 
 
+def train_on_folder(spark: SparkSession, root: str, model_folder: str) -> DataFrame:
+    """Fit a classifier on a folder tree of images (``<root>/<label>/<name>``) and predict its test split.
+
+    The model is saved as ``model_folder``, which must not exist yet, so that an earlier version is never
+    replaced. Score other images with it by ``score_folder``.
+    """
+    decoded = features.tree_features(read_image_tree(spark, root)).where("decoded").drop("decoded")
+    # Decode once, and split what is left of an image: twelve numbers.
+    feats = materialize(dataset.stratified_split(materialize(decoded), inputs.RATIO, inputs.SEED))
+    model = models.fit_logistic_regression(feats.where("split = 'train'"))
+    model.save(model_folder)
+    scored = models.score_model(model, feats.where("split = 'test'"))
+    return scored.select("item_id", "label", "predicted_label", "confidence")
+
+
+def score_folder(spark: SparkSession, root: str, model_folder: str) -> DataFrame:
+    """Scores of all images below ``root`` by a saved model; images that don't decode have null scores."""
+    feats = materialize(features.tree_features(read_image_tree(spark, root)))
+    columns = ["item_id", "label", "scores", "predicted_label", "confidence"]
+    scored = models.score_model(PipelineModel.load(model_folder), feats.where("decoded")).select(columns)
+    failed = feats.where("not decoded").select("item_id", "label")
+    return scored.unionByName(failed, allowMissingColumns=True)
+
+
 def language_predictions(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
     """Held-out predictions of the two letter-count naive Bayes versions, and the class list.
 
