@@ -1,9 +1,10 @@
 """Remove passages that an earlier document, or an earlier place of the same one, already has.
 
-A gear hash rolls over each text's bytes, and a chunk ends where the hash falls under a threshold, so
-the cuts depend on the text around them alone and fall back into step after an insertion. A chunk is
-known by its 128-bit digest, and its first occurrence, by document id and place, owns it. A run of
-chunks that others own is removed when it is long enough to be a passage rather than a common phrase.
+Stretches of ``PASSAGE_BYTES`` are compared by their 128-bit digests. Of each ``WINDOW`` neighbouring
+stretches the one whose first bytes hash lowest is taken, so the choice depends on the bytes alone, and two
+texts that share ``PASSAGE_BYTES + WINDOW - 1`` bytes anywhere have taken a common stretch there. Its first
+occurrence, by document id and place, owns it, and the others are removed. Where a run of removed stretches
+ends, the text is compared with the owner's byte by byte, so that the passage goes up to its last whole word.
 """
 
 from __future__ import annotations
@@ -13,19 +14,24 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from labelfold.llm.storage import small_side
+from labelfold.llm.text_arrays import IS_SPACE, TextSlice, text_slices
 from labelfold.settings import saved
-from labelfold.llm.text_arrays import text_slices
-
-MIN_CHUNK_BYTES = 8
-# One byte in so many ends a chunk.
-CUT_ODDS = 36
-MAX_CHUNK_BYTES = 4096
-# Runs of repeated chunks are removed from this length on.
-MIN_PASSAGE_BYTES = 120
+
+# Repeated text is a passage, not a common phrase, from this length on.
+PASSAGE_BYTES = 120
+# One stretch is taken of so many neighbours; passages of 199 bytes, some 35 words, are always found.
+WINDOW = 80
+# A passage's edge is moved to the next word boundary, unless that is further away than this.
+MAX_WORD_BYTES = 40
+_HASHED_BYTES = 16
 _GEAR = np.random.default_rng(31).integers(0, 2**16, 256, dtype=np.uint16)
+# ASCII letters and digits, and characters of two bytes. Many scripts of longer ones have no spaces.
+_IN_WORD = np.zeros(256, dtype=bool)
+_IN_WORD[[*range(48, 58), *range(65, 91), *range(97, 123), *range(0x80, 0xE0)]] = True
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -39,95 +45,143 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def chunk_ends(data: np.ndarray) -> list[int]:
-    """Where the chunks of one text end."""
-    cuts = np.flatnonzero(gear_hashes(data) < np.uint16(2**16 // CUT_ODDS)) + 1
-    # A cut never falls inside a character.
-    inside = cuts[cuts < len(data)]
-    cuts = inside[(data[inside] & 0xC0) != 0x80].tolist()
-    ends, last = [], 0
-    for cut in [*cuts, len(data)]:
-        while cut - last > MAX_CHUNK_BYTES:
-            last += MAX_CHUNK_BYTES
-            while (data[last] & 0xC0) == 0x80:
-                last -= 1
-            ends.append(last)
-        if cut - last >= MIN_CHUNK_BYTES:
-            ends.append(cut)
-            last = cut
-    if len(data) > last:
-        ends.append(len(data))
-    return ends
-
-
-_CHUNKS = pa.schema([
-    ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("begin", pa.int64()), ("finish", pa.int64()),
-    ("digest_a", pa.int64()), ("digest_b", pa.int64()),
-])
-
-
-def text_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every chunk: its document (``doc_id``, ``text_hash``), byte range and digest in two halves."""
+def taken_stretches(part: TextSlice) -> np.ndarray:
+    """Where in ``part.data`` the stretches begin that are compared; none reaches over a text's end."""
+    size, first = len(part.data), part.ends[:-1]
+    stretches = np.maximum(np.diff(part.ends) - PASSAGE_BYTES + 1, 0)
+    windows = np.where(stretches > 0, np.maximum(stretches - WINDOW + 1, 1), 0)
+
+    def within(counts: np.ndarray) -> np.ndarray:
+        change = np.bincount(first, counts > 0, size + 1) - np.bincount(first + counts, counts > 0, size + 1)
+        return np.cumsum(change[:size]) > 0
+
+    inside = within(stretches)
+    hashes = np.full(size, 2**16 - 1, dtype=np.uint16)
+    hashes[: max(size - _HASHED_BYTES + 1, 0)] = np.maximum(gear_hashes(part.data)[_HASHED_BYTES - 1 :], 1)
+    hashes[~inside] = 2**16 - 1
+    # The lowest hash of the window from each byte on, then the highest of these among a byte's windows.
+    lowest = hashes.copy()
+    for step in (1, 2, 4, 8, 16, 32, WINDOW - 64):
+        lowest[:-step] = np.minimum(lowest[:-step], lowest[step:])
+    lowest[~within(windows)] = 0
+    for step in (1, 2, 4, 8, 16, 32, WINDOW - 64):
+        lowest[step:] = np.maximum(lowest[step:], lowest[:-step])
+    taken = np.flatnonzero((lowest == hashes) & inside)
+    if len(taken) < 3:
+        return taken
+    # Text that repeats itself at short distance ties throughout: both ends stay, and one in 40 bytes between.
+    tied = (hashes[taken[1:]] == hashes[taken[:-1]]) & (np.diff(taken) < WINDOW)
+    begins = np.flatnonzero(np.append(True, ~tied))
+    run = np.cumsum(np.append(True, ~tied)) - 1
+    bucket = (taken - taken[begins[run]]) // (WINDOW // 2)
+    return taken[np.append(True, ~tied) | np.append(~tied, True) | np.append(True, np.diff(bucket) != 0)]
+
+
+_STRETCHES = pa.schema([(c, pa.int64()) for c in ("doc_id", "text_hash", "begin", "digest_a", "digest_b")])
+
+
+def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``doc_id``, ``text_hash`` and ``text`` of every row."""
+    return docs.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")
+    )
+
+
+def text_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every compared stretch: its document (``doc_id``, ``text_hash``), first byte and digest in two halves."""
 
     def cut(batches):
         for batch in batches:
             for part in text_slices(batch.column(2)):
-                data, counts, begins, finishes, digests = part.data.tobytes(), [], [], [], []
-                for row in range(part.rows):
-                    first, end = int(part.ends[row]), int(part.ends[row + 1])
-                    ends = chunk_ends(part.data[first:end]) if end > first else []
-                    starts = [0, *ends[:-1]] if ends else []
-                    counts.append(len(ends))
-                    begins += starts
-                    finishes += ends
-                    digests += [
-                        hashlib.blake2b(data[first + a : first + b], digest_size=16).digest() for a, b in zip(starts, ends)
-                    ]
-                owner = np.repeat(np.arange(part.rows), counts)
+                data, begins = part.data.tobytes(), taken_stretches(part)
+                digests = [hashlib.blake2b(data[a : a + PASSAGE_BYTES], digest_size=16).digest() for a in begins.tolist()]
                 halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
-                at = pa.array(owner + part.first)
+                row = np.searchsorted(part.ends, begins, side="right") - 1
+                at = pa.array(row + part.first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(begins, pa.int64()),
-                     pa.array(finishes, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1])],
-                    schema=_CHUNKS,
+                    [batch.column(0).take(at), batch.column(1).take(at), pa.array(begins - part.ends[row], pa.int64()),
+                     pa.array(halves[:, 0]), pa.array(halves[:, 1])],
+                    schema=_STRETCHES,
                 )
 
-    rows = docs.select(
-        F.col(id_col).cast("long").alias("doc_id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text")
+    return _keyed(docs, id_col, text_col).mapInArrow(cut, ", ".join(f"{name} long" for name in _STRETCHES.names))
+
+
+def _run_edges(found: str) -> Column:
+    """The first and last of adjoining stretches in the sorted array ``found``, as ``at``, ``opens`` and ``owner``."""
+    begin = lambda k: F.get(F.col(found), k)["begin"]
+    first = F.filter(found, lambda x, k: F.coalesce(x["begin"] > begin(k - 1) + PASSAGE_BYTES, F.lit(True)))
+    last = F.filter(found, lambda x, k: F.coalesce(x["begin"] + PASSAGE_BYTES < begin(k + 1), F.lit(True)))
+    edge = lambda at, opens, x: F.struct(at.alias("at"), F.lit(opens).alias("opens"), x["owner"].alias("owner"))
+    return F.concat(
+        F.transform(first, lambda x: edge(x["begin"], True, x)),
+        F.transform(last, lambda x: edge(x["begin"] + PASSAGE_BYTES, False, x)),
     )
-    return rows.mapInArrow(cut, "doc_id long, text_hash long, begin long, finish long, digest_a long, digest_b long")
 
 
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Byte ranges of chunks that another place owns, as ``chunks`` per document (``doc_id``, ``text_hash``).
+def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The ``edges`` of what other places own, per document (``doc_id``, ``text_hash``).
 
-    Most chunks occur once. They are sorted out by a count over half of their digest, which shuffles two
-    numbers a chunk; only the others are kept and compared by the whole digest.
+    An edge is the byte ``at`` which a run of repeated stretches ``opens`` or ends, with the owner's bytes
+    ``beside`` it. Most stretches occur once. They are sorted out by a count over half of their digest, which
+    shuffles two numbers a stretch; only the others are kept and compared by the whole digest.
     """
-    chunks = text_chunks(docs, id_col, text_col)
+    stretches = text_stretches(docs, id_col, text_col)
     digest, place = ["digest_a", "digest_b"], ["doc_id", "text_hash", "begin"]
-    frequent = saved(chunks.groupBy("digest_a").count().where("count > 1").select("digest_a"), "repeated-digests")
-    repeated = saved(chunks.join(frequent, "digest_a"), "repeated-chunks")
-    owners = saved(repeated.groupBy(*digest).agg(F.min(F.struct(*place)).alias("owner")), "chunk-owners")
-    return (
-        repeated.join(owners, digest)
-        .where(~F.struct(*place).eqNullSafe(F.col("owner")))
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("begin", "finish")).alias("chunks"))
+    frequent = saved(stretches.groupBy("digest_a").count().where("count > 1").select("digest_a"), "repeated-digests")
+    repeated = saved(stretches.join(frequent, "digest_a"), "repeated-stretches")
+    owners = saved(repeated.groupBy(*digest).agg(F.min(F.struct(*place)).alias("owner")), "stretch-owners")
+    # A stretch that overlaps its owner, as in a line of dashes, is no second copy.
+    same_text = F.col("doc_id").eqNullSafe(F.col("owner.doc_id")) & (F.col("text_hash") == F.col("owner.text_hash"))
+    copies = repeated.join(owners, digest).where(~(same_text & (F.col("begin") < F.col("owner.begin") + PASSAGE_BYTES)))
+    found = copies.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("begin", "owner"))).alias("found"))
+    edges = saved(found.select("doc_id", "text_hash", F.inline(_run_edges("found"))), "passage-edges")
+
+    owning = small_side(saved(edges.select("owner.*").distinct(), "edge-owners")).alias("o")
+    texts = _keyed(docs, id_col, text_col).alias("t")
+    same = F.col("t.doc_id").eqNullSafe(F.col("o.doc_id")) & (F.col("t.text_hash") == F.col("o.text_hash"))
+    data, begin = F.col("t.text").cast("binary"), F.col("o.begin").cast("int")
+    before = F.least(begin, F.lit(WINDOW - 1))
+    beside = texts.join(owning, same).select(
+        F.struct("o.doc_id", "o.text_hash", "o.begin").alias("owner"),
+        F.substring(data, begin - before + 1, before).alias("before"),
+        F.substring(data, begin + PASSAGE_BYTES + 1, F.lit(WINDOW - 1)).alias("after"),
     )
+    beside = saved(beside.distinct(), "owners-text")
+    edge = F.struct("at", "opens", F.when(F.col("opens"), F.col("before")).otherwise(F.col("after")).alias("beside"))
+    return edges.join(beside, "owner").groupBy("doc_id", "text_hash").agg(F.collect_set(edge).alias("edges"))
+
+
+def _common(one: bytes, other: bytes) -> int:
+    """How many first bytes are the same."""
+    return next((k for k, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
+
+
+def _word_edge(data: bytes, at: int, step: int) -> int:
+    """The nearest word boundary from ``at`` on in the direction ``step``; in a long word, a character's."""
+
+    def splits_character(k: int) -> bool:
+        return 0 < k < len(data) and data[k] & 0xC0 == 0x80
+
+    for k in range(at, at + step * MAX_WORD_BYTES, step):
+        if not splits_character(k) and not (0 < k < len(data) and _IN_WORD[data[k - 1]] and _IN_WORD[data[k]]):
+            return k
+    while splits_character(at):
+        at += step
+    return at
 
 
-def without_passages(text: str, chunks, min_bytes: int = MIN_PASSAGE_BYTES) -> str:
-    """``text`` without the runs of adjoining ``chunks`` that are at least ``min_bytes`` long."""
-    data, kept, last, run = text.encode(), [], 0, None
-    for begin, finish in [*sorted((c["begin"], c["finish"]) for c in chunks), (len(data) + 1, len(data) + 1)]:
-        if run and run[1] == begin:
-            run[1] = finish
-            continue
-        if run and run[1] - run[0] >= min_bytes:
-            kept.append(data[last : run[0]])
-            last = run[1]
-        run = [begin, finish]
+def without_passages(text: str, edges) -> str:
+    """``text`` without the passages between ``edges``, each extended as far as the owner's text is the same."""
+    data, kept, last = text.encode(), [], 0
+    ordered = sorted((e["at"], e["beside"]) for e in edges)
+    for (begin, before), (end, after) in zip(ordered[::2], ordered[1::2]):
+        begin = _word_edge(data, begin - _common(data[max(begin - WINDOW, 0) : begin][::-1], before[::-1]), 1)
+        while 0 < begin < end and IS_SPACE[data[begin]]:  # keeps the words around the passage apart
+            begin += 1
+        end = _word_edge(data, end + _common(data[end : end + WINDOW], after), -1)
+        kept.append(data[last:begin])
+        last = max(last, end)
     return b"".join([*kept, data[last:]]).decode()
 
 
@@ -137,16 +191,14 @@ def dedupe_substrings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     A text that repeats earlier ones altogether becomes empty, and its row stays. Null texts stay null.
     Rows that repeat both id and text count as one document and keep equal texts.
     """
-    found = repeated_chunks(docs, id_col, text_col).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("chunks").alias("_chunks")
+    found = repeated_passages(docs, id_col, text_col).select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("edges").alias("_edges")
     )
 
     @F.pandas_udf("string")
-    def clean(texts: pd.Series, chunks: pd.Series) -> pd.Series:
-        return pd.Series(
-            [t if c is None or t is None else without_passages(t, c) for t, c in zip(texts, chunks)], dtype=object
-        )
+    def clean(texts: pd.Series, edges: pd.Series) -> pd.Series:
+        return pd.Series([t if e is None or t is None else without_passages(t, e) for t, e in zip(texts, edges)], dtype=object)
 
     same = docs[id_col].cast("long").eqNullSafe(found["_id"]) & (F.xxhash64(docs[text_col]) == found["_hash"])
-    text = clean(docs[text_col], found["_chunks"])
+    text = clean(docs[text_col], found["_edges"])
     return docs.join(found, same, "left").select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])

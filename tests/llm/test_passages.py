@@ -2,19 +2,41 @@
 
 from __future__ import annotations
 
-from labelfold.llm.substring_dedup import chunk_ends, dedupe_substrings
+from labelfold.llm.substring_dedup import PASSAGE_BYTES, WINDOW, dedupe_substrings, taken_stretches
+from labelfold.llm.text_arrays import TextSlice
 from tests.llm.rows import documents, no_documents, odd_documents, text
 
 import numpy as np
 
 
-def test_chunks_fall_back_into_step_after_an_insertion():
+def stretches(value: str) -> list[int]:
+    data = np.frombuffer(value.encode(), dtype=np.uint8)
+    return taken_stretches(TextSlice(0, data, np.array([0, len(data)]))).tolist()
+
+
+def test_stretches_fall_back_into_step_after_an_insertion():
     base = text(1, 800)
-    before, after = (np.frombuffer(t.encode(), dtype=np.uint8) for t in (base, "inserted words " + base))
-    same = {e + 15 for e in chunk_ends(before)} & set(chunk_ends(after))
-    assert len(same) > 0.9 * len(chunk_ends(before))
-    long_run = np.full(20_000, 97, dtype=np.uint8)
-    assert chunk_ends(long_run)[-1] == 20_000 and len(chunk_ends(long_run)) >= 5
+    before, after = stretches(base), stretches("inserted words " + base)
+    assert len({b + 15 for b in before} & set(after)) > 0.9 * len(before)
+    assert max(np.diff(before)) <= WINDOW and before[0] < WINDOW and before[-1] + PASSAGE_BYTES + WINDOW > len(base)
+    long_run = stretches("a" * 20_000)
+    assert long_run[-1] + PASSAGE_BYTES == 20_000 and 5 <= len(long_run) < 1000
+
+
+def test_a_passage_goes_from_its_first_word_to_its_last(spark):
+    passages = [text(k, 60) for k in range(40)]
+    texts = [*[f"{text(100 + k, 9)} {p} {text(200 + k, 9)}" for k, p in enumerate(passages)],
+             *[f"{text(300 + k, 9)} {p} {text(400 + k, 9)}" for k, p in enumerate(passages)]]
+    found = {r.doc_id: r.text for r in dedupe_substrings(documents(spark, texts)).collect()}
+    assert [found[k] for k in range(40)] == texts[:40]
+    assert [found[40 + k] for k in range(40)] == [f"{text(300 + k, 9)} {text(400 + k, 9)}" for k in range(40)]
+
+
+def test_copies_within_one_text_and_other_scripts(spark):
+    line, chinese = text(1, 40), "".join(chr(0x4E00 + ord(c) * 7 % 5000 + k) for k, c in enumerate(text(2, 30)))
+    texts = [f"{line}\n{line}\n{line}", "-" * 150, f"前{chinese}后", f"中{chinese}文"]
+    found = {r.doc_id: r.text for r in dedupe_substrings(documents(spark, texts)).collect()}
+    assert found == {0: f"{line}\n", 1: texts[1], 2: texts[2], 3: "中文"}
 
 
 def test_passages_of_fifty_words_and_copies_go(spark):
