@@ -69,8 +69,8 @@ def _signatures(sets: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def shingle_signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, and for non-empty sets ``set_id``, the region ``keys`` and the sketch."""
-    names = ["doc_id", "n_shingles", "set_id", "keys", *_SKETCH]
+    """Per row: ``doc_id``, ``text_hash``, ``n_shingles``, and for non-empty sets ``set_id``, the region ``keys`` and the sketch."""
+    names = ["doc_id", "text_hash", "n_shingles", "set_id", "keys", *_SKETCH]
 
     def sign(batches):
         for batch in batches:
@@ -90,15 +90,16 @@ def shingle_signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                     pa.array(np.arange(len(keys) + 1, dtype=np.int32) * KEYS), pa.array(keys.reshape(-1))
                 )
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(part.first, part.rows), pa.array(counts.astype(np.int64)),
+                    [batch.column(0).slice(part.first, part.rows), batch.column(2).slice(part.first, part.rows),
+                     pa.array(counts.astype(np.int64)),
                      pa.array(set_ids).take(at), key_lists.take(at),
                      *[pa.array(np.ascontiguousarray(sketches[:, k])).take(at) for k in range(len(_SKETCH))]],
                     names=names,
                 )
 
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("hash"))
     sketch = ", ".join(f"{name} long" for name in _SKETCH)
-    return rows.mapInArrow(sign, f"doc_id long, n_shingles long, set_id long, keys array<long>, {sketch}")
+    return rows.mapInArrow(sign, f"doc_id long, text_hash long, n_shingles long, set_id long, keys array<long>, {sketch}")
 
 
 def _difference(left: str, right: str) -> Column:
@@ -216,13 +217,8 @@ def _linked() -> Column:
     return F.lit(100) * F.col("shared") >= F.lit(MIN_SIMILARITY_PERCENT) * F.col("total")
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
-
-    A null text and a text without words have no shingles and are linked with nothing. Every row is
-    judged by its own text, also when its id is repeated; rows without an id take part, but never name
-    a group that has other ids.
-    """
+def _grouped_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Per row: ``doc_id``, ``text_hash``, ``n_shingles``, its group's ``root`` (null without shingles) and smallest id."""
     signed = saved(shingle_signatures(docs, id_col, text_col), "shingle-signatures")
     rows = signed.count()
     keyed_rows = KEYS * rows
@@ -304,14 +300,41 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     named = named.select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
     names = named.groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count("*").alias("n"))
     names = saved_compactly(names, "group-names", rows)
-    labels = saved_compactly(named.join(names, "root").select("set_id", "component_id"), "set-groups", rows)
-    return signed.select("doc_id", "n_shingles", "set_id").join(labels, "set_id", "left").select(
+    labels = saved_compactly(named.join(names, "root").select("set_id", "root", "component_id"), "set-groups", rows)
+    return signed.select("doc_id", "text_hash", "n_shingles", "set_id").join(labels, "set_id", "left").drop("set_id")
+
+
+def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links.
+
+    A null text and a text without words have no shingles and are linked with nothing. Every row is
+    judged by its own text, also when its id is repeated; rows without an id take part, but never name
+    a group that has other ids.
+    """
+    return _grouped_rows(docs, id_col, text_col).select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
 
 def one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those that are near-duplicates of a row with a smaller id."""
-    groups = near_duplicate_groups(docs, id_col, text_col)
-    extra = saved(groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct(), "near-duplicates")
-    return docs.join(small_side(extra), docs[id_col] == extra["_id"], "left_anti")
+    """The rows of ``docs`` with one row of each group of near-duplicates: the one with the smallest id.
+
+    Rows without an id come last, and equal ids are told apart by their texts. Of rows that repeat both id
+    and text one stays. Texts without words are in no group, and all of their rows stay.
+    """
+    rows = saved(_grouped_rows(docs, id_col, text_col).where("root is not null").select("root", "doc_id", "text_hash"), "grouped-rows")
+    key = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash")
+    firsts = rows.groupBy("root").agg(F.min(key).alias("first"), F.count("*").alias("n")).where("n > 1").select("root", "first")
+    chosen = rows.join(small_side(saved(firsts, "group-firsts")), "root").withColumn("stays", key.eqNullSafe(F.col("first")))
+    counted = chosen.groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "stays").agg(F.count("*").alias("n"))
+    counted = saved(counted.where("not stays or n > 1"), "near-duplicates")
+    extra, repeated = small_side(counted.where("not stays")), small_side(counted.where("stays"))
+
+    def among(found: DataFrame):
+        return docs[id_col].cast("long").eqNullSafe(found["_id"]) & (F.xxhash64(docs[text_col]) == found["_hash"])
+
+    kept = docs.join(extra, among(extra), "left_anti")
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, among(repeated), "left_semi").dropDuplicates([id_col, text_col])
+    return kept.join(repeated, among(repeated), "left_anti").unionAll(once)

@@ -50,6 +50,16 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2, 3, 4]
 
 
+def test_repeated_and_missing_ids_lose_no_text(spark):
+    near = text(1, 50)
+    rows = [(1, near), (2, near + " more"), (2, text(2, 50)), (3, text(3, 50)), (3, text(3, 50)),
+            (None, text(4, 50)), (None, text(4, 50) + " more"), (None, near), (4, ""), (4, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in one_of_each_group(docs).collect()]
+    assert sorted(k for k in kept if k[0]) == [(1, near), (2, text(2, 50)), (3, text(3, 50)), (4, ""), (4, "")]
+    assert len(kept) == 6 and [k for k in kept if k[0] is None][0][1] in (text(4, 50), text(4, 50) + " more")
+
+
 def test_odd_rows(spark):
     found = near_duplicate_groups(odd_documents(spark)).collect()
     assert len(found) == 11
