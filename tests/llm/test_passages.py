@@ -53,10 +53,17 @@ def test_passages_of_fifty_words_and_copies_go(spark):
         assert found[k].startswith(own[0][:-1]) and found[k].endswith(own[1][1:])
         assert (passages[k % 30] in found[k]) == (k < 30)
         if k >= 30:
-            assert len(found[k]) < len(texts[k]) - len(passages[k % 30]) / 3
+            assert len(found[k]) < len(texts[k]) - 0.9 * len(passages[k % 30])
     assert found[90] == texts[90] and found[91] == "" and found[92] == texts[92] and found[93] == texts[93]
 
 
+def test_none_of_many_passages_stays(spark):
+    passages = [text(1000 + k, 51) for k in range(400)]
+    texts = [*passages, *[f"{text(2000 + k, 20)} {p} {text(3000 + k, 20)}" for k, p in enumerate(passages)]]
+    found = {r.doc_id: r.text for r in dedupe_substrings(documents(spark, texts)).collect()}
+    assert [k for k, p in enumerate(passages) if len(found[400 + k]) >= len(texts[400 + k]) - 0.9 * len(p)] == []
+
+
 def test_odd_rows(spark):
     rows = dedupe_substrings(odd_documents(spark)).collect()
     assert len(rows) == 11
