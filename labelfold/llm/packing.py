@@ -4,7 +4,8 @@ A document longer than a sequence is cut into full sequences and a rest. Fitting
 a cutting-stock problem: which combinations of lengths (patterns) fill a sequence best, and how often
 is each used? Column generation solves it on the histogram of lengths: a linear program over the known
 patterns prices the lengths, a knapsack over those prices finds the pattern that would help most, and
-so on until none does. The counts are rounded down and what is left over is placed first-fit. Documents
+so on until none does. The counts are rounded down and what is left over is placed first-fit. Short pieces
+are planned by their exact lengths and fill the room that the others leave, longest first. Documents
 are then ranked within their length class, and the ranks are dealt to the patterns' places. Only the
 histogram and the patterns pass through the driver; their size depends on the sequence length alone.
 """
@@ -27,8 +28,10 @@ from labelfold.llm.tokens import ENCODING_SLICE_BYTES, MAX_REMEMBERED_CHUNKS, te
 from labelfold.operators.ordering import running_totals
 
 SEQUENCE_TOKENS = 2048
-# Lengths are rounded up to a multiple of this to keep the linear program small.
+# The linear program's lengths are rounded up to a multiple of this to keep it small.
 LENGTH_STEP = 16
+# Lengths below one of these shares of a sequence are planned exactly; the share that needs the fewest sequences is taken.
+EXACT_SHARES = (0, 1 / 8, 1 / 4, 1)
 RANKING_PIECES = 1 << 8
 # The linear program ends within this share of its optimum.
 TOLERANCE = 1e-3
@@ -113,6 +116,42 @@ def cutting_stock(demand: Mapping[int, int], capacity: int) -> dict[Pattern, int
     return dict(used)
 
 
+def _filled(used: Mapping[Pattern, int], demand: Mapping[int, int], capacity: int) -> dict[Pattern, int]:
+    """The patterns ``used``, with pieces of ``demand`` in their room and in further sequences, longest first."""
+    left = {size: demand[size] for size in sorted(demand, reverse=True) if demand[size]}
+    filled: Counter[Pattern] = Counter()
+    waiting = sorted(used.items(), reverse=True)
+    while waiting or left:
+        pattern, times = waiting.pop() if waiting else ((), sum(left.values()))
+        room, added = capacity - sum(size * count for size, count in pattern), []
+        for size, count in left.items():
+            if size <= room:
+                added.append((size, min(room // size, count)))
+                room -= size * added[-1][1]
+        now = min([times, *[left[size] // count for size, count in added]])
+        for size, count in added:
+            left[size] -= now * count
+            if not left[size]:
+                del left[size]
+        filled[(*pattern, *added)] += now
+        if pattern and now < times:
+            waiting.append((pattern, times - now))
+    return dict(filled)
+
+
+def packing_plan(lengths: Mapping[int, int], capacity: int, step: int = LENGTH_STEP) -> tuple[int, dict[Pattern, int]]:
+    """How often to use which pattern for so many pieces of each length, and the length from which on they are rounded."""
+    plans = []
+    for exact in sorted({int(share * capacity) + (share == 1) for share in EXACT_SHARES}):
+        rounded: Counter[int] = Counter()
+        for length, count in lengths.items():
+            if length >= exact:
+                rounded[-(-length // step)] += count
+        used = {tuple((size * step, n) for size, n in p): k for p, k in cutting_stock(rounded, capacity // step).items()}
+        plans.append((exact, _filled(used, {n: count for n, count in lengths.items() if n < exact}, capacity)))
+    return min(plans, key=lambda plan: sum(plan[1].values()))
+
+
 _PIECES = pa.schema([
     ("piece_id", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()),
     ("doc_tokens", pa.int64()), ("ids_crc32", pa.int64()), ("ids", pa.list_(pa.int32())),
@@ -172,10 +211,12 @@ def token_pieces(
 def assign_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, step: int = LENGTH_STEP) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` in the sequence to saved ``pieces``; at most ``capacity`` ids each."""
     spark = pieces.sparkSession
-    sized = pieces.withColumn("_class", F.ceil(F.col("length") / step).cast("int"))
-    histogram = {row["_class"]: row["count"] for row in sized.groupBy("_class").count().collect()}
+    lengths = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
+    exact, plan = packing_plan(lengths, capacity, step)
+    length = F.col("length")
+    sized = pieces.withColumn("_class", F.when(length < exact, length).otherwise(F.ceil(length / step) * step).cast("int"))
     places, first_sequence, rank = [], 0, Counter()
-    for pattern, times in sorted(cutting_stock(histogram, capacity // step).items(), reverse=True):
+    for pattern, times in sorted(plan.items(), reverse=True):
         for size, each in pattern:
             places.append((size, rank[size], rank[size] + times * each, each, first_sequence))
             rank[size] += times * each

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import random
 
-from labelfold.llm.packing import cutting_stock, pack_documents
+from labelfold.llm.packing import cutting_stock, pack_documents, packing_plan
 from tests.llm.rows import documents, no_documents, odd_documents, text
 
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -25,6 +25,21 @@ def test_patterns_place_every_piece_near_the_bound():
     assert cutting_stock({}, 256) == {}
 
 
+def test_short_pieces_fill_the_sequences():
+    for lengths in ({1: 4096}, {50: 4000}, {size: 300 for size in range(1, 101)}, {50: 3000, 1500: 300, 2048: 7}):
+        exact, plan = packing_plan(lengths, 2048)
+        placed = {}
+        for pattern, times in plan.items():
+            assert sum(size * count for size, count in pattern) <= 2048
+            for size, count in pattern:
+                placed[size] = placed.get(size, 0) + times * count
+        assert sum(placed.values()) == sum(lengths.values())
+        assert all(placed[size] == count for size, count in lengths.items() if size < exact)
+        full = sum(size * count for size, count in lengths.items()) / 2048
+        assert sum(plan.values()) <= 1.025 * full + 1  # 40 pieces of 50 ids leave 48 of 2048
+    assert packing_plan({}, 2048)[1] == {}
+
+
 def check_packed(rows, capacity):
     sequences, docs = {}, {}
     for r in rows:
