@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelfold.llm import (
+    centroid_clusters,
+    edit_fingerprints,
+    filter_interactions,
     jaccard_join,
     nearest_vectors,
     packing,
@@ -103,3 +106,23 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """How many words of each document go into a mix with target source weights."""
     streams, plan = source_mixing.sized_streams(_table(spark, tables, "documents"))
     return source_mixing.words_taken(streams, source_mixing.mix(streams, plan), plan)
+
+
+def filter_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """What five filters remove from each language in every order they could run in."""
+    labels = _table(spark, tables, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic")
+    )
+    failures = filter_interactions.filter_failures(_table(spark, tables, "documents")).join(labels, "doc_id", "left")
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    return filter_interactions.filter_interactions(failures, losses=losses)
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """The cluster of every embedding, with distances and the centroid's hash."""
+    return centroid_clusters.cluster_vectors(centroid_clusters.integer_vectors(_table(spark, tables, "embeddings")))
+
+
+def edited_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
+    """The fingerprint of every document, and how near it stays to that of an edited copy."""
+    return edit_fingerprints.compare_with_edits(_table(spark, tables, "documents"))
