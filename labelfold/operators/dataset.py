@@ -199,6 +199,22 @@ def apply_split(items: DataFrame, thresholds: DataFrame, seed: int = 42) -> Data
     return joined.withColumn("split", F.when(is_train, "train").otherwise("test")).drop("threshold")
 
 
+def extend_split(new: DataFrame, kept: DataFrame, ratio: float = 0.8, seed: int = 42) -> DataFrame:
+    """Split items that join a data set whose earlier items ``kept`` (``label``, ``split``) stay where they are.
+
+    Each class gets as many new training items, in seeded order, as bring it to exactly ``floor(n * ratio)``
+    of all its ``n`` items. Both inputs are narrow; classes may be new to the data set.
+    """
+    before = kept.groupBy("label").agg(
+        F.count(F.lit(1)).alias("_kept"), F.count_if(F.col("split") == "train").alias("_kept_train")
+    )
+    ranked = seeded_shuffle(new, seed, size_col="_new").join(before, "label", "left")
+    in_all = F.col("_new") + F.coalesce("_kept", F.lit(0))
+    quota = F.floor(in_all.cast("double") * F.lit(float(ratio))) - F.coalesce("_kept_train", F.lit(0))
+    split = F.when(F.col("rank") <= quota, "train").otherwise("test")
+    return ranked.withColumn("split", split).select(*new.columns, "split")
+
+
 def split_drift(selected: DataFrame, seed: int = 42, ratio: float = 0.8, other_seed: int = 7,
                 other_ratio: float = 0.7) -> DataFrame:
     """Per class: items whose split changes under another seed, and under another ratio.

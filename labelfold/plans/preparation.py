@@ -2,16 +2,23 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelfold.operators import dataset, dedup, uploads
 from labelfold.plans import inputs
-from labelfold.settings import run_folder
+from labelfold.settings import run_folder, saved, shared_root
 from labelfold.sources import files as file_source
-from labelfold.sources.splits import read_split, write_split
+from labelfold.sources import versions
+from labelfold.sources.splits import append_split, read_split, write_split
 
 BATCH_SIZE = 64
+# Images changed from this time on join the prepared data set by an update.
+UPDATE_SINCE = datetime(2026, 3, 1, tzinfo=timezone.utc)
+# Ids of new items are sent whole to every task up to this many.
+MAX_BROADCAST_ITEMS = 1_000_000
 
 
 def scan_labeled_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -118,24 +125,84 @@ def upload_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     return uploads.upload_reconciliation(inputs.split(spark, tables), inputs.uploads(spark, tables))
 
 
+def _write_dataset(items: DataFrame, catalog: DataFrame, folder: str) -> None:
+    """Write the reports and the split data set of ``items`` to a new folder.
+
+    The split is decided on ids; the bytes are never shuffled, because the split is applied to them
+    through a broadcast of one threshold per class.
+    """
+    dataset.missing_classes(items.select("label"), catalog).write.parquet(f"{folder}/missing_classes")
+    requested = dataset.requested_items(items, catalog)
+    split = dataset.stratified_split(requested.select("item_id", "label"), inputs.RATIO, inputs.SEED)
+    dataset.split_summary(split, catalog).write.parquet(f"{folder}/split_summary")
+    thresholds = dataset.split_thresholds(split, inputs.SEED)
+    with_split = dataset.apply_split(requested.select("item_id", "label", "length", "content"), thresholds, inputs.SEED)
+    write_split(with_split, f"{folder}/items")
+
+
+def _dataset_registry(spark: SparkSession, output: str | None) -> str:
+    return output or f"{shared_root(spark)}/labelfold/datasets"
+
+
 def prepare_dataset(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Whole preparation job: scan, select, split 80/20 with seed 42, write, read back.
 
-    Writes under ``output`` (default: a fresh folder in the shared work folder):
-    ``missing_classes`` and ``split_summary`` reports, and ``items`` partitioned by split and
-    label with the bytes. The split is decided on ids; the bytes are never shuffled, because
-    the split is applied to them through a broadcast of one threshold per class.
+    Publishes a new version of the data set ``prepared`` in ``output`` (default: ``labelfold/datasets`` in
+    the shared work folder), which replaces the earlier one for readers. Its folder holds the reports
+    ``missing_classes`` and ``split_summary``, and ``items`` partitioned by split and label with the bytes.
+    """
+    registry = _dataset_registry(spark, output)
+    folder = versions.new_folder(registry)
+    _write_dataset(inputs.items(spark, tables), inputs.catalog(spark, tables), folder)
+    versions.publish(spark, registry, "prepared", folder)
+    return read_split(spark, f"{versions.find(spark, registry, 'prepared')}/items")
+
+
+def add_new_items(arrivals: DataFrame, catalog: DataFrame, folder: str, since: datetime) -> int:
+    """Add those ``arrivals`` of requested classes that a written data set lacks; returns their number.
+
+    Earlier items keep their split, and their files are not touched. A summary of the whole split is written
+    to a folder of its own under ``split_summaries``. Adding the same arrivals again changes nothing.
+    """
+    spark = arrivals.sparkSession
+    kept = read_split(spark, f"{folder}/items").select("item_id", "label", "split")
+    arrivals = dataset.requested_items(arrivals, catalog)
+    new = saved(arrivals.select("item_id", "label").join(kept, "item_id", "left_anti"), "new-items")
+    n_new, n_arrivals = new.count(), arrivals.count()
+    if not n_new:
+        return 0
+    split = saved(dataset.extend_split(new, kept, inputs.RATIO, inputs.SEED), "new-split")
+    content = arrivals.select("item_id", "label", "length", "content")
+    if n_new < n_arrivals:  # some are there already; else the bytes need no join by item
+        ids = new.select("item_id")
+        content = content.join(F.broadcast(ids) if n_new <= MAX_BROADCAST_ITEMS else ids, "item_id", "left_semi")
+    with_split = dataset.apply_split(content, dataset.split_thresholds(split, inputs.SEED), inputs.SEED)
+    whole = saved(kept.unionByName(split), "whole-split")
+    append_split(with_split.withColumn("added_since", F.lit(since)), f"{folder}/items")
+    dataset.split_summary(whole, catalog).write.parquet(versions.new_folder(f"{folder}/split_summaries"))
+    return n_new
+
+
+def extend_dataset(
+    spark: SparkSession, tables: str, since: datetime = UPDATE_SINCE, output: str | None = None
+) -> DataFrame:
+    """Whole update job: add images that arrived from ``since`` on, moving no earlier one between train and test.
+
+    The data set is the one published as ``extended`` in ``output`` (default: a fresh folder); where there is
+    none yet, it is first prepared from the earlier images. Returns the whole data set read back, where
+    ``is_new`` marks what this update added. Running it again changes nothing.
     """
-    out = output or run_folder(spark, "prepare_dataset")
-    cat = inputs.catalog(spark, tables)
-    all_items = inputs.items(spark, tables)
-    dataset.missing_classes(all_items.select("label"), cat).write.mode("overwrite").parquet(f"{out}/missing_classes")
-    split = inputs.split(spark, tables)
-    dataset.split_summary(split, cat).write.mode("overwrite").parquet(f"{out}/split_summary")
-    selected = dataset.select_classes(all_items, cat).select("item_id", "label", "length", "content")
-    with_split = dataset.apply_split(selected, dataset.split_thresholds(split, inputs.SEED), inputs.SEED)
-    write_split(with_split, f"{out}/items")
-    return read_split(spark, f"{out}/items")
+    registry = output or run_folder(spark, "extend_dataset")
+    items, catalog = inputs.items(spark, tables), inputs.catalog(spark, tables)
+    folder = versions.published(spark, registry, "extended")
+    if folder is None:
+        folder = versions.new_folder(registry)
+        _write_dataset(items.where(F.col("modification_time") < F.lit(since)), catalog, folder)
+        versions.publish(spark, registry, "extended", folder)
+    add_new_items(items.where(F.col("modification_time") >= F.lit(since)), catalog, folder, since)
+    extended = read_split(spark, f"{folder}/items", with_additions=True)
+    is_new = F.coalesce(F.col("added_since") == F.lit(since), F.lit(False))
+    return extended.select("item_id", "label", "split", is_new.alias("is_new"), "length", "content")
 
 
 def upload_training_set(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -1,13 +1,14 @@
 """Wide prediction CSVs: ``image, true_label, predicted_label, confidence, prob_<label>...``.
 
-One folder per model (``model=<name>``), each with a header line. Reading takes the column
-list from the header and then parses with an explicit all-double schema, so no type guessing
-touches the data, and folds the ``prob_`` columns back into a score map.
+One folder per model (``model=<name>``), each with a header line. Labels are kept exactly, outer spaces and
+case included, in the values and in the header. So reading takes values by their position, with an explicit
+type each, and folds the ``prob_`` columns back into a score map.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,19 @@ from labelfold.operators.scoring import densify_scores
 
 PREFIX = "prob_"
 LEADING = ("image", "true_label", "predicted_label", "confidence")
+# Spark trims outer spaces by default, and escapes quotes in a way that few other readers know.
+_EXACT = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
+@contextmanager
+def _case_sensitive(spark: SparkSession) -> Iterator[None]:
+    """Let column names differ by case alone."""
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
 
 
 def write_predictions_csv(predictions: DataFrame, labels: Sequence[str], path: str) -> None:
@@ -24,24 +38,23 @@ def write_predictions_csv(predictions: DataFrame, labels: Sequence[str], path: s
 
     ``image`` holds the item id, which is unique even when file names repeat across classes.
     """
-    wide = densify_scores(
-        predictions.withColumn("image", F.col("item_id")), labels, ["model", *LEADING]
-    )
-    wide.write.mode("overwrite").partitionBy("model").option("header", True).csv(path)
+    with _case_sensitive(predictions.sparkSession):
+        wide = densify_scores(predictions.withColumn("image", F.col("item_id")), labels, ["model", *LEADING])
+        wide.write.mode("overwrite").partitionBy("model").options(header=True, **_EXACT).csv(path)
 
 
 def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Reload wide prediction CSVs into ``model, image, true_label, predicted_label, confidence, scores``."""
-    header = spark.read.option("header", True).option("inferSchema", False).csv(path).columns
-    prob_cols = [c for c in header if c.startswith(PREFIX)]
-    fields = [T.StructField(c, T.StringType()) for c in LEADING[:3]]
-    fields.append(T.StructField("confidence", T.DoubleType()))
-    fields += [T.StructField(c, T.DoubleType()) for c in prob_cols]
+    """Reload wide prediction CSVs into ``model, image, true_label, predicted_label, confidence, scores``.
+
+    The class list comes from the first header line. An empty field reads as null.
+    """
+    header = spark.read.options(header=False, inferSchema=False, **_EXACT).csv(path).drop("model").first()
+    labels = [name[len(PREFIX):] for name in header[len(LEADING):]] if header else []
+    fields = [T.StructField(name, T.StringType()) for name in LEADING[:3]] + [T.StructField("confidence", T.DoubleType())]
+    fields += [T.StructField(f"score_{place}", T.DoubleType()) for place in range(len(labels))]
     fields.append(T.StructField("model", T.StringType()))
-    df = spark.read.schema(T.StructType(fields)).option("header", True).option("enforceSchema", False).csv(path)
-    labels = F.array(*[F.lit(c[len(PREFIX):]) for c in prob_cols])
-    values = F.array(*[F.col(f"`{c}`") for c in prob_cols])
-    return df.select(
-        "model", "image", "true_label", "predicted_label", "confidence",
-        F.map_from_arrays(labels, values).alias("scores"),
+    rows = spark.read.schema(T.StructType(fields)).options(header=True, enforceSchema=True, **_EXACT).csv(path)
+    scores = F.map_from_arrays(
+        F.array(*[F.lit(label) for label in labels]), F.array(*[F.col(f"score_{place}") for place in range(len(labels))])
     )
+    return rows.select("model", *LEADING, scores.alias("scores"))
