@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelfold.functions import sign_test as _sign_test_module
+from labelfold.functions.columns import ratio_or_null
+from labelfold.functions.sign_test import sign_test
+
+# Ship the test's code with the task, so that executors need not have the package.
+cloudpickle.register_pickle_by_value(_sign_test_module)
+
 
 def _side(report: DataFrame, model: str, suffix: str) -> DataFrame:
     return report.filter(F.col("model") == model).select(
@@ -111,3 +119,50 @@ def confusion_drift(versions: DataFrame, predictions: DataFrame) -> DataFrame:
         "model", "base_model", "true_label", "predicted_label",
         n_base.alias("n_base"), n_new.alias("n_new"), (n_new - n_base).alias("delta"),
     )
+
+
+def compare_on_common_items(versions: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Every pair of ``versions`` (``model``, ``trained_at``) on the items that both predicted.
+
+    ``base`` is the one trained first. Items are counted by which version is right, and ``p_value`` tells
+    whether the difference could be chance (two-sided sign test over the items that only one gets right).
+
+    Each item is reduced to which models got it right. Equal patterns are counted first, and only these
+    few are compared pair by pair.
+    """
+    ordered = F.array_sort(F.collect_list(F.struct("trained_at", "model")))
+    models = versions.agg(F.transform(ordered, lambda v: v["model"]).alias("models"))
+    pairs = F.flatten(F.transform("models", lambda base, at: F.transform(
+        F.slice("models", at + 2, F.size("models")),
+        lambda new, further: F.struct(base.alias("base"), new.alias("new"), at.alias("base_at"), (at + 1 + further).alias("new_at")),
+    )))
+    pairs = models.select(pairs.alias("pairs"))
+    right = F.map_from_entries(F.collect_list(F.struct("model", F.col("predicted_label") == F.col("true_label"))))
+    patterns = (
+        predictions.groupBy("item_id").agg(right.alias("_right")).withColumn("_models", models.scalar())
+        .select(F.transform("_models", lambda m: F.try_element_at("_right", m)).alias("_right"))
+        .groupBy("_right").agg(F.count(F.lit(1)).alias("n"))
+    )
+    each = patterns.select("_right", "n", F.explode(pairs.scalar()).alias("p")).select(
+        "p.base", "p.new", "n", F.get("_right", F.col("p.base_at")).alias("b"), F.get("_right", F.col("p.new_at")).alias("w")
+    )
+
+    def total(condition):
+        return F.coalesce(F.sum(F.when(condition, F.col("n"))), F.lit(0))
+
+    b, w = F.col("b"), F.col("w")
+    counts = each.groupBy("base", "new").agg(
+        total(b & w).alias("n_both_right"), total(b & ~w).alias("n_base_only"),
+        total(~b & w).alias("n_new_only"), total(~b & ~w).alias("n_both_wrong"),
+    )
+    names = ["n_both_right", "n_base_only", "n_new_only", "n_both_wrong"]
+    all_pairs = pairs.select(F.inline("pairs")).select("base", "new").join(counts, ["base", "new"], "left")
+    filled = all_pairs.select("base", "new", *[F.coalesce(name, F.lit(0)).alias(name) for name in names])
+    both, base_only, new_only, wrong = (F.col(name) for name in names)
+    n_common = both + base_only + new_only + wrong
+    base_share, new_share = ratio_or_null(both + base_only, n_common), ratio_or_null(both + new_only, n_common)
+    return filled.select(
+        "base", "new", n_common.alias("n_common"), *names, base_share.alias("accuracy_base"),
+        new_share.alias("accuracy_new"), (new_share - base_share).alias("delta"),
+        F.udf(sign_test, "double")(new_only, base_only).alias("p_value"),
+    )

@@ -178,6 +178,51 @@ def approx_roc_auc(ovr: DataFrame, bins: int = 4096, max_error: float = 0.005) -
     )
 
 
+def tune_thresholds(ovr: DataFrame) -> DataFrame:
+    """Per (model, label): the score from which on calling a row positive gives the highest F1, and that F1.
+
+    Only scores that occur are tried, and of equally good ones the highest is taken. Each is measured from the
+    running counts of the rows at or above it, so no score is tried row by row. Null for a class without positives.
+    """
+    steps = cumulative_counts(ovr)
+    totals = steps.groupBy(*KEYS).agg(F.sum("pos").alias("_p"))
+    f1 = ratio_or_zero(2 * F.col("tp"), F.col("tp") + F.col("fp") + F.col("_p"))
+    best = steps.join(totals, list(KEYS)).groupBy(*KEYS).agg(
+        F.max(F.when(F.col("_p") > 0, F.struct(f1.alias("f1"), F.col("score").alias("threshold")))).alias("_best")
+    )
+    return best.select(*KEYS, F.col("_best.threshold"), F.col("_best.f1").alias("f1_train"))
+
+
+def metrics_at_thresholds(ovr: DataFrame, thresholds: DataFrame, default: float = 0.5) -> DataFrame:
+    """Precision, recall and F1 of ``ovr`` at each (model, label)'s own threshold, and F1 at a common one.
+
+    One row for each row of ``thresholds``, whose columns are kept; ``support`` counts the positives.
+    """
+    # One row per model and class, so it is small next to the scores; its real size decides the join.
+    keyed = ovr.join(thresholds.select(*KEYS, "threshold"), list(KEYS))
+    positive, hit = F.col("is_positive"), F.col("score") >= F.col("threshold")
+    usual = F.col("score") >= F.lit(float(default))
+    counts = keyed.groupBy(*KEYS).agg(
+        F.count_if(positive).alias("_p"),
+        F.count_if(hit & positive).alias("_tp"),
+        F.count_if(hit).alias("_hits"),
+        F.count_if(usual & positive).alias("_usual_tp"),
+        F.count_if(usual).alias("_usual_hits"),
+    )
+    p, tp, hits, usual_tp, usual_hits = (
+        F.coalesce(c, F.lit(0)) for c in ("_p", "_tp", "_hits", "_usual_tp", "_usual_hits")
+    )
+    known = F.col("threshold").isNotNull()
+    return thresholds.join(counts, list(KEYS), "left").select(
+        *thresholds.columns,
+        F.when(known, ratio_or_zero(tp, hits)).alias("precision"),
+        F.when(known, ratio_or_zero(tp, p)).alias("recall"),
+        F.when(known, ratio_or_zero(2 * tp, hits + p)).alias("f1"),
+        ratio_or_zero(2 * usual_tp, usual_hits + p).alias("f1_default"),
+        p.cast("long").alias("support"),
+    )
+
+
 def validation_metrics(ovr: DataFrame, threshold: float = 0.5) -> DataFrame:
     """Precision and recall at ``score >= threshold`` and average precision, per model and class.
 

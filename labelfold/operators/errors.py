@@ -13,6 +13,24 @@ def misclassified(predictions: DataFrame) -> DataFrame:
     return predictions.filter(F.col("predicted_label") != F.col("true_label"))
 
 
+def persistent_errors(predictions: DataFrame, min_models: int = 2) -> DataFrame:
+    """Items that at least ``min_models`` models predicted and all of them got wrong.
+
+    ``agreed_label`` is what they all said instead, or null if they differ. Such items are likely misfiled.
+    """
+    per_item = predictions.groupBy("item_id", F.col("true_label").alias("label"), "split").agg(
+        F.count(F.lit(1)).alias("n_models"),
+        F.max(F.col("predicted_label") == F.col("true_label")).alias("_any_right"),
+        F.min("predicted_label").alias("_least"),
+        F.max("predicted_label").alias("_greatest"),
+        F.avg("confidence").alias("mean_confidence"),
+    )
+    return per_item.where(~F.col("_any_right") & (F.col("n_models") >= min_models)).select(
+        "item_id", "label", "split", "n_models",
+        F.when(F.col("_least") == F.col("_greatest"), F.col("_least")).alias("agreed_label"), "mean_confidence",
+    )
+
+
 def error_rate(predictions: DataFrame) -> DataFrame:
     """Rows, errors and their ratio per model, in one aggregation."""
     agg = predictions.groupBy("model").agg(

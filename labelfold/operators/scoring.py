@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from labelfold.functions.columns import score_or_zero, strip_prefix, top_entry
 from labelfold.functions.sizing import broadcast_if_small
+from labelfold.operators.ordering import running_totals
+from labelfold.settings import materialize
 
 # Status values of a cleaned scoring outcome.
 VALID, INVALID, FAILED = "valid", "invalid", "failed"
@@ -37,14 +39,14 @@ def invalid_reason(predictions: Column) -> Column:
     )
 
 
-def choose_calls(responses: DataFrame, deduplicated: bool = False) -> DataFrame:
+def choose_calls(responses: DataFrame, deduplicated: bool = False, payload: str = "predictions") -> DataFrame:
     """Per (model, path): the latest successful call, the latest call and the distinct attempts.
 
-    Plain aggregates (``max_by``, ``count``) so the same step runs on a batch or, after a
+    ``payload`` is what is kept of a call next to its id and error. Plain aggregates (``max_by``, ``count``) so the same step runs on a batch or, after a
     ``dropDuplicates`` on ``response_id`` (``deduplicated``), as a streaming aggregation.
     """
     ok = F.col("error").isNull()
-    call = F.struct("response_id", "predictions", "error")
+    call = F.struct("response_id", payload, "error")
     key = F.struct("requested_at", "response_id")
     return responses.groupBy("model", "path").agg(
         F.max_by(F.when(ok, call), F.when(ok, key)).alias("_success"),
@@ -53,12 +55,31 @@ def choose_calls(responses: DataFrame, deduplicated: bool = False) -> DataFrame:
     )
 
 
+def _status(failed: Column, reason: Column) -> Column:
+    return F.when(failed, F.lit(FAILED)).when(reason.isNotNull(), F.lit(INVALID)).otherwise(F.lit(VALID))
+
+
+def call_statuses(responses: DataFrame) -> DataFrame:
+    """``clean_scorer_responses`` without the scores: ``model``, ``path``, ``attempts``, ``status`` and ``error``.
+
+    Score vectors are judged where they are read and not shuffled.
+    """
+    judged = responses.withColumn("_reason", invalid_reason(F.col("predictions")))
+    chosen = choose_calls(judged, payload="_reason")
+    used = F.coalesce(F.col("_success"), F.col("_latest"))
+    failed = F.col("_success").isNull()
+    return chosen.select(
+        "model", "path", F.col("attempts").cast("long").alias("attempts"), _status(failed, used["_reason"]).alias("status"),
+        F.when(failed, used["error"]).otherwise(used["_reason"]).alias("error"),
+    )
+
+
 def outcome(chosen: DataFrame, root: str) -> DataFrame:
     """Status, reason and score map of the used call of each (model, path) from ``choose_calls``."""
     used = F.coalesce(F.col("_success"), F.col("_latest"))
     reason = invalid_reason(used["predictions"])
     failed = F.col("_success").isNull()
-    status = F.when(failed, F.lit(FAILED)).when(reason.isNotNull(), F.lit(INVALID)).otherwise(F.lit(VALID))
+    status = _status(failed, reason)
     return chosen.select(
         "model",
         "path",
@@ -125,6 +146,64 @@ def scoring_coverage(clean: DataFrame, split: DataFrame) -> DataFrame:
     )
 
 
+def missing_scores(statuses: DataFrame, split: DataFrame, versions: DataFrame) -> DataFrame:
+    """Test items that a published version has no valid score for, with the reason and the last error.
+
+    ``statuses`` comes from ``call_statuses``. Each test item is listed once for each published version, of
+    which there are few, and matched with that version's calls for its path.
+    """
+    published = versions.where(F.col("published_name").isNotNull())
+    callable_versions = published.agg(F.collect_list(F.struct("model", "published_name"))).scalar()
+    tests = split.where(F.col("split") == "test").select("item_id", "label", "path")
+    wanted = tests.select("*", F.explode(callable_versions).alias("v")).select("v.*", "item_id", "label", "path")
+    found = wanted.join(statuses, ["model", "path"], "left")
+    never = F.col("status").isNull()
+    return found.where(never | (F.col("status") != VALID)).select(
+        "model", "published_name", "item_id", "label", "path",
+        F.when(never, "never_sent").otherwise(F.col("status")).alias("reason"),
+        F.coalesce("attempts", F.lit(0)).cast("long").alias("attempts"),
+        F.col("error").alias("last_error"),
+    )
+
+
+def retry_latency(responses: DataFrame) -> DataFrame:
+    """Per model and error: failed calls, those that a later call made good, and how long that took.
+
+    A failed call is made good by the first successful call for the same model and path that was requested
+    after it. Successes are numbered in time order, so that each failure finds its own by number. Median and
+    90th percentile are the smallest waits that so many of the recovered calls don't exceed. Neither an image
+    called very often nor an error with very many calls has to fit one task.
+    """
+    calls = responses.dropDuplicates(["response_id"]).select(
+        "response_id", "model", "path", "error", F.unix_micros("requested_at").alias("at"),
+        F.col("error").isNull().cast("int").alias("ok"),
+    )
+    # Successes come first among calls of the same moment, since only later ones count.
+    ordered = running_totals(calls, ["model", "path"], ["at", F.desc("ok"), "response_id"], sum_cols=("ok",))
+    successes = ordered.where("ok = 1").select("model", "path", F.col("cum_ok").alias("next"), F.col("at").alias("made_good"))
+    failures = ordered.where("ok = 0").withColumn("next", F.col("cum_ok") + 1)
+    waits = failures.join(successes, ["model", "path", "next"], "left").groupBy(
+        "model", "error", (F.col("made_good") - F.col("at")).alias("wait")
+    ).agg(F.count(F.lit(1)).alias("n"))
+    waits = materialize(waits)
+    recovered = waits.where(F.col("wait").isNotNull())
+    totals = waits.groupBy("model", "error").agg(
+        F.sum("n").alias("n_calls"), F.coalesce(F.sum(F.when(F.col("wait").isNotNull(), F.col("n"))), F.lit(0)).alias("n_recovered")
+    )
+    ranked = running_totals(recovered, ["model", "error"], ["wait"], sum_cols=("n",)).join(totals, ["model", "error"])
+
+    def seconds(wait: Column) -> Column:
+        return wait / F.lit(1_000_000.0)
+
+    described = ranked.groupBy("model", "error").agg(
+        seconds(F.min("wait")).alias("min_wait_s"),
+        seconds(F.min(F.when(2 * F.col("cum_n") >= F.col("n_recovered"), F.col("wait")))).alias("median_wait_s"),
+        seconds(F.min(F.when(10 * F.col("cum_n") >= 9 * F.col("n_recovered"), F.col("wait")))).alias("p90_wait_s"),
+        seconds(F.max("wait")).alias("max_wait_s"),
+    )
+    return totals.join(described, ["model", "error"], "left")
+
+
 def failed_scoring_report(responses: DataFrame) -> DataFrame:
     """Failed calls per model and error, and how many of their images a later call scored.
 

@@ -32,7 +32,18 @@ def top_prediction(spark: SparkSession, tables: str) -> DataFrame:
 
 def scoring_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Test items attempted, scored, failed and invalid per model and class."""
-    return scoring.scoring_coverage(inputs.clean(spark, tables), inputs.split(spark, tables))
+    return scoring.scoring_coverage(scoring.call_statuses(inputs.responses(spark, tables)), inputs.split(spark, tables))
+
+
+def plan_scoring_run(spark: SparkSession, tables: str) -> DataFrame:
+    """Test items that each published version still has to score, with the reason."""
+    statuses = scoring.call_statuses(inputs.responses(spark, tables))
+    return scoring.missing_scores(statuses, inputs.split(spark, tables), inputs.versions(spark, tables))
+
+
+def retry_latency_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Per model and error, how long it took until a later call scored the same image."""
+    return scoring.retry_latency(inputs.responses(spark, tables))
 
 
 def failed_scoring_report(spark: SparkSession, tables: str) -> DataFrame:
@@ -133,6 +144,29 @@ def validation_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return curves.validation_metrics(curves.one_vs_rest(train, inputs.classes(spark, tables)))
 
 
+def tune_class_thresholds(spark: SparkSession, tables: str) -> DataFrame:
+    """Each class's best threshold on the models' scores of training items, measured on the test items."""
+    preds = materialize(inputs.predictions(spark, tables).select("model", "item_id", "true_label", "scores", "split"))
+    classes = materialize(inputs.classes(spark, tables))
+    thresholds = materialize(curves.tune_thresholds(curves.one_vs_rest(preds.where("split = 'train'"), classes)))
+    measured = curves.metrics_at_thresholds(curves.one_vs_rest(preds.where("split = 'test'"), classes), thresholds)
+    return measured.select(
+        "model", "label", "threshold", "f1_train", "precision", "recall", "f1", "f1_default", "support"
+    )
+
+
+def persistent_errors(spark: SparkSession, tables: str) -> DataFrame:
+    """Images that every model version which scored them got wrong, likely misfiled."""
+    wrong = errors.persistent_errors(inputs.predictions(spark, tables))
+    path = F.concat(F.lit(inputs.IMAGE_ROOT), "item_id")
+    return wrong.select("item_id", "label", "split", path.alias("path"), "n_models", "agreed_label", "mean_confidence")
+
+
+def compare_versions_on_common_items(spark: SparkSession, tables: str) -> DataFrame:
+    """Every pair of model versions on the test items both predicted, with the odds that they differ by chance."""
+    return compare.compare_on_common_items(inputs.versions(spark, tables), inputs.test_predictions(spark, tables))
+
+
 def misclassified(spark: SparkSession, tables: str) -> DataFrame:
     """Wrong test predictions per model."""
     preds = errors.misclassified(inputs.test_predictions(spark, tables))
