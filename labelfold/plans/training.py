@@ -6,14 +6,17 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from labelfold.operators import dataset, errors, features, metrics, models, text
+from labelfold.operators import dataset, dedup, errors, features, metrics, models, text
 from labelfold.plans import inputs
-from labelfold.settings import materialize, run_folder
+from labelfold.settings import materialize, run_folder, saved
+from labelfold.sources import versions
 from labelfold.sources.files import read_image_tree
 from labelfold.sources.tables import read_table
 
 # Regularisation strengths compared by the bounded search of a retraining run.
 RETRAIN_GRID = (0.0, 0.01, 0.1)
+# The name under which a classifier of the collection is published.
+CLASSIFIER = "image-classifier"
 # Letters read per document by the quick (v1) and the longer (v2) language model.
 LANGUAGE_VERSIONS = (("v1", 4), ("v2", 12))
 
@@ -71,13 +74,14 @@ def train_logistic_regression(spark: SparkSession, tables: str) -> DataFrame:
 def retrain_with_budget(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Bounded search on validation folds of the training rows, refit, predict the test items.
 
-    Writes the compared settings and the chosen model (a new version) under ``output``.
+    Writes the compared settings under ``output``, and publishes the chosen model there as the next version
+    of ``CLASSIFIER``.
     """
     out = output or run_folder(spark, "retrain_with_budget")
     feats = _materialised_features(spark, tables, out)
     best, settings = models.search_logistic_regression(feats.filter(F.col("split") == "train"), RETRAIN_GRID)
     settings.write.mode("overwrite").parquet(f"{out}/settings")
-    best.write().overwrite().save(f"{out}/model")
+    publish_model(spark, best, out, CLASSIFIER)
     scored = models.score_model(best, feats.filter(F.col("split") == "test"))
     return scored.select("item_id", "label", "predicted_label", "confidence")
 
@@ -102,13 +106,121 @@ def train_and_score_classifier(spark: SparkSession, tables: str, output: str | N
     return report.select("label", "precision", "recall", "f1", "support")
 
 
-def batch_score_items(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Score every selected item with a classifier fitted on the training split."""
-    out = output or run_folder(spark, "batch_score_items")
-    feats = _materialised_features(spark, tables, out)
-    model = models.fit_logistic_regression(feats.filter(F.col("split") == "train"))
-    scored = models.score_model(model, feats)
-    return scored.select("item_id", "label", "split", "scores", "predicted_label", "confidence")
+def publish_model(spark: SparkSession, model: PipelineModel, registry: str, name: str) -> int:
+    """Save ``model`` as the next version of ``name``; other versions and names stay as they are."""
+    folder = versions.new_folder(registry)
+    model.save(folder)
+    return versions.publish(spark, registry, name, folder)
+
+
+def publish_classifier(spark: SparkSession, tables: str, registry: str, name: str = CLASSIFIER) -> int:
+    """Train a classifier on the training items and publish it under ``name``; returns its version."""
+    feats = saved(image_features(spark, tables).where("split = 'train'"), "training-features")
+    return publish_model(spark, models.fit_logistic_regression(feats), registry, name)
+
+
+def score_collection(
+    spark: SparkSession, tables: str, registry: str, name: str = CLASSIFIER, output: str | None = None
+) -> DataFrame:
+    """Score every image of the collection with the model published as ``name``, training nothing.
+
+    An unknown name is an error. ``split`` is null for images outside the requested classes. Images that
+    do not decode are listed in ``<output>/undecodable``.
+    """
+    model = PipelineModel.load(versions.find(spark, registry, name))
+    out = output or run_folder(spark, "score_collection")
+    items = inputs.items(spark, tables).select("item_id", "label", "content")
+    decoded = saved(features.decode_features(items), "collection-features")
+    decoded.where("not decoded").select("item_id", "label").write.parquet(f"{out}/undecodable")
+    scored = models.score_model(model, decoded.where("decoded"))
+    split = inputs.split(spark, tables).select("item_id", "split")
+    return scored.join(split, "item_id", "left").select(
+        "item_id", "label", "split", "predicted_label", "confidence", "scores"
+    )
+
+
+def score_with_published_model(
+    spark: SparkSession, tables: str, name: str = CLASSIFIER, registry: str | None = None
+) -> DataFrame:
+    """Whole scoring job: publish a classifier under ``name``, then score the whole collection by that name."""
+    registry = registry or run_folder(spark, "models")
+    publish_classifier(spark, tables, registry, name)
+    return score_collection(spark, tables, registry, name)
+
+
+def batch_score_items(
+    spark: SparkSession, tables: str, name: str = CLASSIFIER, registry: str | None = None
+) -> DataFrame:
+    """Score every selected item with the model published as ``name``; it is trained only if there is none yet."""
+    registry = registry or run_folder(spark, "models")
+    if versions.published(spark, registry, name) is None:
+        publish_classifier(spark, tables, registry, name)
+    return score_collection(spark, tables, registry, name).where(F.col("split").isNotNull()).select(
+        "item_id", "label", "split", "scores", "predicted_label", "confidence"
+    )
+
+
+def reviewed_training_items(train: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Training items with a ``reason`` to leave them out, or null.
+
+    Out go ``suspects`` (by ``item_id``), and then of remaining items with equal ``content_sha256`` all but
+    the smallest id.
+    """
+    marked = train.join(suspects.select("item_id", F.lit("persistent_error").alias("_suspect")), "item_id", "left")
+    marked = saved(marked, "reviewed-items")
+    flags = dedup.flag_duplicates(marked.where(F.col("_suspect").isNull()).drop("_suspect"))
+    copies = flags.where(F.col("status") != "OK").select("item_id", F.lit("duplicate").alias("_copy"))
+    return marked.join(copies, "item_id", "left").select(
+        *train.columns, F.coalesce("_suspect", "_copy").alias("reason")
+    )
+
+
+def retrain_after_review(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Whole improvement job: clean the training set by the error analysis, retrain, compare both models.
+
+    Images that every scored version gets wrong and repeated images leave the training set; they are written
+    with their reasons to ``<output>/left_out``. The retrained model is published in ``output`` as the next
+    version of ``CLASSIFIER``. Both models are measured per class on the same test items, none removed.
+    """
+    out = output or run_folder(spark, "retrain_after_review")
+    feats = _materialised_features(spark, tables, run_folder(spark, "retrain_after_review"))
+    suspects = errors.persistent_errors(inputs.predictions(spark, tables))
+    digests = inputs.items(spark, tables).select("item_id", F.sha2("content", 256).alias("content_sha256"))
+    train = feats.where("split = 'train'")
+    reviewed = reviewed_training_items(train.select("item_id", "label").join(digests, "item_id"), suspects)
+    reviewed = saved(reviewed.select("item_id", "label", "reason"), "reviewed-training")
+    reviewed.where(F.col("reason").isNotNull()).write.parquet(versions.new_folder(f"{out}/left_out"))
+
+    before = models.fit_logistic_regression(train)
+    kept = train.join(reviewed.where(F.col("reason").isNull()).select("item_id"), "item_id", "left_semi")
+    after = models.fit_logistic_regression(saved(kept, "kept-features"))
+    publish_model(spark, after, out, CLASSIFIER)
+
+    test = feats.where("split = 'test'").select("item_id", "label", "features")
+    predicted = [
+        models.score_model(model, test).select(
+            F.lit(name).alias("model"), "item_id", F.col("label").alias("true_label"), "predicted_label"
+        ) for name, model in (("before", before), ("after", after))
+    ]
+    predicted = saved(predicted[0].unionByName(predicted[1]), "reviewed-predictions")
+    classes = inputs.classes(spark, tables)
+    report = metrics.class_report(predicted, classes).groupBy("label").agg(
+        F.max("support").alias("support"),
+        *[F.max(F.when(F.col("model") == name, F.col("f1"))).alias(f"f1_{name}") for name in ("before", "after")],
+    )
+    sizes = reviewed.groupBy("label").agg(
+        F.count(F.lit(1)).alias("n_train_before"), F.count_if(F.col("reason").isNull()).alias("n_train_after")
+    )
+    shares = metrics.accuracy(predicted).agg(
+        *[F.max(F.when(F.col("model") == name, F.col("accuracy"))).alias(f"accuracy_{name}") for name in ("before", "after")]
+    )
+    rows = classes.select("label").join(report, "label", "left").join(sizes, "label", "left")
+    return rows.select(
+        "label",
+        *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in ("n_train_before", "n_train_after", "support")],
+        "f1_before", "f1_after", (F.col("f1_after") - F.col("f1_before")).alias("delta"),
+        *[shares.select(name).scalar().alias(name) for name in shares.columns],
+    )
 
 
 def train_on_folder(spark: SparkSession, root: str, model_folder: str) -> DataFrame:

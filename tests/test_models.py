@@ -8,9 +8,11 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from labelfold.plans import training
+from labelfold.plans import inputs, training
+from labelfold.sources import versions
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +53,58 @@ def test_retraining_search_bound(spark, tables):
     best = max(r["validation_accuracy"] for r in settings)
     accuracy = sum(r["label"] == r["predicted_label"] for r in got) / len(got)
     assert accuracy >= 0.85 and accuracy >= best - 0.05
-    assert os.path.isdir(os.path.join(out, "model"))
+    best_model = PipelineModel.load(versions.find(spark, out, training.CLASSIFIER))
+    assert best_model.stages[-1].getRegParam() in {r["reg_param"] for r in settings if r["validation_accuracy"] == best}
+    training.retrain_with_budget(spark, tables, output=out)
+    assert versions.versions(spark, out).count() == 2 and len(set(r["folder"] for r in versions.versions(spark, out).collect())) == 2
+
+
+def test_scoring_by_name_trains_nothing(spark, tables, feature_rows, tmp_path, monkeypatch):
+    registry, out = str(tmp_path / "models"), str(tmp_path / "out")
+    assert training.publish_classifier(spark, tables, registry, "other") == 1
+    with pytest.raises(LookupError, match="unknown"):
+        training.score_collection(spark, tables, registry, "unknown")
+    monkeypatch.setattr(training.models, "fit_logistic_regression", None)
+    rows = training.score_collection(spark, tables, registry, "other", out).collect()
+    items = {r["item_id"] for r in inputs.items(spark, tables).select("item_id").collect()}
+    failed = {r["item_id"] for r in spark.read.parquet(f"{out}/undecodable").collect()}
+    scored = {r["item_id"]: r for r in rows}
+    assert len(scored) == len(rows) and failed and set(scored) == items - failed
+    assert {i: r["split"] for i, r in scored.items() if r["split"]} == {r["item_id"]: r["split"] for r in feature_rows}
+    trained = {r["label"] for r in feature_rows if r["split"] == "train"}
+    for r in rows:
+        assert set(r["scores"]) == trained and math.isclose(sum(r["scores"].values()), 1, abs_tol=1e-6)
+        assert (r["confidence"], r["predicted_label"]) == min((r["scores"][k], k) for k in trained if r["scores"][k] == max(r["scores"].values()))
+    test = [r for r in rows if r["split"] == "test"]
+    assert sum(r["label"] == r["predicted_label"] for r in test) >= 0.85 * len(test)
+    chosen = training.batch_score_items(spark, tables, "other", registry).collect()
+    assert {r["item_id"]: r["scores"] for r in chosen} == {i: r["scores"] for i, r in scored.items() if r["split"]}
+
+
+def test_review_leaves_out_suspects_then_copies(spark):
+    rows = [("a/1", "a", "x"), ("a/2", "a", "x"), ("b/1", "b", "x"), ("a/3", "a", "y"), ("a/4", "a", "z"), ("a/5", "a", "z")]
+    train = spark.createDataFrame(rows, "item_id string, label string, content_sha256 string")
+    suspects = spark.createDataFrame([("a/1",), ("a/3",), ("c/9",)], "item_id string")
+    found = {r["item_id"]: r["reason"] for r in training.reviewed_training_items(train, suspects).collect()}
+    assert found == {
+        "a/1": "persistent_error", "a/3": "persistent_error", "a/2": None, "b/1": "duplicate", "a/4": None, "a/5": "duplicate"
+    }
+
+
+def test_retraining_after_review(spark, tables, feature_rows, tmp_path):
+    out = str(tmp_path)
+    rows = training.retrain_after_review(spark, tables, out).collect()
+    left_out = spark.read.parquet(f"{out}/left_out/*").collect()
+    assert {r["reason"] for r in left_out} <= {"persistent_error", "duplicate"} and left_out
+    assert len({r["item_id"] for r in left_out}) == len(left_out)
+    for r in rows:
+        own = [f["split"] for f in feature_rows if f["label"] == r["label"]]
+        assert (r["n_train_before"], r["support"]) == (own.count("train"), own.count("test"))
+        assert r["n_train_before"] - r["n_train_after"] == sum(o["label"] == r["label"] for o in left_out)
+        assert r["delta"] == r["f1_after"] - r["f1_before"]
+    assert {r["label"] for r in rows} == {r["label"] for r in inputs.classes(spark, tables).collect()}
+    assert min(rows[0]["accuracy_before"], rows[0]["accuracy_after"]) >= 0.85
+    assert versions.find(spark, out, training.CLASSIFIER)
 
 
 def test_language_features_count_letters(spark):
