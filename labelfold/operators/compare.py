@@ -164,5 +164,5 @@ def compare_on_common_items(versions: DataFrame, predictions: DataFrame) -> Data
     return filled.select(
         "base", "new", n_common.alias("n_common"), *names, base_share.alias("accuracy_base"),
         new_share.alias("accuracy_new"), (new_share - base_share).alias("delta"),
-        F.udf(sign_test, "double")(new_only, base_only).alias("p_value"),
+        F.udf(lambda wins, losses: sign_test(wins, losses), "double")(new_only, base_only).alias("p_value"),
     )

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelfold.operators import dataset, dedup, uploads
+from labelfold.operators import dataset, dedup, features, uploads
 from labelfold.plans import inputs
 from labelfold.settings import run_folder, saved, shared_root
 from labelfold.sources import files as file_source
@@ -132,11 +132,10 @@ def _write_dataset(items: DataFrame, catalog: DataFrame, folder: str) -> None:
     through a broadcast of one threshold per class.
     """
     dataset.missing_classes(items.select("label"), catalog).write.parquet(f"{folder}/missing_classes")
-    requested = dataset.requested_items(items, catalog)
-    split = dataset.stratified_split(requested.select("item_id", "label"), inputs.RATIO, inputs.SEED)
+    split = dataset.stratified_split(items.select("item_id", "label"), inputs.RATIO, inputs.SEED)
     dataset.split_summary(split, catalog).write.parquet(f"{folder}/split_summary")
     thresholds = dataset.split_thresholds(split, inputs.SEED)
-    with_split = dataset.apply_split(requested.select("item_id", "label", "length", "content"), thresholds, inputs.SEED)
+    with_split = dataset.apply_split(items.select("item_id", "label", "length", "content"), thresholds, inputs.SEED)
     write_split(with_split, f"{folder}/items")
 
 
@@ -153,20 +152,20 @@ def prepare_dataset(spark: SparkSession, tables: str, output: str | None = None)
     """
     registry = _dataset_registry(spark, output)
     folder = versions.new_folder(registry)
-    _write_dataset(inputs.items(spark, tables), inputs.catalog(spark, tables), folder)
+    catalog = inputs.catalog(spark, tables)
+    _write_dataset(dataset.requested_items(inputs.items(spark, tables), catalog), catalog, folder)
     versions.publish(spark, registry, "prepared", folder)
     return read_split(spark, f"{versions.find(spark, registry, 'prepared')}/items")
 
 
 def add_new_items(arrivals: DataFrame, catalog: DataFrame, folder: str, since: datetime) -> int:
-    """Add those ``arrivals`` of requested classes that a written data set lacks; returns their number.
+    """Add those ``arrivals`` that a written data set lacks; returns their number.
 
     Earlier items keep their split, and their files are not touched. A summary of the whole split is written
     to a folder of its own under ``split_summaries``. Adding the same arrivals again changes nothing.
     """
     spark = arrivals.sparkSession
     kept = read_split(spark, f"{folder}/items").select("item_id", "label", "split")
-    arrivals = dataset.requested_items(arrivals, catalog)
     new = saved(arrivals.select("item_id", "label").join(kept, "item_id", "left_anti"), "new-items")
     n_new, n_arrivals = new.count(), arrivals.count()
     if not n_new:
@@ -193,7 +192,8 @@ def extend_dataset(
     ``is_new`` marks what this update added. Running it again changes nothing.
     """
     registry = output or run_folder(spark, "extend_dataset")
-    items, catalog = inputs.items(spark, tables), inputs.catalog(spark, tables)
+    catalog = inputs.catalog(spark, tables)
+    items = dataset.requested_items(inputs.items(spark, tables), catalog)
     folder = versions.published(spark, registry, "extended")
     if folder is None:
         folder = versions.new_folder(registry)
@@ -205,6 +205,30 @@ def extend_dataset(
     return extended.select("item_id", "label", "split", is_new.alias("is_new"), "length", "content")
 
 
+def prepare_image_folder(
+    spark: SparkSession, root: str, catalog: DataFrame, output: str | None = None
+) -> DataFrame:
+    """Whole preparation job on an image folder ``<root>/<label>/<name>`` with JPEG, PNG and BMP files.
+
+    Every class folder is split 80/20 with seed 42. Publishes a new version of the data set ``prepared`` in
+    ``output`` (default: a fresh folder), with the reports ``missing_classes`` (requested by ``catalog`` but
+    without a folder), ``split_summary`` and ``undecodable``, and the ``features`` that this returns: one row
+    for each file that decodes, with ``format`` by its bytes, size in pixels and pooled colours. Spark's image
+    source decodes the files, at the speed of the JVM's codecs.
+    """
+    registry = output or run_folder(spark, "prepare_image_folder")
+    folder = versions.new_folder(registry)
+    files = file_source.read_file_tree(spark, root)
+    _write_dataset(files, catalog, folder)
+    about = read_split(spark, f"{folder}/items").select("item_id", "split", file_source.file_format(F.col("content")).alias("format"))
+    pixels = saved(features.tree_features(file_source.read_image_tree(spark, root)), "folder-features")
+    pixels.where("not decoded").select("item_id", "label").write.parquet(f"{folder}/undecodable")
+    decoded = pixels.where("decoded").join(about, "item_id")
+    decoded.select("item_id", "label", "split", "format", "height", "width", "features").write.parquet(f"{folder}/features")
+    versions.publish(spark, registry, "prepared", folder)
+    return spark.read.parquet(f"{folder}/features")
+
+
 def upload_training_set(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Whole ingest job: batch manifest, duplicate flags and per-batch accepted counts.
 

@@ -8,6 +8,8 @@ bytes from the scan unless a caller asks for them.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,15 +83,41 @@ def scan_rejects(files: DataFrame, root: str) -> DataFrame:
     )
 
 
+def _class_folders(root: str) -> str:
+    """Glob of the class folders, so that one listing per folder finds all its files, but no nested ones."""
+    return root.rstrip("/") + "/*"
+
+
+def _in_class_folder(path: Column, root: str) -> Column:
+    """Whether a listed file lies in a folder below ``root``; the glob also finds files in ``root`` itself."""
+    folder = re.sub(r"^[\w+.-]+:(//[^/]*)?", "", root.rstrip("/"))
+    tail = F.substring_index(path, "/", -2)
+    return F.substring(path, F.lit(1), F.length(path) - F.length(tail) - 1).endswith(folder)
+
+
 def read_binary_tree(spark: SparkSession, root: str) -> DataFrame:
-    """List a real image tree with Spark's ``binaryFile`` source, two levels deep.
+    """List a real image tree ``<root>/<label>/<name>`` with Spark's ``binaryFile`` source.
 
-    The glob keeps the listing to ``<root>/<label>/<name>`` so nested folders are not read.
-    Spark itself skips empty files and names starting with ``_`` or ``.``. The source's
-    ``modificationTime`` column is renamed to ``modification_time``, as in stored listings.
+    Nested folders are not read. Spark itself skips empty files and names starting with ``_`` or ``.``. The
+    source's ``modificationTime`` column is renamed to ``modification_time``, as in stored listings.
     """
-    listing = spark.read.format("binaryFile").load(root.rstrip("/") + "/*/*")
-    return listing.withColumnRenamed("modificationTime", "modification_time")
+    listing = spark.read.format("binaryFile").load(_class_folders(root))
+    return listing.where(_in_class_folder(F.col("path"), root)).withColumnRenamed("modificationTime", "modification_time")
+
+
+def file_format(content: Column) -> Column:
+    """``jpeg``, ``png`` or ``bmp`` by the first bytes of a file, whatever its name says; else null."""
+    start = F.hex(F.substring(content, 1, 4))
+    return F.when(start.startswith("FFD8FF"), "jpeg").when(start == "89504E47", "png").when(start.startswith("424D"), "bmp")
+
+
+def read_file_tree(spark: SparkSession, root: str) -> DataFrame:
+    """Items of a real image tree with their bytes: ``item_id``, ``label``, ``name``, ``length`` and ``content``."""
+    parts = F.split("path", "/")
+    items = read_binary_tree(spark, root).select(
+        F.element_at(parts, -2).alias("label"), F.element_at(parts, -1).alias("name"), "length", "content"
+    )
+    return items.where(_has_image_extension(F.col("name"))).select(F.concat_ws("/", "label", "name").alias("item_id"), "*")
 
 
 def read_image_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -98,8 +126,9 @@ def read_image_tree(spark: SparkSession, root: str) -> DataFrame:
     Columns ``item_id``, ``label``, ``name`` and the source's ``image``. Files with another
     extension are left out; an image that does not decode keeps its row, with height -1.
     """
-    images = spark.read.format("image").load(root.rstrip("/") + "/*/*")
+    images = spark.read.format("image").load(_class_folders(root))
     # The source gives paths as URLs, in which a plus sign stands for itself.
     path = F.url_decode(F.replace(F.col("image.origin"), F.lit("+"), F.lit("%2B")))
+    images = images.where(_in_class_folder(path, root))
     items = images.select(F.element_at(F.split(path, "/"), -2).alias("label"), F.element_at(F.split(path, "/"), -1).alias("name"), "image")
     return items.where(_has_image_extension(F.col("name"))).select(F.concat_ws("/", "label", "name").alias("item_id"), "*")

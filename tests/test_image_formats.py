@@ -6,8 +6,11 @@ import numpy as np
 import pytest
 
 from labelfold.operators.features import decode_features, tree_features
+from labelfold.plans.preparation import prepare_image_folder
 from labelfold.plans.training import score_folder, train_on_folder
+from labelfold.sources import versions
 from labelfold.sources.files import read_image_tree
+from labelfold.sources.splits import read_split
 
 LABEL = "garuda+ñ fold"
 # Red, green, blue.
@@ -33,6 +36,9 @@ def image_root(spark, tmp_path):
         write_image(spark, folder / name, kind, COLOUR)
     (folder / "broken.jpeg").write_bytes(b"not an image")
     (folder / "notes.txt").write_text("no image either")
+    (folder / "nested").mkdir()
+    for stray in (folder / "nested" / "d.png", tmp_path / "e.png"):
+        write_image(spark, stray, "png", COLOUR)
     return str(tmp_path)
 
 
@@ -47,6 +53,21 @@ def test_jpeg_bmp_and_png_folders(spark, image_root):
         assert np.allclose(rows[name]["features"], np.array(COLOUR * 4) / 255, atol=0.02)
 
 
+def test_prepare_a_folder(spark, image_root, tmp_path_factory):
+    catalog = spark.createDataFrame([(LABEL, None, True), ("absent", "Ausente", True)], "label string, display_name string, in_scope boolean")
+    output = str(tmp_path_factory.mktemp("sets"))
+    rows = {r["item_id"]: r for r in prepare_image_folder(spark, image_root, catalog, output).collect()}
+    assert {i: (r["format"], r["height"], r["width"], r["label"]) for i, r in rows.items()} == {
+        f"{LABEL}/{name}": (kind, 8, 12, LABEL) for name, kind in (("a.JPG", "jpeg"), ("b 1.bmp", "bmp"), ("c.png", "png"))
+    }
+    folder = versions.find(spark, output, "prepared")
+    split = {r["item_id"]: r["split"] for r in read_split(spark, f"{folder}/items").collect()}
+    assert len(split) == 4 and list(split.values()).count("train") == 3
+    assert all(r["split"] == split[i] for i, r in rows.items())
+    assert [r["item_id"] for r in spark.read.parquet(f"{folder}/undecodable").collect()] == [f"{LABEL}/broken.jpeg"]
+    assert [r["label"] for r in spark.read.parquet(f"{folder}/missing_classes").collect()] == ["absent"]
+
+
 def test_own_decoder(spark):
     items = spark.createDataFrame([("x", bytearray(b"\x10")), ("y", bytearray(b"")), ("z", None)], "item_id string, content binary")
     grey = lambda data: np.full((2, 2, 3), data[0], dtype=np.uint8) if data else None
