@@ -4,8 +4,8 @@ A document longer than a sequence is cut into full sequences and a rest. Fitting
 a cutting-stock problem: which combinations of lengths (patterns) fill a sequence best, and how often
 is each used? Column generation solves it on the histogram of lengths: a linear program over the known
 patterns prices the lengths, a knapsack over those prices finds the pattern that would help most, and
-so on until none does. The counts are rounded down and what is left over is placed first-fit. Short pieces
-are planned by their exact lengths and fill the room that the others leave, longest first. Documents
+so on until none does. The counts are rounded down and what is left over is placed first-fit. Where there are
+many lengths, long ones are rounded up for the program, and short pieces fill the room that this leaves. Documents
 are then ranked within their length class, and the ranks are dealt to the patterns' places. Only the
 histogram and the patterns pass through the driver; their size depends on the sequence length alone.
 """
@@ -28,10 +28,11 @@ from labelfold.llm.tokens import ENCODING_SLICE_BYTES, MAX_REMEMBERED_CHUNKS, te
 from labelfold.operators.ordering import running_totals
 
 SEQUENCE_TOKENS = 2048
-# The linear program's lengths are rounded up to a multiple of this to keep it small.
-LENGTH_STEP = 16
-# Lengths below one of these shares of a sequence are planned exactly; the share that needs the fewest sequences is taken.
-EXACT_SHARES = (0, 1 / 8, 1 / 4, 1)
+# The linear program takes at most so many lengths; more are rounded up to a common step.
+PROGRAM_LENGTHS = 128
+# When lengths are rounded, pieces below one of these shares of the longest fill the room that the program's patterns
+# leave. The share that needs the fewest sequences is taken.
+FILLING_SHARES = (0, 1 / 8, 1 / 4)
 RANKING_PIECES = 1 << 8
 # The linear program ends within this share of its optimum.
 TOLERANCE = 1e-3
@@ -139,17 +140,25 @@ def _filled(used: Mapping[Pattern, int], demand: Mapping[int, int], capacity: in
     return dict(filled)
 
 
-def packing_plan(lengths: Mapping[int, int], capacity: int, step: int = LENGTH_STEP) -> tuple[int, dict[Pattern, int]]:
-    """How often to use which pattern for so many pieces of each length, and the length from which on they are rounded."""
+def packing_plan(lengths: Mapping[int, int], capacity: int) -> tuple[int, int, dict[Pattern, int]]:
+    """Which patterns to use how often for so many pieces of each length.
+
+    Returns the length from which on lengths are rounded up, the step of this rounding, and the patterns.
+    """
+    longest = max(lengths, default=1)
+    if len(lengths) <= PROGRAM_LENGTHS:
+        return longest + 1, 1, cutting_stock(lengths, capacity)
+    least = -(-longest // PROGRAM_LENGTHS)
+    step = next(step for step in range(least, capacity + 1) if capacity % step == 0)  # so that the longest still fit
     plans = []
-    for exact in sorted({int(share * capacity) + (share == 1) for share in EXACT_SHARES}):
+    for exact in (int(share * longest) for share in FILLING_SHARES):
         rounded: Counter[int] = Counter()
         for length, count in lengths.items():
             if length >= exact:
                 rounded[-(-length // step)] += count
         used = {tuple((size * step, n) for size, n in p): k for p, k in cutting_stock(rounded, capacity // step).items()}
-        plans.append((exact, _filled(used, {n: count for n, count in lengths.items() if n < exact}, capacity)))
-    return min(plans, key=lambda plan: sum(plan[1].values()))
+        plans.append((exact, step, _filled(used, {n: count for n, count in lengths.items() if n < exact}, capacity)))
+    return min(plans, key=lambda plan: sum(plan[2].values()))
 
 
 _PIECES = pa.schema([
@@ -208,11 +217,11 @@ def token_pieces(
     return rows.mapInArrow(cut, fields + (", ids array<int>" if with_ids else ""))
 
 
-def assign_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, step: int = LENGTH_STEP) -> DataFrame:
+def assign_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` in the sequence to saved ``pieces``; at most ``capacity`` ids each."""
     spark = pieces.sparkSession
     lengths = {row["length"]: row["count"] for row in pieces.groupBy("length").count().collect()}
-    exact, plan = packing_plan(lengths, capacity, step)
+    exact, step, plan = packing_plan(lengths, capacity)
     length = F.col("length")
     sized = pieces.withColumn("_class", F.when(length < exact, length).otherwise(F.ceil(length / step) * step).cast("int"))
     places, first_sequence, rank = [], 0, Counter()

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+from collections import Counter
 
+import numpy as np
+
+from labelfold.llm import packing
 from labelfold.llm.packing import cutting_stock, pack_documents, packing_plan
 from tests.llm.rows import documents, no_documents, odd_documents, text
 
@@ -25,19 +29,49 @@ def test_patterns_place_every_piece_near_the_bound():
     assert cutting_stock({}, 256) == {}
 
 
+def placed_pieces(plan, capacity):
+    placed = Counter()
+    for pattern, times in plan.items():
+        assert sum(size * count for size, count in pattern) <= capacity
+        for size, count in pattern:
+            placed[size] += times * count
+    return placed
+
+
 def test_short_pieces_fill_the_sequences():
     for lengths in ({1: 4096}, {50: 4000}, {size: 300 for size in range(1, 101)}, {50: 3000, 1500: 300, 2048: 7}):
-        exact, plan = packing_plan(lengths, 2048)
-        placed = {}
-        for pattern, times in plan.items():
-            assert sum(size * count for size, count in pattern) <= 2048
-            for size, count in pattern:
-                placed[size] = placed.get(size, 0) + times * count
+        exact, _, plan = packing_plan(lengths, 2048)
+        placed = placed_pieces(plan, 2048)
         assert sum(placed.values()) == sum(lengths.values())
         assert all(placed[size] == count for size, count in lengths.items() if size < exact)
         full = sum(size * count for size, count in lengths.items()) / 2048
         assert sum(plan.values()) <= 1.025 * full + 1  # 40 pieces of 50 ids leave 48 of 2048
-    assert packing_plan({}, 2048)[1] == {}
+    assert packing_plan({}, 2048)[2] == {}
+
+
+def test_sequences_come_from_the_linear_program(monkeypatch):
+    """With many pieces of many lengths, most sequences use its patterns, and the plan is within 1% of the bound."""
+    amounts = []
+
+    def spied(*arguments):
+        columns, used = fractional_patterns(*arguments)
+        amounts.append(np.floor(used + 1e-9).sum())
+        return columns, used
+
+    fractional_patterns = packing._fractional_patterns
+    monkeypatch.setattr(packing, "_fractional_patterns", spied)
+    draw = random.Random(4)
+    lengths = Counter(min(int(draw.lognormvariate(5.5, 1.1)) + 1, 2048) for _ in range(40_000)) + Counter({2048: 3000})
+    for capacity in (2048, 2200):
+        amounts.clear()
+        exact, step, plan = packing_plan(lengths, capacity)
+        placed = placed_pieces(plan, capacity)
+        expected = Counter()
+        for size, count in lengths.items():
+            expected[size if size < exact else -(-size // step) * step] += count
+        assert placed == expected
+        assert sum(plan.values()) <= 1.01 * sum(size * count for size, count in lengths.items()) / capacity
+        assert min(amounts) >= 0.7 * sum(plan.values())
 
 
 def check_packed(rows, capacity):
