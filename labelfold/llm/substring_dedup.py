@@ -1,10 +1,11 @@
 """Remove passages that an earlier document, or an earlier place of the same one, already has.
 
-Stretches of ``PASSAGE_BYTES`` are compared by their 128-bit digests. Of each ``WINDOW`` neighbouring
-stretches the one whose first bytes hash lowest is taken, so the choice depends on the bytes alone, and two
-texts that share ``PASSAGE_BYTES + WINDOW - 1`` bytes anywhere have taken a common stretch there. Its first
-occurrence, by document id and place, owns it, and the others are removed. Where a run of removed stretches
-ends, the text is compared with the owner's byte by byte, so that the passage goes up to its last whole word.
+Texts are cut into chunks where a rolling gear hash of the bytes is lowest among its neighbours. So the cuts
+depend on the bytes around them alone, and words inserted earlier in a text move no later cut. Chunks are
+compared by their 128-bit digests. The first occurrence of a chunk, by document id and place, owns it. A run
+of chunks that others own is where a repeated passage shows; at both ends the text is compared with the
+owner's byte by byte, so that the passage goes from its first whole word to its last. It is removed if it
+then has ``PASSAGE_BYTES`` or more.
 """
 
 from __future__ import annotations
@@ -23,8 +24,12 @@ from labelfold.settings import saved
 
 # Repeated text is a passage, not a common phrase, from this length on.
 PASSAGE_BYTES = 120
-# One stretch is taken of so many neighbours; passages of 199 bytes, some 35 words, are always found.
+# There is a cut among so many neighbouring bytes, and chunks have some 50 bytes.
 WINDOW = 80
+# Of two cuts that are nearer than this, the one with the lower hash stays.
+SHORTEST_CHUNK = 24
+# The owner's text is compared for so many bytes beyond a run of chunks.
+BESIDE_BYTES = 160
 # A passage's edge is moved to the next word boundary, unless that is further away than this.
 MAX_WORD_BYTES = 40
 _HASHED_BYTES = 16
@@ -45,17 +50,17 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def taken_stretches(part: TextSlice) -> np.ndarray:
-    """Where in ``part.data`` the stretches begin that are compared; none reaches over a text's end."""
+def cut_points(part: TextSlice) -> np.ndarray:
+    """Where in ``part.data`` chunks begin, apart from the beginnings of the texts."""
     size, first = len(part.data), part.ends[:-1]
-    stretches = np.maximum(np.diff(part.ends) - PASSAGE_BYTES + 1, 0)
-    windows = np.where(stretches > 0, np.maximum(stretches - WINDOW + 1, 1), 0)
+    places = np.maximum(np.diff(part.ends) - _HASHED_BYTES + 1, 0)
+    windows = np.where(places > 0, np.maximum(places - WINDOW + 1, 1), 0)
 
     def within(counts: np.ndarray) -> np.ndarray:
         change = np.bincount(first, counts > 0, size + 1) - np.bincount(first + counts, counts > 0, size + 1)
         return np.cumsum(change[:size]) > 0
 
-    inside = within(stretches)
+    inside = within(places)
     hashes = np.full(size, 2**16 - 1, dtype=np.uint16)
     hashes[: max(size - _HASHED_BYTES + 1, 0)] = np.maximum(gear_hashes(part.data)[_HASHED_BYTES - 1 :], 1)
     hashes[~inside] = 2**16 - 1
@@ -66,18 +71,31 @@ def taken_stretches(part: TextSlice) -> np.ndarray:
     lowest[~within(windows)] = 0
     for step in (1, 2, 4, 8, 16, 32, WINDOW - 64):
         lowest[step:] = np.maximum(lowest[step:], lowest[:-step])
-    taken = np.flatnonzero((lowest == hashes) & inside)
-    if len(taken) < 3:
-        return taken
+    cuts = np.flatnonzero((lowest == hashes) & inside)
+    if len(cuts) < 2:
+        return cuts
     # Text that repeats itself at short distance ties throughout: both ends stay, and one in 40 bytes between.
-    tied = (hashes[taken[1:]] == hashes[taken[:-1]]) & (np.diff(taken) < WINDOW)
+    tied = (hashes[cuts[1:]] == hashes[cuts[:-1]]) & (np.diff(cuts) < WINDOW)
     begins = np.flatnonzero(np.append(True, ~tied))
     run = np.cumsum(np.append(True, ~tied)) - 1
-    bucket = (taken - taken[begins[run]]) // (WINDOW // 2)
-    return taken[np.append(True, ~tied) | np.append(~tied, True) | np.append(True, np.diff(bucket) != 0)]
+    bucket = (cuts - cuts[begins[run]]) // (WINDOW // 2)
+    cuts = cuts[np.append(True, ~tied) | np.append(~tied, True) | np.append(True, np.diff(bucket) != 0)]
+    text, height = np.searchsorted(part.ends, cuts, side="right"), hashes[cuts]
+    near = (np.diff(cuts) < SHORTEST_CHUNK) & (text[1:] == text[:-1])
+    higher = near & (height[1:] >= height[:-1])
+    return cuts[~(np.append(False, higher) | np.append(near & ~higher, False))]
 
 
-_STRETCHES = pa.schema([(c, pa.int64()) for c in ("doc_id", "text_hash", "begin", "digest_a", "digest_b")])
+def chunks(part: TextSlice) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and length of every chunk; too short ones at either end of a text are left out."""
+    bounds = np.unique(np.concatenate([part.ends, cut_points(part)]))
+    begins, lengths = bounds[:-1], np.diff(bounds)
+    at_end = np.isin(begins, part.ends) | np.isin(bounds[1:], part.ends)
+    kept = (lengths >= SHORTEST_CHUNK) | ~at_end
+    return begins[kept], lengths[kept]
+
+
+_CHUNKS = pa.schema([(c, pa.int64()) for c in ("doc_id", "text_hash", "begin", "length", "digest_a", "digest_b")])
 
 
 def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -87,51 +105,54 @@ def _keyed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
-def text_stretches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every compared stretch: its document (``doc_id``, ``text_hash``), first byte and digest in two halves."""
+def text_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Every chunk: its document (``doc_id``, ``text_hash``), first byte, length and digest in two halves."""
 
     def cut(batches):
         for batch in batches:
             for part in text_slices(batch.column(2)):
-                data, begins = part.data.tobytes(), taken_stretches(part)
-                digests = [hashlib.blake2b(data[a : a + PASSAGE_BYTES], digest_size=16).digest() for a in begins.tolist()]
+                data, (begins, lengths) = part.data.tobytes(), chunks(part)
+                digests = [
+                    hashlib.blake2b(data[a : a + n], digest_size=16).digest() for a, n in zip(begins.tolist(), lengths.tolist())
+                ]
                 halves = np.frombuffer(b"".join(digests), dtype=np.int64).reshape(-1, 2)
                 row = np.searchsorted(part.ends, begins, side="right") - 1
                 at = pa.array(row + part.first)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(at), batch.column(1).take(at), pa.array(begins - part.ends[row], pa.int64()),
-                     pa.array(halves[:, 0]), pa.array(halves[:, 1])],
-                    schema=_STRETCHES,
+                     pa.array(lengths, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1])],
+                    schema=_CHUNKS,
                 )
 
-    return _keyed(docs, id_col, text_col).mapInArrow(cut, ", ".join(f"{name} long" for name in _STRETCHES.names))
+    return _keyed(docs, id_col, text_col).mapInArrow(cut, ", ".join(f"{name} long" for name in _CHUNKS.names))
 
 
 def _run_edges(found: str) -> Column:
-    """The first and last of adjoining stretches in the sorted array ``found``, as ``at``, ``opens`` and ``owner``."""
-    begin = lambda k: F.get(F.col(found), k)["begin"]
-    first = F.filter(found, lambda x, k: F.coalesce(x["begin"] > begin(k - 1) + PASSAGE_BYTES, F.lit(True)))
-    last = F.filter(found, lambda x, k: F.coalesce(x["begin"] + PASSAGE_BYTES < begin(k + 1), F.lit(True)))
+    """The two ends of each run of adjoining chunks in the sorted array ``found``, as ``at``, ``opens`` and ``owner``."""
+    end = lambda x: x["begin"] + x["owner"]["length"]
+    chunk = lambda k: F.get(F.col(found), k)
+    first = F.filter(found, lambda x, k: F.coalesce(x["begin"] > end(chunk(k - 1)), F.lit(True)))
+    last = F.filter(found, lambda x, k: F.coalesce(end(x) < chunk(k + 1)["begin"], F.lit(True)))
     edge = lambda at, opens, x: F.struct(at.alias("at"), F.lit(opens).alias("opens"), x["owner"].alias("owner"))
     return F.concat(
         F.transform(first, lambda x: edge(x["begin"], True, x)),
-        F.transform(last, lambda x: edge(x["begin"] + PASSAGE_BYTES, False, x)),
+        F.transform(last, lambda x: edge(end(x), False, x)),
     )
 
 
 def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The ``edges`` of what other places own, per document (``doc_id``, ``text_hash``).
 
-    An edge is the byte ``at`` which a run of repeated stretches ``opens`` or ends, with the owner's bytes
-    ``beside`` it. Most stretches occur once. They are sorted out by a count over half of their digest, which
-    shuffles two numbers a stretch; only the others are kept and compared by the whole digest.
+    An edge is the byte ``at`` which a run of repeated chunks ``opens`` or ends, with the owner's bytes
+    ``beside`` it. Most chunks occur once. They are sorted out by a count over half of their digest, which
+    shuffles two numbers a chunk; only the others are kept and compared by the whole digest.
     """
-    stretches = text_stretches(docs, id_col, text_col)
-    digest, place = ["digest_a", "digest_b"], ["doc_id", "text_hash", "begin"]
-    frequent = saved(stretches.groupBy("digest_a").count().where("count > 1").select("digest_a"), "repeated-digests")
-    repeated = saved(stretches.join(frequent, "digest_a"), "repeated-stretches")
-    owners = saved(repeated.groupBy(*digest).agg(F.min(F.struct(*place)).alias("owner")), "stretch-owners")
-    # A stretch that overlaps its owner, as in a line of dashes, is no second copy.
+    cut = text_chunks(docs, id_col, text_col)
+    digest, place = ["digest_a", "digest_b"], ["doc_id", "text_hash", "begin", "length"]
+    frequent = saved(cut.groupBy("digest_a").count().where("count > 1").select("digest_a"), "repeated-digests")
+    repeated = saved(cut.join(frequent, "digest_a"), "repeated-chunks")
+    owners = saved(repeated.groupBy(*digest).agg(F.min(F.struct(*place)).alias("owner")), "chunk-owners")
+    # A chunk close behind its owner, as in a line of dashes, is no second copy.
     same_text = F.col("doc_id").eqNullSafe(F.col("owner.doc_id")) & (F.col("text_hash") == F.col("owner.text_hash"))
     copies = repeated.join(owners, digest).where(~(same_text & (F.col("begin") < F.col("owner.begin") + PASSAGE_BYTES)))
     found = copies.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_set(F.struct("begin", "owner"))).alias("found"))
@@ -141,11 +162,11 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     texts = _keyed(docs, id_col, text_col).alias("t")
     same = F.col("t.doc_id").eqNullSafe(F.col("o.doc_id")) & (F.col("t.text_hash") == F.col("o.text_hash"))
     data, begin = F.col("t.text").cast("binary"), F.col("o.begin").cast("int")
-    before = F.least(begin, F.lit(WINDOW - 1))
+    before = F.least(begin, F.lit(BESIDE_BYTES))
     beside = texts.join(owning, same).select(
-        F.struct("o.doc_id", "o.text_hash", "o.begin").alias("owner"),
+        F.struct("o.doc_id", "o.text_hash", "o.begin", "o.length").alias("owner"),
         F.substring(data, begin - before + 1, before).alias("before"),
-        F.substring(data, begin + PASSAGE_BYTES + 1, F.lit(WINDOW - 1)).alias("after"),
+        F.substring(data, begin + F.col("o.length").cast("int") + 1, F.lit(BESIDE_BYTES)).alias("after"),
     )
     beside = saved(beside.distinct(), "owners-text")
     edge = F.struct("at", "opens", F.when(F.col("opens"), F.col("before")).otherwise(F.col("after")).alias("beside"))
@@ -176,10 +197,14 @@ def without_passages(text: str, edges) -> str:
     data, kept, last = text.encode(), [], 0
     ordered = sorted((e["at"], e["beside"]) for e in edges)
     for (begin, before), (end, after) in zip(ordered[::2], ordered[1::2]):
-        begin = _word_edge(data, begin - _common(data[max(begin - WINDOW, 0) : begin][::-1], before[::-1]), 1)
+        begin -= _common(data[max(begin - BESIDE_BYTES, 0) : begin][::-1], before[::-1])
+        end += _common(data[end : end + BESIDE_BYTES], after)
+        if end - begin < PASSAGE_BYTES:
+            continue
+        begin = _word_edge(data, begin, 1)
         while 0 < begin < end and IS_SPACE[data[begin]]:  # keeps the words around the passage apart
             begin += 1
-        end = _word_edge(data, end + _common(data[end : end + WINDOW], after), -1)
+        end = _word_edge(data, end, -1)
         kept.append(data[last:begin])
         last = max(last, end)
     return b"".join([*kept, data[last:]]).decode()

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
-from labelfold.llm.substring_dedup import PASSAGE_BYTES, WINDOW, dedupe_substrings, taken_stretches
+import random
+
+from labelfold.llm import storage
+from labelfold.llm.substring_dedup import PASSAGE_BYTES, SHORTEST_CHUNK, chunks, dedupe_substrings
 from labelfold.llm.text_arrays import TextSlice
 from tests.llm.rows import documents, no_documents, odd_documents, text
 
 import numpy as np
 
 
-def stretches(value: str) -> list[int]:
+def chunk_texts(value: str) -> list[str]:
     data = np.frombuffer(value.encode(), dtype=np.uint8)
-    return taken_stretches(TextSlice(0, data, np.array([0, len(data)]))).tolist()
+    begins, lengths = chunks(TextSlice(0, data, np.array([0, len(data)])))
+    return [value[a : a + n] for a, n in zip(begins.tolist(), lengths.tolist())]
 
 
-def test_stretches_fall_back_into_step_after_an_insertion():
-    base = text(1, 800)
-    before, after = stretches(base), stretches("inserted words " + base)
-    assert len({b + 15 for b in before} & set(after)) > 0.9 * len(before)
-    assert max(np.diff(before)) <= WINDOW and before[0] < WINDOW and before[-1] + PASSAGE_BYTES + WINDOW > len(base)
-    long_run = stretches("a" * 20_000)
-    assert long_run[-1] + PASSAGE_BYTES == 20_000 and 5 <= len(long_run) < 1000
+def test_an_insertion_changes_only_nearby_chunks():
+    base = text(1, 2000)
+    whole = chunk_texts(base)
+    assert len("".join(whole)) > len(base) - 2 * SHORTEST_CHUNK and 40 < np.mean([len(c) for c in whole]) < 80
+    for at in (0, 3000, 6007):
+        changed = chunk_texts(base[:at] + "inserted words" + base[at:])
+        assert len(set(whole) - set(changed)) <= 4
+    assert 100 < len(chunk_texts("a" * 20_000)) < 1000
 
 
 def test_a_passage_goes_from_its_first_word_to_its_last(spark):
@@ -64,6 +69,23 @@ def test_none_of_many_passages_stays(spark):
     assert [k for k, p in enumerate(passages) if len(found[400 + k]) >= len(texts[400 + k]) - 0.9 * len(p)] == []
 
 
+def test_only_the_first_of_each_passage_stays(spark):
+    """Against putting the texts together again, leaving out every passage that came before."""
+    draw = random.Random(6)
+    shared = [text(k, 50 + 5 * (k % 8)) for k in range(12)]
+    parts = [[draw.choice(shared) if draw.random() < 0.4 else text(1000 + 10 * d + k, 30) for k in range(6)] for d in range(60)]
+    found = {r.doc_id: r.text for r in dedupe_substrings(documents(spark, [" ".join(p) for p in parts])).collect()}
+    seen = set()
+    for k, own in enumerate(parts):
+        expected = []
+        for part in own:
+            expected += [] if part in seen else [part]
+            seen.add(part)
+        # Next to a removed passage up to a word may stay, since its edges move to whole words.
+        missing = set(" ".join(expected).split()) - set(found[k].split())
+        assert not missing and len(found[k]) <= len(" ".join(expected)) + 10 * len(own)
+
+
 def test_odd_rows(spark):
     rows = dedupe_substrings(odd_documents(spark)).collect()
     assert len(rows) == 11
@@ -71,3 +93,11 @@ def test_odd_rows(spark):
     assert found[2] is None and found[3] == "" and found[4] == " \n\t " and len(found[6]) < 100 < len(found[5])
     assert {r.text for r in rows if r.doc_id == 1} == {text(2, 60), text(3, 60)}
     assert dedupe_substrings(no_documents(spark)).count() == 0
+
+
+def test_large_tables_give_the_same(spark, monkeypatch):
+    """With more rows than are broadcast, joins shuffle both sides."""
+    docs = documents(spark, [f"{text(k, 30)} {text(900 + k % 4, 60)}" for k in range(12)])
+    small = sorted(dedupe_substrings(docs).collect())
+    monkeypatch.setattr(storage, "BROADCAST_ROWS", 0)
+    assert sorted(dedupe_substrings(docs).collect()) == small
