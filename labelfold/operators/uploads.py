@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from labelfold.functions.sizing import broadcast_if_small
+
 ACCEPTED = ("OK", "OKDuplicate")
 
 
@@ -83,3 +85,14 @@ def ingest_summary(batches: DataFrame, flags: DataFrame) -> DataFrame:
         F.coalesce(F.sum("n_duplicate"), F.lit(0)).cast("long").alias("n_duplicate"),
     ).select(F.lit(None).cast("string").alias("label"), F.lit(None).cast("int").alias("batch_no"), "n_ok", "n_duplicate")
     return per_batch.unionByName(total)
+
+
+def seen_contents(uploads: DataFrame, versions: DataFrame, digests: DataFrame) -> DataFrame:
+    """Contents (``content_sha256``) that each model's project had received for training before it was trained.
+
+    ``digests`` has the ``path`` and digest of every file, so copies under other names are seen too.
+    """
+    accepted = uploads.where(F.col("status").isin("OK", "OKDuplicate")).select("project", "path", "uploaded_at")
+    trained = broadcast_if_small(versions.select("model", "project", "trained_at"))
+    sent = accepted.join(trained, "project").where(F.col("uploaded_at") < F.col("trained_at")).select("model", "path").distinct()
+    return sent.join(digests, "path").select("model", "content_sha256").distinct()

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelfold.operators import compare, curves, errors, metrics, scoring
+from labelfold.operators import compare, curves, dataset, errors, intervals, metrics, scoring, uploads
 from labelfold.plans import inputs
-from labelfold.settings import materialize, run_folder
+from labelfold.settings import materialize, run_folder, saved
 
 BASE_MODEL = "quick-01"
 NEW_MODEL = "advanced-02"
@@ -167,6 +167,39 @@ def compare_versions_on_common_items(spark: SparkSession, tables: str) -> DataFr
     return compare.compare_on_common_items(inputs.versions(spark, tables), inputs.test_predictions(spark, tables))
 
 
+def metric_intervals(spark: SparkSession, tables: str) -> DataFrame:
+    """Accuracy and F1 of every version, with what they could be on another test set of the same size."""
+    return intervals.metric_intervals(inputs.test_predictions(spark, tables), inputs.classes(spark, tables))
+
+
+def evaluate_on_unseen_images(spark: SparkSession, tables: str) -> DataFrame:
+    """Per-class metrics of each version on images that its project had not received for training.
+
+    The upload log doesn't follow the split, so items of both splits take part, each judged by its bytes.
+    """
+    versions, classes = inputs.versions(spark, tables), materialize(inputs.classes(spark, tables))
+    digests = saved(inputs.files(spark, tables).select("path", F.sha2("content", 256).alias("content_sha256")), "file-digests")
+    seen = saved(uploads.seen_contents(inputs.uploads(spark, tables), versions, digests), "seen-contents")
+    preds = inputs.predictions(spark, tables).join(versions.select("model"), "model", "left_semi").select(
+        "model", F.concat(F.lit(inputs.IMAGE_ROOT), "item_id").alias("path"), "true_label", "predicted_label"
+    )
+    judged = saved(preds.join(digests, "path"), "judged-predictions")
+    judged = saved(judged.join(seen.withColumn("seen", F.lit(True)), ["model", "content_sha256"], "left"), "seen-predictions")
+    unseen = judged.where(F.col("seen").isNull())
+    right = (F.col("true_label") == F.col("predicted_label")).cast("double")
+    per_model = judged.groupBy("model").agg(
+        F.avg(F.when(F.col("seen").isNull(), right)).alias("accuracy_unseen"), F.avg(F.when(F.col("seen"), right)).alias("accuracy_seen")
+    )
+    n_seen = judged.where("seen").groupBy("model", F.col("true_label").alias("label")).agg(F.count("*").alias("n_seen"))
+    report = metrics.class_report(unseen, classes).select("model", "label", "precision", "recall", "f1", "support")
+    grid = per_model.select("*", F.explode(dataset.class_array(classes)).alias("label"))
+    rows = grid.join(report, ["model", "label"], "left").join(n_seen, ["model", "label"], "left")
+    return rows.select(
+        "model", "label", *[F.coalesce(c, F.lit(0.0)).alias(c) for c in ("precision", "recall", "f1")],
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("support", "n_seen")], "accuracy_unseen", "accuracy_seen",
+    )
+
+
 def misclassified(spark: SparkSession, tables: str) -> DataFrame:
     """Wrong test predictions per model."""
     preds = errors.misclassified(inputs.test_predictions(spark, tables))

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labelfold.functions.columns import score_or_zero
 from labelfold.operators import dataset, dedup, errors, features, metrics, models, text
+from labelfold.operators.ordering import rank_within
 from labelfold.plans import inputs
 from labelfold.settings import materialize, run_folder, saved
 from labelfold.sources import versions
@@ -15,6 +19,8 @@ from labelfold.sources.tables import read_table
 
 # Regularisation strengths compared by the bounded search of a retraining run.
 RETRAIN_GRID = (0.0, 0.01, 0.1)
+# Shares of the training images that the learning curve tries.
+LEARNING_SHARES = (1 / 16, 1 / 8, 1 / 4, 1 / 2, 1.0)
 # The name under which a classifier of the collection is published.
 CLASSIFIER = "image-classifier"
 # Letters read per document by the quick (v1) and the longer (v2) language model.
@@ -223,6 +229,61 @@ def retrain_after_review(spark: SparkSession, tables: str, output: str | None =
     )
 
 
+def learning_curve(spark: SparkSession, tables: str) -> DataFrame:
+    """Per class and share of its training images: F1 on the same test images, to see who needs more pictures."""
+    feats = _materialised_features(spark, tables, run_folder(spark, "learning_curve"))
+    test = feats.where("split = 'test'")
+    train = saved(dataset.seeded_shuffle(feats.where("split = 'train'"), inputs.SEED, size_col="_size"), "ranked-features")
+    classes = materialize(inputs.classes(spark, tables))
+    support = test.groupBy("label").agg(F.count("*").alias("support"))
+    curve = []
+    for share in LEARNING_SHARES:
+        part = train.where(F.col("rank") <= F.ceil(F.col("_size") * F.lit(share)))
+        sizes = part.groupBy("label").agg(F.count("*").alias("n_train"))
+        rows = classes.select(F.lit(share).alias("share"), "label").join(sizes, "label", "left").join(support, "label", "left")
+        if part.isEmpty() or test.isEmpty():
+            curve.append(rows.withColumns({"f1": F.lit(None).cast("double"), "accuracy": F.lit(None).cast("double")}))
+            continue
+        scored = models.score_model(models.fit_logistic_regression(part), test)
+        preds = saved(scored.select(F.lit("m").alias("model"), F.col("label").alias("true_label"), "predicted_label"), "curve-predictions")
+        report = metrics.class_report(preds, classes).select("label", "f1")
+        rows = rows.join(report, "label", "left")
+        curve.append(rows.withColumn("accuracy", metrics.accuracy(preds).select("accuracy").scalar()))
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_train", "support")]
+    return reduce(DataFrame.unionByName, curve).select("share", "label", *counts, "f1", "accuracy")
+
+
+def cross_validate_collection(
+    spark: SparkSession, tables: str, folds: int = 5, output: str | None = None
+) -> DataFrame:
+    """Whole review job: predict every image with a classifier that never saw it or a copy of it.
+
+    Folds follow the bytes. The images whose own label looks least likely come first in ``review_rank``: they
+    may be misfiled. Writes each fold's accuracy to ``<output>/fold_accuracy``.
+    """
+    out = output or run_folder(spark, "cross_validate_collection")
+    digest = inputs.items(spark, tables).select("item_id", F.sha2("content", 256).alias("_digest"))
+    fold = (F.conv(F.substring("_digest", 1, 8), 16, 10).cast("long") % folds).cast("int")
+    feats = image_features(spark, tables).join(digest, "item_id").select("item_id", "label", "features", fold.alias("fold"))
+    feats = saved(feats, "folded-features")
+    parts = []
+    for number in range(folds):
+        inside, outside = feats.where(F.col("fold") == number), feats.where(F.col("fold") != number)
+        if outside.isEmpty():
+            parts.append(inside.selectExpr("item_id", "label", "fold", "null as predicted_label", "null as confidence", "0D as label_probability"))
+            continue
+        scored = models.score_model(models.fit_logistic_regression(outside), inside)
+        own = score_or_zero(F.col("scores"), F.col("label")).alias("label_probability")
+        parts.append(scored.select("item_id", "label", "fold", "predicted_label", "confidence", own))
+    predicted = saved(reduce(DataFrame.unionByName, parts), "fold-predictions")
+    right = F.coalesce(F.col("predicted_label") == F.col("label"), F.lit(False))
+    predicted.groupBy("fold").agg(F.count("*").alias("n"), F.avg(right.cast("double")).alias("accuracy")).write.parquet(f"{out}/fold_accuracy")
+    return rank_within(predicted, [], ["label_probability", "item_id"], rank_col="review_rank").select(
+        "item_id", "label", "fold", "predicted_label", F.col("confidence").cast("double"), "label_probability",
+        F.col("review_rank").cast("long"),
+    )
+
+
 def train_on_folder(spark: SparkSession, root: str, model_folder: str) -> DataFrame:
     """Fit a classifier on a folder tree of images (``<root>/<label>/<name>``) and predict its test split.
 
