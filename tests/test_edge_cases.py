@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelfold.operators.scoring import INVALID_REASONS, clean_scorer_responses
-from labelfold.plans import evaluation, preparation, training
+from labelfold.plans import evaluation, inputs, preparation, training
+from labelfold.plans import sql_equivalents as ref
 from labelfold.sources.files import REJECT_REASONS, filter_extensions, scan_labeled_files, scan_rejects
+from tests.compare import assert_same_rows, duckdb_rows
 
 ROOT = "file:/mnt/poses/raw/"
 
@@ -78,17 +80,25 @@ def odd(data_root):
 
 
 @pytest.mark.parametrize(
-    "run",
+    ("run", "sql"),
     [
-        preparation.scan_labeled_files, preparation.stratified_split, preparation.split_summary,
-        preparation.flag_duplicates, preparation.upload_status_summary, preparation.upload_batch_report,
-        evaluation.clean_scorer_responses, evaluation.class_report, evaluation.roc_curve, evaluation.model_leaderboard,
-        training.language_classifier_report,
+        (preparation.scan_labeled_files, ref.SCAN_LABELED_FILES_SQL), (preparation.stratified_split, ref.STRATIFIED_SPLIT_SQL),
+        (preparation.split_summary, ref.SPLIT_SUMMARY_SQL), (preparation.flag_duplicates, ref.FLAG_DUPLICATES_SQL),
+        (preparation.upload_status_summary, ref.UPLOAD_STATUS_SUMMARY_SQL),
+        (preparation.upload_batch_report, ref.UPLOAD_BATCH_REPORT_SQL), (evaluation.class_report, ref.CLASS_REPORT_SQL),
+        (evaluation.roc_curve, ref.ROC_CURVE_SQL), (evaluation.model_leaderboard, ref.MODEL_LEADERBOARD_SQL),
+        (training.language_classifier_report, ref.LANGUAGE_CLASSIFIER_REPORT_SQL),
     ],
-    ids=lambda f: f.__name__,
+    ids=lambda f: getattr(f, "__name__", ""),
 )
-def test_odd_tables_run(spark, odd, run):
+def test_odd_tables_give_what_sql_gives(spark, odd, run, sql):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
-    df = run(spark, odd)
-    assert df.count() >= 0
+    assert_same_rows(run(spark, odd).collect(), duckdb_rows(odd, sql), run.__name__)
+
+
+def test_odd_scoring_calls_give_one_outcome_each(spark, odd):
+    rows = evaluation.clean_scorer_responses(spark, odd).collect()
+    calls = inputs.responses(spark, odd).select("model", "path").distinct().count()
+    assert len({(r["model"], r["path"]) for r in rows}) == len(rows) == calls
+    assert all((r["scores"] is not None) == (r["status"] == "valid") == (r["error"] is None) for r in rows)
