@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from labelfold.operators.features import decode_features, tree_features
+from labelfold.operators.features import decode_features, decode_image, tree_features
 from labelfold.plans.preparation import prepare_image_folder
 from labelfold.plans.training import score_folder, train_on_folder
 from labelfold.sources import versions
@@ -68,6 +68,24 @@ def test_prepare_a_folder(spark, image_root, tmp_path_factory):
     assert [r["label"] for r in spark.read.parquet(f"{folder}/missing_classes").collect()] == ["absent"]
 
 
+def test_png_and_bmp_bytes_in_a_table(spark, tmp_path):
+    picture = spark._jvm.java.awt.image.BufferedImage(5, 3, 1)
+    for x in range(5):
+        for y in range(3):
+            picture.setRGB(x, y, (40 * x) << 16 | (80 * y) << 8 | 7)
+    rows = []
+    for kind in ("png", "bmp"):
+        file = tmp_path / f"x.{kind}"
+        assert spark._jvm.javax.imageio.ImageIO.write(picture, kind, spark._jvm.java.io.File(str(file)))
+        rows.append((kind, bytearray(file.read_bytes())))
+    rows.append(("cut short", rows[1][1][:80]))
+    expected = np.array([[[40 * x, 80 * y, 7] for x in range(5)] for y in range(3)])
+    assert (decode_image(bytes(rows[1][1])) == expected).all()
+    found = {r["item_id"]: r for r in decode_features(spark.createDataFrame(rows, "item_id string, content binary")).collect()}
+    assert found["png"]["features"] == found["bmp"]["features"] and found["bmp"]["height"] == 3
+    assert not found["cut short"]["decoded"]
+
+
 def test_own_decoder(spark):
     items = spark.createDataFrame([("x", bytearray(b"\x10")), ("y", bytearray(b"")), ("z", None)], "item_id string, content binary")
     grey = lambda data: np.full((2, 2, 3), data[0], dtype=np.uint8) if data else None
