@@ -24,7 +24,7 @@ from labelfold.settings import saved
 
 # Repeated text is a passage, not a common phrase, from this length on.
 PASSAGE_BYTES = 120
-# There is a cut among so many neighbouring bytes, and chunks have some 50 bytes.
+# A cut has the lowest hash among so many neighbouring bytes; chunks have some 50 bytes.
 WINDOW = 80
 # Of two cuts that are nearer than this, the one with the lower hash stays.
 SHORTEST_CHUNK = 24

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from labelfold.llm import storage
 from labelfold.llm.jaccard_join import near_duplicate_groups, one_of_each_group
 from tests.llm.rows import documents, no_documents, odd_documents, text, words
 
@@ -69,3 +70,12 @@ def test_odd_rows(spark):
 
 def test_no_documents(spark):
     assert near_duplicate_groups(no_documents(spark)).count() == 0
+
+
+def test_large_tables_give_the_same(spark, monkeypatch):
+    """With more rows than are broadcast, joins shuffle both sides."""
+    base = words(1, 80)
+    docs = documents(spark, [*[edited(base, k % 6, k) for k in range(20)], text(7, 40), text(7, 40)])
+    small = sorted(near_duplicate_groups(docs).collect())
+    monkeypatch.setattr(storage, "BROADCAST_ROWS", 0)
+    assert sorted(near_duplicate_groups(docs).collect()) == small
