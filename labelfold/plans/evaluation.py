@@ -17,11 +17,11 @@ def clean_scorer_responses(spark: SparkSession, tables: str, output: str | None
     """One outcome per model and image, failed and malformed calls set aside with a reason.
 
     Outcomes that are not valid are also written to ``<output>/quarantine`` with their status
-    and reason; the outcomes are computed once for both.
+    and reason; the outcomes are computed once for both. A ``quarantine`` that exists is an error.
     """
     out = output or run_folder(spark, "clean_scorer_responses")
     clean = materialize(inputs.clean(spark, tables))
-    clean.filter(F.col("status") != scoring.VALID).write.mode("overwrite").parquet(f"{out}/quarantine")
+    clean.filter(F.col("status") != scoring.VALID).write.parquet(f"{out}/quarantine")
     return clean
 
 

@@ -1,4 +1,8 @@
-"""Whole evaluation jobs and the written summaries they produce."""
+"""Whole evaluation jobs and the written summaries they produce.
+
+Each job writes below ``output``, by default a fresh folder. Nothing is overwritten: a second run into the same
+folder stops with an error.
+"""
 
 from __future__ import annotations
 
@@ -19,7 +23,7 @@ def class_labels(classes: DataFrame) -> list[str]:
 
 def _materialise(df: DataFrame, path: str) -> DataFrame:
     """Write once and read back, so later outputs reuse the rows and lineage is cut."""
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -42,13 +46,13 @@ def evaluate_model_versions(spark: SparkSession, tables: str, output: str | None
     clean = _materialise(inputs.clean(spark, tables), f"{out}/clean")
     split = _materialise(inputs.split(spark, tables), f"{out}/split")
     classes = _materialise(inputs.classes(spark, tables), f"{out}/classes")
-    scoring.scoring_coverage(clean, split).write.mode("overwrite").parquet(f"{out}/coverage")
+    scoring.scoring_coverage(clean, split).write.parquet(f"{out}/coverage")
     preds = _materialise(scoring.test_predictions(scoring.top_prediction(clean, split)), f"{out}/test_predictions")
 
     predictions_csv.write_predictions_csv(preds, class_labels(classes), f"{out}/predictions_csv")
-    metrics.confusion_matrix(preds, classes).write.mode("overwrite").parquet(f"{out}/confusion_matrix")
+    metrics.confusion_matrix(preds, classes).write.parquet(f"{out}/confusion_matrix")
     ovr = curves.one_vs_rest(preds, classes)
-    curves.roc_curve(ovr).write.mode("overwrite").parquet(f"{out}/roc_curve")
+    curves.roc_curve(ovr).write.parquet(f"{out}/roc_curve")
     aucs = _materialise(curves.roc_auc(ovr), f"{out}/roc_auc")
     report = _materialise(metrics.class_report(preds, classes), f"{out}/class_report")
     acc = metrics.accuracy(preds)
@@ -74,9 +78,9 @@ def improve_and_compare(spark: SparkSession, tables: str, output: str | None = N
     classes = _materialise(inputs.classes(spark, tables), f"{out}/classes")
     cat = inputs.catalog(spark, tables)
     base = preds.filter(F.col("model") == BASE_MODEL)
-    errors.error_rate(base).write.mode("overwrite").parquet(f"{out}/base_error_rate")
-    errors.top_confusions(base, cat).write.mode("overwrite").parquet(f"{out}/base_top_confusions")
-    errors.class_error_rates(base, cat).write.mode("overwrite").parquet(f"{out}/base_class_error_rates")
+    errors.error_rate(base).write.parquet(f"{out}/base_error_rate")
+    errors.top_confusions(base, cat).write.parquet(f"{out}/base_top_confusions")
+    errors.class_error_rates(base, cat).write.parquet(f"{out}/base_class_error_rates")
 
     report = _materialise(metrics.class_report(preds, classes), f"{out}/class_report")
     acc = metrics.accuracy(preds)
@@ -87,7 +91,7 @@ def improve_and_compare(spark: SparkSession, tables: str, output: str | None = N
         .join(acc.select("model", "accuracy"), "model")
         .select("model", "accuracy", "per_class")
     )
-    new_summary.write.mode("overwrite").option("ignoreNullFields", False).json(f"{out}/new_summary")
+    new_summary.write.option("ignoreNullFields", False).json(f"{out}/new_summary")
 
     per_class = compare.compare_class_metrics(report, classes, BASE_MODEL, NEW_MODEL)
     overall = compare.compare_accuracy(acc, BASE_MODEL, NEW_MODEL).select(

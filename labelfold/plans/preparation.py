@@ -233,16 +233,16 @@ def upload_training_set(spark: SparkSession, tables: str, output: str | None = N
     """Whole ingest job: batch manifest, duplicate flags and per-batch accepted counts.
 
     Writes ``batches`` and ``ingest_summary`` under ``output`` and returns one row per training
-    item with its batch, status and kept item.
+    item with its batch, status and kept item. Folders that exist there are an error.
     """
     out = output or run_folder(spark, "upload_training_set")
     batches = assign_batches(spark, tables)
-    batches.write.mode("overwrite").parquet(f"{out}/batches")
+    batches.write.parquet(f"{out}/batches")
     batches = spark.read.parquet(f"{out}/batches")
     flags = flag_duplicates(spark, tables)
-    flags.write.mode("overwrite").parquet(f"{out}/flags")
+    flags.write.parquet(f"{out}/flags")
     flags = spark.read.parquet(f"{out}/flags")
-    uploads.ingest_summary(batches, flags).write.mode("overwrite").parquet(f"{out}/ingest_summary")
+    uploads.ingest_summary(batches, flags).write.parquet(f"{out}/ingest_summary")
     return batches.join(flags.select("item_id", "status", "kept_item_id"), "item_id").select(
         "item_id", "label", "batch_no", "status", "kept_item_id"
     )

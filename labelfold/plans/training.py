@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.ml import PipelineModel
@@ -36,19 +37,19 @@ def _split_items_with_content(spark: SparkSession, tables: str) -> DataFrame:
 
 def decoded_features(spark: SparkSession, tables: str) -> DataFrame:
     """Features of every selected item, with ``decoded`` false for bytes that are not an image."""
-    return features.decode_features(_split_items_with_content(spark, tables))
+    return features.decode_images(_split_items_with_content(spark, tables))
 
 
 def image_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """2 x 2 pooled colour features of each decodable selected item, with its split.
 
-    Images are decoded once (the result is checkpointed); items whose bytes do not decode are
+    Images are decoded once; items whose bytes do not decode are
     counted per class and written to ``<output>/decode_failures``.
     """
     out = output or run_folder(spark, "image_features")
-    decoded = materialize(features.decode_features(_split_items_with_content(spark, tables)))
+    decoded = features.decode_images(_split_items_with_content(spark, tables))
     failed = decoded.filter(~F.col("decoded")).groupBy("label").agg(F.count(F.lit(1)).alias("n_failed"))
-    failed.write.mode("overwrite").parquet(f"{out}/decode_failures")
+    failed.write.parquet(f"{out}/decode_failures")
     return decoded.filter(F.col("decoded")).select("item_id", "label", "split", "height", "width", "features")
 
 
@@ -57,10 +58,9 @@ def decode_failure_report(spark: SparkSession, tables: str) -> DataFrame:
     return features.decode_failures(_split_items_with_content(spark, tables))
 
 
-def _materialised_features(spark: SparkSession, tables: str, folder: str) -> DataFrame:
+def _materialised_features(spark: SparkSession, tables: str) -> DataFrame:
     """Decode once and keep the result as a written table; the models read it several times."""
-    image_features(spark, tables).write.mode("overwrite").parquet(f"{folder}/features")
-    return spark.read.parquet(f"{folder}/features")
+    return saved(image_features(spark, tables), "features")
 
 
 def train_naive_bayes(spark: SparkSession, tables: str) -> DataFrame:
@@ -71,7 +71,7 @@ def train_naive_bayes(spark: SparkSession, tables: str) -> DataFrame:
 
 def train_logistic_regression(spark: SparkSession, tables: str) -> DataFrame:
     """Logistic regression fitted on training features; predictions for the test items."""
-    feats = _materialised_features(spark, tables, run_folder(spark, "train_logistic_regression"))
+    feats = _materialised_features(spark, tables)
     model = models.fit_logistic_regression(feats.filter(F.col("split") == "train"))
     scored = models.score_model(model, feats.filter(F.col("split") == "test"))
     return scored.select("item_id", "label", "predicted_label", "confidence")
@@ -80,13 +80,13 @@ def train_logistic_regression(spark: SparkSession, tables: str) -> DataFrame:
 def retrain_with_budget(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Bounded search on validation folds of the training rows, refit, predict the test items.
 
-    Writes the compared settings under ``output``, and publishes the chosen model there as the next version
+    Adds the compared settings to ``<output>/settings`` (column ``run``), and publishes the chosen model there as the next version
     of ``CLASSIFIER``.
     """
     out = output or run_folder(spark, "retrain_with_budget")
-    feats = _materialised_features(spark, tables, out)
+    feats = _materialised_features(spark, tables)
     best, settings = models.search_logistic_regression(feats.filter(F.col("split") == "train"), RETRAIN_GRID)
-    settings.write.mode("overwrite").parquet(f"{out}/settings")
+    settings.write.parquet(f"{out}/settings/run={uuid.uuid4().hex}")
     publish_model(spark, best, out, CLASSIFIER)
     scored = models.score_model(best, feats.filter(F.col("split") == "test"))
     return scored.select("item_id", "label", "predicted_label", "confidence")
@@ -95,18 +95,18 @@ def retrain_with_budget(spark: SparkSession, tables: str, output: str | None = N
 def train_and_score_classifier(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Whole training job: split, features, fit on train, score test, per-class metrics.
 
-    Saves the fitted model and the test predictions (with score maps) under ``output``.
+    Saves the fitted model and the test predictions (with score maps) under ``output``, where neither may exist.
     """
     out = output or run_folder(spark, "train_and_score_classifier")
-    feats = _materialised_features(spark, tables, out)
+    feats = _materialised_features(spark, tables)
     model = models.fit_logistic_regression(feats.filter(F.col("split") == "train"))
-    model.write().overwrite().save(f"{out}/model")
+    model.save(f"{out}/model")
     scored = models.score_model(model, feats.filter(F.col("split") == "test"))
     preds = scored.select(
         F.lit("trained").alias("model"), "item_id", F.col("label").alias("true_label"),
         "predicted_label", "confidence", "scores",
     )
-    preds.write.mode("overwrite").parquet(f"{out}/test_predictions")
+    preds.write.parquet(f"{out}/test_predictions")
     preds = spark.read.parquet(f"{out}/test_predictions")
     report = metrics.class_report(preds, inputs.classes(spark, tables))
     return report.select("label", "precision", "recall", "f1", "support")
@@ -136,7 +136,7 @@ def score_collection(
     model = PipelineModel.load(versions.find(spark, registry, name))
     out = output or run_folder(spark, "score_collection")
     items = inputs.items(spark, tables).select("item_id", "label", "content")
-    decoded = saved(features.decode_features(items), "collection-features")
+    decoded = features.decode_images(items)
     decoded.where("not decoded").select("item_id", "label").write.parquet(f"{out}/undecodable")
     scored = models.score_model(model, decoded.where("decoded"))
     split = inputs.split(spark, tables).select("item_id", "split")
@@ -189,7 +189,7 @@ def retrain_after_review(spark: SparkSession, tables: str, output: str | None =
     version of ``CLASSIFIER``. Both models are measured per class on the same test items, none removed.
     """
     out = output or run_folder(spark, "retrain_after_review")
-    feats = _materialised_features(spark, tables, run_folder(spark, "retrain_after_review"))
+    feats = _materialised_features(spark, tables)
     suspects = errors.persistent_errors(inputs.predictions(spark, tables))
     digests = inputs.items(spark, tables).select("item_id", F.sha2("content", 256).alias("content_sha256"))
     train = feats.where("split = 'train'")
@@ -231,7 +231,7 @@ def retrain_after_review(spark: SparkSession, tables: str, output: str | None =
 
 def learning_curve(spark: SparkSession, tables: str) -> DataFrame:
     """Per class and share of its training images: F1 on the same test images, to see who needs more pictures."""
-    feats = _materialised_features(spark, tables, run_folder(spark, "learning_curve"))
+    feats = _materialised_features(spark, tables)
     test = feats.where("split = 'test'")
     train = saved(dataset.seeded_shuffle(feats.where("split = 'train'"), inputs.SEED, size_col="_size"), "ranked-features")
     classes = materialize(inputs.classes(spark, tables))

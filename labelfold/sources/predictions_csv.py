@@ -34,13 +34,13 @@ def _case_sensitive(spark: SparkSession) -> Iterator[None]:
 
 
 def write_predictions_csv(predictions: DataFrame, labels: Sequence[str], path: str) -> None:
-    """Write test predictions in the wide layout, one folder per model.
+    """Write test predictions in the wide layout, one folder per model; ``path`` must not exist yet.
 
     ``image`` holds the item id, which is unique even when file names repeat across classes.
     """
     with _case_sensitive(predictions.sparkSession):
         wide = densify_scores(predictions.withColumn("image", F.col("item_id")), labels, ["model", *LEADING])
-        wide.write.mode("overwrite").partitionBy("model").options(header=True, **_EXACT).csv(path)
+        wide.write.partitionBy("model").options(header=True, **_EXACT).csv(path)
 
 
 def read_predictions_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -26,8 +26,8 @@ SUMMARY_SCHEMA = T.StructType(
 
 
 def write_summary_json(summary: DataFrame, path: str) -> None:
-    """Write one JSON line per model in UTF-8, writing null fields as ``null``."""
-    summary.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    """Write one JSON line per model in UTF-8, writing null fields as ``null``; ``path`` must not exist yet."""
+    summary.write.option("ignoreNullFields", False).json(path)
 
 
 def read_summary_json(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from labelfold.sources import versions
+
 BATCH_COL = "_batch_id"
+# After so many batches the log's current table is written out, so that reads rank only later batches with it.
+MERGE_EVERY = 100
+_MERGED = "merged"
 
 
 def read_arrivals(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -28,21 +33,47 @@ def run(writer: DataStreamWriter, checkpoint: str, available_now: bool = True) -
     return writer.start()
 
 
-def upsert_log_writer(path: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
+def upsert_log_writer(
+    path: str, keys: Sequence[str], prepare: Callable[[DataFrame], DataFrame] | None = None, merge_every: int = MERGE_EVERY
+):
     """A ``foreachBatch`` function appending each micro-batch's changed rows under its batch id.
 
-    A replayed batch overwrites its own folder, so replays after a restart are idempotent.
+    A batch has one row for each of its ``keys``. After a restart it may be written again; readers take one of
+    the equal rows, so nothing has to be removed. Every ``merge_every`` batches the log is merged.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch) if prepare else batch
-        rows.write.mode("overwrite").parquet(f"{path}/{BATCH_COL}={batch_id}")
+        rows.write.mode("append").parquet(f"{path}/{BATCH_COL}={batch_id}")
+        if (batch_id + 1) % merge_every == 0:
+            merge_upsert_log(batch.sparkSession, path, keys)
 
     return write
 
 
-def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """Current table of an upsert log: per key, the row from the latest batch."""
+def _current(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Per key the row from the latest batch, with its batch id."""
     log = spark.read.parquet(path)
+    merged = versions.published(spark, f"{path}/_merged", _MERGED)
+    if merged:
+        table = spark.read.schema(log.schema).parquet(merged)
+        through = table.agg(F.max(BATCH_COL)).first()[0]
+        log = log.where(F.col(BATCH_COL) > F.lit(through)).unionByName(table) if through is not None else log
     latest = Window.partitionBy(*keys).orderBy(F.col(BATCH_COL).desc())
-    return log.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).drop("_n", BATCH_COL)
+    return log.withColumn("_n", F.row_number().over(latest)).filter(F.col("_n") == 1).drop("_n")
+
+
+def merge_upsert_log(spark: SparkSession, path: str, keys: Sequence[str]) -> None:
+    """Write the current table of a log, from which later reads go on; they skip the batches before it.
+
+    Run it between batches. Merged batches stay where they are until the log's owner removes them.
+    """
+    registry = f"{path}/_merged"
+    folder = versions.new_folder(registry)
+    _current(spark, path, keys).write.parquet(folder)
+    versions.publish(spark, registry, _MERGED, folder)
+
+
+def read_upsert_log(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+    """Current table of an upsert log: per key, the row from the latest batch."""
+    return _current(spark, path, keys).drop(BATCH_COL)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from labelfold.operators.features import decode_features, decode_image, tree_features
+from labelfold.operators.features import decode_features, decode_image, decode_images, tree_features
 from labelfold.plans.preparation import prepare_image_folder
 from labelfold.plans.training import score_folder, train_on_folder
 from labelfold.sources import versions
@@ -86,6 +86,26 @@ def test_png_and_bmp_bytes_in_a_table(spark, tmp_path):
     assert not found["cut short"]["decoded"]
 
 
+def test_jpeg_bytes_in_a_table(spark, tmp_path):
+    content = {}
+    for kind in ("jpg", "gif", "png", "bmp"):
+        write_image(spark, tmp_path / f"x.{kind}", kind, COLOUR)
+        content[kind] = bytearray((tmp_path / f"x.{kind}").read_bytes())
+    rows = [(kind, data, 1) for kind, data in content.items()]
+    rows += [("copy", content["jpg"], 2), ("made up", bytearray(b"\xff\xd8 no image\n"), 3), ("empty", bytearray(b""), 4), ("null", None, 5)]
+    items = spark.createDataFrame(rows, "item_id string, content binary, width_class int")
+    decoded = decode_images(items)
+    assert decoded.columns == ["item_id", "width_class", "height", "width", "features", "decoded"]
+    found = {r["item_id"]: r for r in decoded.collect()}
+    assert len(found) == len(rows) and {k for k, r in found.items() if not r["decoded"]} == {"made up", "empty", "null"}
+    for kind in ("jpg", "gif", "png", "bmp", "copy"):
+        assert (found[kind]["height"], found[kind]["width"]) == (8, 12)
+        # JPEG and GIF change colours a little.
+        assert np.allclose(found[kind]["features"], np.array(COLOUR * 4) / 255, atol=0.1)
+    assert found["copy"]["features"] == found["jpg"]["features"]
+    assert decode_images(items.limit(0)).count() == 0
+
+
 def test_own_decoder(spark):
     items = spark.createDataFrame([("x", bytearray(b"\x10")), ("y", bytearray(b"")), ("z", None)], "item_id string, content binary")
     grey = lambda data: np.full((2, 2, 3), data[0], dtype=np.uint8) if data else None
