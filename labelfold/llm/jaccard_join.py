@@ -15,7 +15,9 @@ at most ``1 - 0.75``. Equal sets are joined first and count as one from there on
    pivot. By the triangle inequality linked documents lie in the same or in adjoining shells, so each
    document joins the window of its own shell and of the next one, and windows are compared in blocks,
    between different groups only.
-4. Documents of different regions that share a key are compared by their sketches, then exactly.
+4. Documents of different regions that share a key are compared by their sketches, then exactly. A key that
+   very many of them share, such as one from a passage that a whole site repeats, is split first: linked
+   documents share other keys as well, so only those that do meet, and so on for the parts.
 
 A large group of copies thus costs one or two comparisons per member. Links are never collected on the
 driver.
@@ -23,6 +25,8 @@ driver.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -43,6 +47,10 @@ MAX_SKETCH_DIFFERENCE = 75
 # Wide enough that linked documents are in the same or in adjoining shells, rounding included.
 SHELL_WIDTH = 1 - MIN_SIMILARITY_PERCENT / 100 + 1e-9
 BLOCK_SETS = 64
+# A key is split when its documents would meet more than so many of other regions each: splitting costs 63 rows.
+MOST_MEETINGS = 1000
+# Documents at the threshold share fewer keys than this about once in 10^8 pairs.
+SHARED_KEYS = 3
 _COLUMNS_AT_ONCE = 1 << 14
 _RANDOM = np.random.default_rng(77)
 _FACTORS = _RANDOM.integers(0, 2**31, _HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -217,6 +225,48 @@ def _linked() -> Column:
     return F.lit(100) * F.col("shared") >= F.lit(MIN_SIMILARITY_PERCENT) * F.col("total")
 
 
+def _similar_across(members: DataFrame) -> DataFrame:
+    """Pairs of ``members`` with one key, different regions and similar sketches."""
+    x, y = members.alias("x"), members.alias("y")
+    return x.join(
+        y,
+        (F.col("x.key") == F.col("y.key"))
+        & (F.col("x.region") < F.col("y.region"))
+        & (_difference("x.sketch", "y.sketch") <= MAX_SKETCH_DIFFERENCE),
+    ).select(
+        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b")
+    )
+
+
+def _pairs_across_regions(members: DataFrame, nodes: DataFrame, rows: int) -> DataFrame:
+    """Pairs of sets (``a``, ``b``) of different regions that may be linked, with their groups' roots.
+
+    ``members`` has a row for each ``key`` of each ``set_id``, with its ``region`` and ``root``.
+    """
+    sketches = nodes.select("set_id", F.struct(*_SKETCH).alias("sketch"))
+    found = []
+    for shared in range(1, SHARED_KEYS + 1):
+        crossed = members.groupBy("key").agg(F.min("region").alias("low"), F.max("region").alias("high")).where("low <> high")
+        crossed = saved_compactly(crossed.select("key"), "crossed-keys", rows)
+        rest = saved_compactly(members.join(crossed, "key").join(sketches, "set_id"), "crossed-members", rows)
+        counts = rest.groupBy("key", "region").agg(F.count("*").cast("double").alias("n")).groupBy("key").agg(
+            F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within")
+        )
+        hot = saved_compactly(counts.where(F.col("n") * F.col("n") - F.col("within") > MOST_MEETINGS * F.col("n")).select("key"), "hot-keys", rows)
+        if shared == SHARED_KEYS or hot.isEmpty():
+            found.append(_similar_across(rest))
+            break
+        hot = small_side(hot)
+        found.append(_similar_across(rest.join(hot, "key", "left_anti")))
+        used = F.col("used") if "used" in rest.columns else F.array("key")
+        parts = rest.join(hot, "key").withColumn("used", used).join(nodes.select("set_id", "keys"), "set_id")
+        parts = parts.withColumn("other", F.explode(F.array_except("keys", "used")))
+        members = parts.select(
+            F.xxhash64("key", "other").alias("key"), "set_id", "region", "root", F.array_append("used", F.col("other")).alias("used")
+        )
+    return saved_compactly(reduce(DataFrame.unionAll, found).distinct(), "crossing-pairs", rows)
+
+
 def _grouped_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Per row: ``doc_id``, ``text_hash``, ``n_shingles``, its group's ``root`` (null without shingles) and smallest id."""
     signed = saved(shingle_signatures(docs, id_col, text_col), "shingle-signatures")
@@ -273,19 +323,7 @@ def _grouped_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     placed = members.join(small_side(inside), "set_id", "left").select(
         "key", "set_id", F.coalesce("region", "set_id").alias("region"), F.coalesce("root", "set_id").alias("root")
     )
-    crossed = placed.groupBy("key").agg(F.min("region").alias("low"), F.max("region").alias("high")).where("low <> high")
-    crossed = saved_compactly(crossed.select("key"), "crossed-keys", keyed_rows)
-    rest = saved_compactly(placed.join(crossed, "key").join(sketches, "set_id"), "crossed-members", keyed_rows)
-    x, y = rest.alias("x"), rest.alias("y")
-    across = x.join(
-        y,
-        (F.col("x.key") == F.col("y.key"))
-        & (F.col("x.region") < F.col("y.region"))
-        & (_difference("x.sketch", "y.sketch") <= MAX_SKETCH_DIFFERENCE),
-    ).select(
-        F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"), F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b")
-    )
-    across = saved_compactly(across.distinct(), "crossing-pairs", keyed_rows)
+    across = _pairs_across_regions(placed, nodes, keyed_rows)
     if not across.isEmpty():
         wanted = across.select(F.col("a").alias("set_id")).unionAll(across.select("b"))
         compared = _compared(across.select("a", "b"), _shingles_of(wanted, nodes, docs, id_col, text_col)).where(_linked())

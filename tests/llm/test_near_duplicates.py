@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from labelfold.llm import storage
+from labelfold.llm import jaccard_join, storage
 from labelfold.llm.jaccard_join import near_duplicate_groups, one_of_each_group
 from tests.llm.rows import documents, no_documents, odd_documents, text, words
 
@@ -72,6 +72,16 @@ def test_no_documents(spark):
     assert near_duplicate_groups(no_documents(spark)).count() == 0
 
 
+def test_split_keys_lose_no_link(spark, monkeypatch):
+    """Documents that share a long passage, some with a near copy, when every key common to regions is split."""
+    passage = words(3, 60)
+    texts = [" ".join(passage + words(100 + k, 90)) for k in range(120)]
+    texts += [edited(t.split(), 2, k) for k, t in enumerate(texts[:30])]
+    monkeypatch.setattr(jaccard_join, "MOST_MEETINGS", 0)
+    found = near_duplicate_groups(documents(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(expected_groups(texts)))
+
+
 def test_large_tables_give_the_same(spark, monkeypatch):
     """With more rows than are broadcast, joins shuffle both sides."""
     base = words(1, 80)
