@@ -9,7 +9,7 @@ from labelfold.operators.features import decode_features, decode_image, decode_i
 from labelfold.plans.preparation import prepare_image_folder
 from labelfold.plans.training import score_folder, train_on_folder
 from labelfold.sources import versions
-from labelfold.sources.files import read_image_tree
+from labelfold.sources.files import read_file_tree, read_image_tree
 from labelfold.sources.splits import read_split
 
 LABEL = "garuda+ñ fold"
@@ -128,3 +128,16 @@ def test_train_on_a_folder_then_score_another(spark, image_root, tmp_path_factor
     assert len(scored) == 4
     assert scored.pop(f"{LABEL}/broken.jpeg")["scores"] is None
     assert {r["predicted_label"] for r in scored.values()} == {LABEL}
+
+
+def test_small_files_share_tasks(spark, tmp_path):
+    (tmp_path / "a").mkdir()
+    for number in range(60):
+        (tmp_path / "a" / f"{number}.png").write_bytes(b"made up")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4m")  # a task for each file
+    try:
+        found = read_file_tree(spark, str(tmp_path))
+        assert found.rdd.getNumPartitions() <= max(8, spark.sparkContext.defaultParallelism) and found.count() == 60
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
