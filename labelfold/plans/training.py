@@ -28,26 +28,42 @@ CLASSIFIER = "image-classifier"
 LANGUAGE_VERSIONS = (("v1", 4), ("v2", 12))
 
 
-def _split_items_with_content(spark: SparkSession, tables: str) -> DataFrame:
-    """Selected items with bytes and split; the split reaches the bytes by a K-row broadcast."""
+def _with_split(spark: SparkSession, tables: str, chosen: DataFrame) -> DataFrame:
+    """Selected items with their split, which reaches them by a K-row broadcast."""
     split = inputs.split(spark, tables)
-    chosen = inputs.selected(spark, tables).select("item_id", "label", "content")
     return dataset.apply_split(chosen, dataset.split_thresholds(split, inputs.SEED), inputs.SEED)
 
 
+def _split_items_with_content(spark: SparkSession, tables: str) -> DataFrame:
+    """Selected items with bytes and split."""
+    return _with_split(spark, tables, inputs.selected(spark, tables).select("item_id", "label", "content"))
+
+
+def collection_features(spark: SparkSession, tables: str) -> DataFrame:
+    """Features of every image of the collection, decoded once and saved, for training and scoring alike."""
+    items = inputs.items(spark, tables).select("item_id", "label", "content")
+    return saved(features.decode_images(items), "collection-features")
+
+
 def decoded_features(spark: SparkSession, tables: str) -> DataFrame:
     """Features of every selected item, with ``decoded`` false for bytes that are not an image."""
     return features.decode_images(_split_items_with_content(spark, tables))
 
 
-def image_features(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def image_features(
+    spark: SparkSession, tables: str, output: str | None = None, collection: DataFrame | None = None
+) -> DataFrame:
     """2 x 2 pooled colour features of each decodable selected item, with its split.
 
     Images are decoded once; items whose bytes do not decode are
-    counted per class and written to ``<output>/decode_failures``.
+    counted per class and written to ``<output>/decode_failures``. With ``collection``, from
+    ``collection_features``, nothing is decoded again.
     """
     out = output or run_folder(spark, "image_features")
-    decoded = features.decode_images(_split_items_with_content(spark, tables))
+    if collection is None:
+        decoded = features.decode_images(_split_items_with_content(spark, tables))
+    else:
+        decoded = _with_split(spark, tables, dataset.requested_items(collection, inputs.catalog(spark, tables)))
     failed = decoded.filter(~F.col("decoded")).groupBy("label").agg(F.count(F.lit(1)).alias("n_failed"))
     failed.write.parquet(f"{out}/decode_failures")
     return decoded.filter(F.col("decoded")).select("item_id", "label", "split", "height", "width", "features")
@@ -119,24 +135,26 @@ def publish_model(spark: SparkSession, model: PipelineModel, registry: str, name
     return versions.publish(spark, registry, name, folder)
 
 
-def publish_classifier(spark: SparkSession, tables: str, registry: str, name: str = CLASSIFIER) -> int:
+def publish_classifier(
+    spark: SparkSession, tables: str, registry: str, name: str = CLASSIFIER, collection: DataFrame | None = None
+) -> int:
     """Train a classifier on the training items and publish it under ``name``; returns its version."""
-    feats = saved(image_features(spark, tables).where("split = 'train'"), "training-features")
+    feats = saved(image_features(spark, tables, collection=collection).where("split = 'train'"), "training-features")
     return publish_model(spark, models.fit_logistic_regression(feats), registry, name)
 
 
 def score_collection(
-    spark: SparkSession, tables: str, registry: str, name: str = CLASSIFIER, output: str | None = None
+    spark: SparkSession, tables: str, registry: str, name: str = CLASSIFIER, output: str | None = None,
+    collection: DataFrame | None = None,
 ) -> DataFrame:
     """Score every image of the collection with the model published as ``name``, training nothing.
 
     An unknown name is an error. ``split`` is null for images outside the requested classes. Images that
-    do not decode are listed in ``<output>/undecodable``.
+    do not decode are listed in ``<output>/undecodable``. ``collection`` may give the ``collection_features``.
     """
     model = PipelineModel.load(versions.find(spark, registry, name))
     out = output or run_folder(spark, "score_collection")
-    items = inputs.items(spark, tables).select("item_id", "label", "content")
-    decoded = features.decode_images(items)
+    decoded = collection_features(spark, tables) if collection is None else collection
     decoded.where("not decoded").select("item_id", "label").write.parquet(f"{out}/undecodable")
     scored = models.score_model(model, decoded.where("decoded"))
     split = inputs.split(spark, tables).select("item_id", "split")
@@ -150,8 +168,9 @@ def score_with_published_model(
 ) -> DataFrame:
     """Whole scoring job: publish a classifier under ``name``, then score the whole collection by that name."""
     registry = registry or run_folder(spark, "models")
-    publish_classifier(spark, tables, registry, name)
-    return score_collection(spark, tables, registry, name)
+    collection = collection_features(spark, tables)
+    publish_classifier(spark, tables, registry, name, collection)
+    return score_collection(spark, tables, registry, name, collection=collection)
 
 
 def batch_score_items(
@@ -159,9 +178,10 @@ def batch_score_items(
 ) -> DataFrame:
     """Score every selected item with the model published as ``name``; it is trained only if there is none yet."""
     registry = registry or run_folder(spark, "models")
+    collection = collection_features(spark, tables)
     if versions.published(spark, registry, name) is None:
-        publish_classifier(spark, tables, registry, name)
-    return score_collection(spark, tables, registry, name).where(F.col("split").isNotNull()).select(
+        publish_classifier(spark, tables, registry, name, collection)
+    return score_collection(spark, tables, registry, name, collection=collection).where(F.col("split").isNotNull()).select(
         "item_id", "label", "split", "scores", "predicted_label", "confidence"
     )
 

@@ -116,3 +116,10 @@ def test_language_features_count_letters(spark):
     ).first()
     counts = dict(zip("abcdefghijklmnopqrstuvwxyz", row["c"]))
     assert counts["a"] == 2 and counts["b"] == 1 and counts["z"] == 4 and counts["q"] == 1 and counts["e"] == 0
+
+
+def test_training_and_scoring_decode_once(spark, tables, monkeypatch):
+    decode, calls = training.features.decode_images, []
+    monkeypatch.setattr(training.features, "decode_images", lambda items: calls.append(1) or decode(items))
+    assert training.batch_score_items(spark, tables).where("scores is null").isEmpty()
+    assert len(calls) == 1
